@@ -9,14 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpop.fitting.column import fit
-from subpop.fitting.groups import GroupedValues
-from subpop.fitting.series import Outcomes, split_outcomes
+from subpop.fitting.groups import GroupedValues, Outcomes
 from subpop.functions.literals import parse_number
 from subpop.model import Fit, FitOptions, check_component_count
-from subpop.operators.report import write_fit_report
+from subpop.operators.report import fit_report
 from subpop.sources.models import save_fit
 from subpop.sources.tables import write_table
-from subpop.sources.text import load_value_files
+from subpop.sources.text import load_value_files, write_text
 from subpop.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -48,7 +47,7 @@ def fit_files(
         log.info("left out %d lines; see %s/quarantine", loaded.n_rejected, output)
     result = fit(loaded.values, "x", k, options, seed)
     save_fit(spark, result, f"{output}/model")
-    write_fit_report(spark, result, f"{output}/report")
+    write_text(fit_report(spark, result), f"{output}/report")
     return FileFit(result, loaded.n_rejected)
 
 
@@ -63,4 +62,4 @@ def fit_files_separately(lines: DataFrame, file: str, k: int, options: FitOption
     )
     files = groups.spread_starts(k).withColumn("status", flaw)
     clean = F.col("status").isNull()
-    return split_outcomes(groups.fit(files.where(clean), options), files.where(~clean), file)
+    return Outcomes.of(groups.fit(files.where(clean), options), files.where(~clean), file)

@@ -16,6 +16,7 @@ import logging
 import math
 from collections.abc import Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,7 +31,8 @@ from subpop.operators.lookup import Measured, lookup, row_bytes
 from subpop.operators.profile import finite_values, profile
 from subpop.settings import ROWS_PER_TASK, SMALL_GROUP_ROWS
 from subpop.sources.models import FIT_COLUMNS
-from subpop.sources.workspace import checkpoint_and_measure
+from subpop.sources.tables import write_table
+from subpop.sources.workspace import checkpoint, checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -218,6 +220,26 @@ def fitted_components(fits: DataFrame, keys: Sequence[str]) -> DataFrame:
     return fitted.select("*", F.inline(models.components())).select(*keys, *FIT_COLUMNS)
 
 
+class Outcomes(NamedTuple):
+    """The components of the groups that were fitted, and the ``reason`` for each of the others."""
+
+    models: DataFrame
+    skipped: DataFrame
+
+    @classmethod
+    def of(cls, fits: DataFrame, refused: DataFrame, key: str) -> Outcomes:
+        """Run ``fits`` once, and list those that failed with the groups ``refused`` beforehand."""
+        fits = checkpoint(fits)
+        reason = [key, F.col("status").alias("reason")]
+        failed = fits.where(F.col("status") != status.FITTED).select(*reason)
+        return cls(fitted_components(fits, [key]), refused.select(*reason).union(failed))
+
+    def write(self, output: str) -> DataFrame:
+        """Store ``output/models`` and ``output/skipped``, and return the former as stored."""
+        write_table(self.skipped, f"{output}/skipped")
+        return write_table(self.models, f"{output}/models")
+
+
 def fit_groups(
     df: DataFrame, keys: Sequence[str], column: str, k: int, options: FitOptions = FitOptions()
 ) -> DataFrame:

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from subpop.fitting import status
-from subpop.fitting.groups import GroupedValues, fitted_components
+from subpop.fitting.groups import GroupedValues, Outcomes, fitted_components
 from subpop.fitting.kernel import MIN_SOFT_COUNT
 from subpop.functions.models import MODEL_COLUMNS, components, model_literal, spread_start
 from subpop.functions.numbers import finite_or_null, is_finite
@@ -23,13 +22,6 @@ DEFAULT_K = 4
 DEFAULT_THRESHOLD = 0.1
 
 
-class Outcomes(NamedTuple):
-    """The components of the groups that were fitted, and the ``reason`` for each of the others."""
-
-    models: DataFrame
-    skipped: DataFrame
-
-
 def readiness(readings: DataFrame, column: str, settings: DataFrame) -> DataFrame:
     """For every series in either table: its settings, counts, and whether it is ``ready`` or why not."""
     x, rows = F.col("x"), F.col("rows")
@@ -65,15 +57,7 @@ def fit_with_settings(
     unhindered = F.col("status").isNull()
     start = spread_start(*map(F.col, ["k", "mean", "std"]))
     fits = groups.fit(series.where(unhindered).withColumns(start), options)
-    return split_outcomes(fits, series.where(~unhindered), "series_id")
-
-
-def split_outcomes(fits: DataFrame, refused: DataFrame, key: str) -> Outcomes:
-    """Run ``fits`` once, and list those that failed with the groups ``refused`` beforehand."""
-    fits = checkpoint(fits)
-    failed = fits.where(F.col("status") != status.FITTED)
-    reason = [key, F.col("status").alias("reason")]
-    return Outcomes(fitted_components(fits, [key]), refused.select(reason).union(failed.select(reason)))
+    return Outcomes.of(fits, series.where(~unhindered), "series_id")
 
 
 def fit_weights(readings: DataFrame, column: str, model: Mixture, options: FitOptions) -> DataFrame:

@@ -142,10 +142,11 @@ class Cells(NamedTuple):
 
     def points(self) -> Points:
         """The weighted points that stand in for the values."""
-        counts = self.sums[:, :1]
-        offsets, shares = _quadrature(self.sums / counts, self.low < self.high)
-        values = self.centre[:, None] + offsets * self.width[:, None] / 2
-        values = np.clip(values, self.low[:, None], self.high[:, None])
+        counts, varied = self.sums[:, :1], self.low < self.high
+        offsets, shares = _quadrature(self.sums / counts, varied)
+        # Noise can put a node of next to no weight far outside its cell, whose edges are at +-1.
+        values = self.centre[:, None] + np.clip(offsets, -2, 2) * self.width[:, None] / 2
+        values = np.where(varied[:, None], values, self.low[:, None])
         used = shares > 0
         sizes = self.fits.sum(used.sum(axis=1))
         return Points(values[used], (shares * counts)[used], Segments(sizes))

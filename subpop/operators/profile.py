@@ -24,17 +24,18 @@ def finite_values(df: DataFrame, column: str, keep: Sequence[str | Column] = ())
     return df.select(*keep, as_double(df, column).alias("x")).where(is_finite(F.col("x")))
 
 
-def spread_aggregates(x: Column) -> list[Column]:
+def spread_aggregates(x: Column, origin: Column | float = 0.0) -> list[Column]:
     """Aggregates ``n``, ``mean``, population ``std``, ``min_x`` and ``max_x`` of non-null values.
 
-    Equal values have exactly their own mean and a std of 0, whatever rounding the sums suffer.
+    Equal values have exactly their own mean and a std of 0, whatever rounding the sums suffer. An
+    ``origin`` near the values saves the digits that a very large common offset would cost.
     """
-    low, high = F.min(x), F.max(x)
+    low, high, distance = F.min(x), F.max(x), x - origin
     constant = low == high
     return [
         F.count(x).alias("n"),
         F.when(constant, low).otherwise(F.avg(x)).alias("mean"),
-        F.when(constant, 0.0).otherwise(F.stddev_pop(x)).alias("std"),
+        F.when(constant, 0.0).otherwise(F.stddev_pop(distance)).alias("std"),
         low.alias("min_x"),
         high.alias("max_x"),
     ]
@@ -43,9 +44,14 @@ def spread_aggregates(x: Column) -> list[Column]:
 def profile(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
     """One row per group: how many values a fit cannot use, and the spread of the others."""
     x = as_double(df, column)
-    return df.groupBy(*keys).agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(x.isNull()).alias("n_null"),
-        F.count_if(~is_finite(x)).alias("n_non_finite"),
-        *spread_aggregates(finite_or_null(x)),
+    origin = F.lit(0.0) if keys else finite_values(df, column).limit(1).scalar()
+    return (
+        df.withColumn("_origin", origin)
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(x.isNull()).alias("n_null"),
+            F.count_if(~is_finite(x)).alias("n_non_finite"),
+            *spread_aggregates(finite_or_null(x), F.col("_origin")),
+        )
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpop.functions.models import MODEL_COLUMNS, components, model_literal
+from subpop.functions.models import components, model_literal
 from subpop.functions.numbers import floor_to, shortest_text
 from subpop.model import Fit
 
@@ -35,14 +35,14 @@ def report_lines(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def write_reports(models: DataFrame, heading: Column, path: str) -> None:
-    """Write each model's ``heading`` and lines as one text value, so nothing can come between."""
+def report_text(heading: Column) -> Column:
+    """A ``heading`` and the lines of the row's model as one value, so nothing can come between."""
     lines = F.transform(components(), lambda c: report_line(c.component, c.mean, c.std, c.weight))
-    models.select(F.concat_ws("\n", heading, lines)).write.mode("errorifexists").text(path)
+    return F.concat_ws("\n", heading, lines).alias("report")
 
 
-def write_fit_report(spark: SparkSession, fit: Fit, path: str) -> None:
-    """Write the report of a fit as a folder with a single text file."""
+def fit_report(spark: SparkSession, fit: Fit) -> DataFrame:
+    """One row with the whole ``report`` of a fit."""
     figures = [fit.iterations, fit.n, float(fit.threshold), fit.log_likelihood]
     model = spark.range(1, numPartitions=1).withColumns(model_literal(fit.model))
-    write_reports(model.select(*MODEL_COLUMNS), F.format_string(HEADER, *map(F.lit, figures)), path)
+    return model.select(report_text(F.format_string(HEADER, *map(F.lit, figures))))

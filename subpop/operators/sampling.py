@@ -48,7 +48,7 @@ def draw_distinct_values(
     while wanting := [draw for draw in drawn for _ in range(k - len(draw))]:
         tickets = [F.when(~x.isin(draw), F.xxhash64(next(salts), x)) for draw in wanting]
         picks = values.agg(*[F.min_by(x, ticket) for ticket in tickets]).first()
-        if None in picks:
+        if any(pick is None for pick in picks):
             raise FitError(f"the data holds fewer than {k} distinct values")
         for draw, pick in zip(wanting, picks):
             if pick not in draw:

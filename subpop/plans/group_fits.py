@@ -33,7 +33,7 @@ def fit_per_series(spark: SparkSession, data_dir: str, output: str | None = None
     readings = read_table(spark, data_dir, "observations")
     settings = read_table(spark, data_dir, "fit_settings")
     outcomes = series.fit_with_settings(readings, "x", settings, FitOptions(max_iterations=100))
-    return _store(outcomes, output or new_folder(spark, "series"))
+    return outcomes.write(output or new_folder(spark, "series"))
 
 
 def fit_weights_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def fit_each_file(spark: SparkSession, data_dir: str, output: str | None = None)
     """Fit every clean file by itself; store the models and list the refused files."""
     lines = read_table(spark, data_dir, "value_lines")
     outcomes = fit_files_separately(lines, "file_id", K, FitOptions(max_iterations=100))
-    return _store(outcomes, output or new_folder(spark, "files"))
+    return outcomes.write(output or new_folder(spark, "files"))
 
 
 def fit_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,3 @@ def fit_log_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_table(spark, data_dir, "events").withColumn("x", F.log("value"))
     tiers = fit_groups(logs, ["event_type"], "x", 2, FitOptions(max_iterations=30))
     return tiers.withColumn("median_value", F.exp("mean"))
-
-
-def _store(outcomes: series.Outcomes, output: str) -> DataFrame:
-    write_table(outcomes.skipped, f"{output}/skipped")
-    return write_table(outcomes.models, f"{output}/models")

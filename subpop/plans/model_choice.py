@@ -81,4 +81,5 @@ def rank_candidate_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_candidate_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preset model that each series follows most closely."""
     presets = read_table(spark, data_dir, "candidate_models")
-    return best_candidates(read_table(spark, data_dir, "observations"), "x", presets, ["series_id"])
+    readings = read_table(spark, data_dir, "observations").dropna(subset=["series_id"])
+    return best_candidates(readings, "x", presets, ["series_id"])

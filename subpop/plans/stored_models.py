@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subpop.functions.models import VALID, components
 from subpop.operators import catalog, intervals, quantiles, report
 from subpop.sources.tables import read_table, write_table
+from subpop.sources.text import write_text
 from subpop.sources.workspace import new_folder
 
 
@@ -25,8 +26,8 @@ def validate_models(spark: SparkSession, data_dir: str, output: str | None = Non
 def model_report_lines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a text report of all valid versions, and return its lines with their parameters."""
     models = _valid_versions(spark, data_dir)
-    heading = F.format_string("model %d:", "model_id")
-    report.write_reports(models, heading, f"{output or new_folder(spark, 'models')}/report")
+    texts = models.select(report.report_text(F.format_string("model %d:", "model_id")))
+    write_text(texts, f"{output or new_folder(spark, 'models')}/report")
     return report.report_lines(models, ["model_id"])
 
 

@@ -39,6 +39,11 @@ def stream_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) ->
     return _named(spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(path))
 
 
+def write_text(texts: DataFrame, path: str) -> None:
+    """Write a DataFrame of one string column to a path that must not exist yet."""
+    texts.write.mode("errorifexists").text(path)
+
+
 def _named(text: DataFrame) -> DataFrame:
     return text.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
 
