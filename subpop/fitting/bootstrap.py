@@ -18,7 +18,7 @@ from subpop.fitting.groups import GroupedValues, fitted_components
 from subpop.functions.models import model_literal
 from subpop.model import FitOptions, Mixture
 from subpop.operators.profile import finite_values
-from subpop.settings import ROWS_PER_TASK
+from subpop.settings import on_all_cores, tasks_for
 from subpop.sources.models import model_table
 
 # The Poisson distribution with mean 1, as far as a double can tell its tail from nothing.
@@ -40,7 +40,7 @@ def standard_errors(
     without any coordination between tasks. Rows with equal ``id_column`` are drawn together.
     """
     model = ValueColumn(df, column).fit(start, options).model
-    rows = finite_values(df, column, [F.col(id_column).alias("row")])
+    rows = on_all_cores(finite_values(df, column, [F.col(id_column).alias("row")]))
     rows = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
     times = _pick(_uniform(seed, "replicate", "row"), _POISSON_ONE)
     resamples = rows.select("replicate", F.explode(F.array_repeat("x", times)).alias("x"))
@@ -101,10 +101,8 @@ def likelihood_ratio_test(
 
 def _draw_from(spark: SparkSession, model: Mixture, n: int, replicates: int, seed: int) -> DataFrame:
     """``n`` values ``x`` from ``model`` for each ``replicate``."""
-    cores = spark.sparkContext.defaultParallelism
-    tasks = max(cores, min(n * replicates // ROWS_PER_TASK.get(spark), 100 * cores))
     # A range always has the same rows in the same order, so seeded generators repeat exactly.
-    rows = spark.range(n * replicates, numPartitions=tasks).select(
+    rows = spark.range(n * replicates, numPartitions=tasks_for(spark, n * replicates)).select(
         F.expr(f"id div {n}").alias("replicate"),
         _pick(_uniform(seed, "id"), model.normalized().weights).alias("component"),
         F.randn(seed).alias("z"),

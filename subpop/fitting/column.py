@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,6 +63,15 @@ class ValueColumn(Fittable):
             self.total_count = whole.soft_counts.item()
             self.mean, self.std = whole.means.item(), math.sqrt(whole.variances.item())
 
+    @contextmanager
+    def cached(self) -> Iterator[None]:
+        """Keep the values in the executors' cache for a while, which pays if they are read often."""
+        self.values.persist()
+        try:
+            yield
+        finally:
+            self.values.unpersist()
+
     def has_distinct(self, count: int) -> bool:
         if (self._profile.different or 0) >= count:
             return True

@@ -13,8 +13,7 @@ The number of scans therefore depends neither on the number of groups nor on tha
 from __future__ import annotations
 
 import logging
-import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -28,16 +27,35 @@ from subpop.functions import models
 from subpop.functions.numbers import is_finite
 from subpop.model import FitOptions, check_component_count
 from subpop.operators.lookup import Measured, lookup, row_bytes
-from subpop.operators.profile import finite_values, profile
-from subpop.settings import ROWS_PER_TASK, SMALL_GROUP_ROWS
+from subpop.operators.profile import as_double, finite_values, profile
+from subpop.settings import SMALL_GROUP_ROWS, tasks_for
 from subpop.sources.models import FIT_COLUMNS
 from subpop.sources.tables import write_table
-from subpop.sources.workspace import checkpoint, checkpoint_and_measure
+from subpop.sources.workspace import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
 _FOCUS = "struct<centre: double, radius: double>"
 
+# Where a fit begins. The hidden columns tell where its summary has been too coarse, and when.
+_INITIAL_STATE = {
+    "status": f"'{status.NO_VALUES}'",
+    "iterations": "0",
+    "converged": "false",
+    "log_likelihood": "double(NULL)",
+    "_blur": f"cast(NULL AS {_FOCUS})",
+    "_blurs": f"cast(array() AS array<{_FOCUS}>)",
+    "_paused_at": "0",
+}
+
+
+class _Grids(NamedTuple):
+    """The ``_foci`` around which each of some large groups is to be summarized."""
+
+    facts: Measured
+    groups: int
+    most_foci: int
+
 
 class GroupedValues:
     """The finite values of ``column`` in each group of ``keys``; a null key makes no group.
@@ -49,7 +67,8 @@ class GroupedValues:
     def __init__(self, df: DataFrame, keys: Sequence[str], column: str) -> None:
         self.keys = list(keys)
         self._spark = df.sparkSession
-        df = reduce(lambda rows, key: rows.where(F.col(key).isNotNull()), keys, df)
+        for key in keys:
+            df = df.where(F.col(key).isNotNull())
         # Adding 0 turns -0 into 0, so that the two count as one value.
         self._values = finite_values(df, column, keys).withColumn("x", F.col("x") + 0.0)
         self._small_group_rows = SMALL_GROUP_ROWS.get(self._spark)
@@ -59,7 +78,6 @@ class GroupedValues:
         self.profile, self._sizes = checkpoint_and_measure(
             groups,
             small_rows=F.sum(F.when(~self._is_large, F.col("n"))),
-            empty_groups=F.count_if(F.col("n") == 0),
             large_groups=F.count_if(self._is_large),
             large_bytes=F.sum(F.when(self._is_large, row_bytes(groups))),
         )
@@ -72,7 +90,7 @@ class GroupedValues:
     def fit(
         self, requests: DataFrame, options: FitOptions, weights_only: bool = False
     ) -> DataFrame:
-        """Run one fit for each row of ``requests``; a group may have none or a few.
+        """Run one fit for each row of ``requests``, now; a group may have none or a few.
 
         A request is a row of ``profile`` with a start in ``means``, ``stds`` and ``weights``. It
         may bring its own ``threshold``, and in ``min_distinct`` how many different values it needs
@@ -83,89 +101,56 @@ class GroupedValues:
         the model is the final one, described by ``iterations``, ``converged`` and
         ``log_likelihood``. A group with too few different values keeps its start.
         """
-        state = {
+        defaults = {
             "threshold": F.lit(float(options.threshold)),
             "min_distinct": F.greatest(F.array_size("means"), F.lit(2)),
         }
-        state = {name: value for name, value in state.items() if name not in requests.columns}
         fits = requests.withColumns(
-            state
-            | {
-                "status": F.lit(status.NO_VALUES),
-                "iterations": F.lit(0),
-                "converged": F.lit(False),
-                "log_likelihood": F.lit(None).cast("double"),
-                "_blur": F.lit(None).cast(_FOCUS),
-            }
+            {name: value for name, value in defaults.items() if name not in requests.columns}
+            | {name: F.expr(value) for name, value in _INITIAL_STATE.items()}
         )
         advance = partial(advance_fits, options=options, weights_only=weights_only)
 
-        parts = []
-        if self._sizes["empty_groups"]:
-            parts.append(fits.where(F.col("n") == 0))
+        work = fits.where(F.col("n") == 0)
+        if self._sizes["small_rows"]:
+            work = work.unionByName(self._advance_on_values(fits, advance))
         if self._sizes["large_groups"]:
-            parts.extend(self._fit_large(fits.where(self._is_large), advance))
-        if self._sizes["small_rows"] or not parts:
-            parts.append(self._fit_small(fits, advance))
-        columns = [name for name in fits.columns if name != "_blur"]
-        return reduce(DataFrame.union, [part.select(*columns) for part in parts])
+            large = fits.where(self._is_large)
+            work = work.unionByName(self._advance_on_summaries(large, self._first_grids(), advance))
+
+        ended, paused = [], F.col("status") == status.PAUSED
+        while True:
+            fits, measures = checkpoint_and_measure(work, paused=F.count_if(paused))
+            ended.append(fits.where(~paused))
+            if not measures["paused"]:
+                return reduce(DataFrame.union, ended).drop("_blur", "_blurs", "_paused_at")
+            log.info("%d fits need a finer summary", measures["paused"])
+            fits = _remember_blurs(fits.where(paused))
+            work = self._advance_on_summaries(fits, self._finer_grids(fits), advance)
 
-    def _fit_small(self, fits: DataFrame, advance: partial) -> DataFrame:
+    def _advance_on_values(self, fits: DataFrame, advance: Callable) -> DataFrame:
         values = self._values
         if self._sizes["large_groups"]:
-            values = lookup(values, self._large_groups(), self.keys, "left_anti")
+            values = lookup(values, self._first_grids().facts, self.keys, "left_anti")
         lists = (
-            values.repartition(self._tasks_for(self._sizes["small_rows"] or 0), *self.keys)
+            values.repartition(tasks_for(self._spark, self._sizes["small_rows"]), *self.keys)
             .groupBy(*self.keys)
             .agg(F.collect_list("x").alias("_data"))
         )
         distinct = F.array_size(F.array_distinct("_data"))
-        return self._advance(lists, fits, {"status": _readiness(distinct, F.lit(True))}, advance)
-
-    def _fit_large(self, fits: DataFrame, advance: partial) -> list[DataFrame]:
-        whole_group = _focus(F.col("mean"), F.col("std"))
-        grids, most_foci = self._large_groups(F.array(whole_group).alias("_foci")), 1
-        fits = fits.withColumn("_blurs", F.array().cast(f"array<{_FOCUS}>"))
-        groups, ended = self._sizes["large_groups"], []
-        paused = F.col("status") == status.PAUSED
-        while True:
-            fits = self._advance_on_summaries(fits, grids, most_foci, groups, advance)
-            fits, measures = checkpoint_and_measure(fits, paused=F.count_if(paused))
-            ended.append(fits.where(~paused))
-            if not measures["paused"]:
-                return ended
-            log.info("%d fits need a finer summary", measures["paused"])
-
-            # Blurred spots pile up only while a fit makes no progress.
-            stalled = F.col("iterations") == F.col("_resumed_at")
-            blurs = F.when(stalled, F.array_append("_blurs", F.col("_blur")))
-            fits = fits.where(paused).withColumn("_blurs", blurs.otherwise(F.array("_blur")))
-            foci = F.concat(F.array(whole_group), F.zip_with("means", "stds", _focus), "_blurs")
-            table = fits.groupBy(*self.keys).agg(
-                F.array_distinct(F.flatten(F.collect_list(foci))).alias("_foci")
-            )
-            table, measures = checkpoint_and_measure(
-                table,
-                groups=F.count("*"),
-                foci=F.max(F.array_size("_foci")),
-                size=F.sum(row_bytes(table)),
-            )
-            grids = Measured(table, measures["size"])
-            groups, most_foci = measures["groups"], measures["foci"]
+        return self._advance(fits, lists, {"status": _readiness(distinct, F.lit(True))}, advance)
 
-    def _advance_on_summaries(
-        self, fits: DataFrame, grids: Measured, most_foci: int, groups: int, advance: partial
-    ) -> DataFrame:
-        """Summarize each group around its ``_foci`` in ``grids``, and iterate on the summaries."""
-        foci = [F.get("_foci", position) for position in range(most_foci)]
+    def _advance_on_summaries(self, fits: DataFrame, grids: _Grids, advance: Callable) -> DataFrame:
+        foci = [F.get("_foci", position) for position in range(grids.most_foci)]
         cells = summarize(
-            lookup(self._values, grids, self.keys, "inner"),
+            lookup(self._values, grids.facts, self.keys, "inner"),
             self.keys,
             [Focus(focus.centre, focus.radius) for focus in foci],
         )
         low, high = F.col("cell.low"), F.col("cell.high")
+        tasks = tasks_for(self._spark, grids.groups * self._small_group_rows)
         summaries = (
-            cells.repartition(self._tasks_for(groups * self._small_group_rows), *self.keys)
+            cells.repartition(tasks, *self.keys)
             .groupBy(*self.keys)
             .agg(
                 F.collect_list("cell").alias("_data"),
@@ -176,34 +161,54 @@ class GroupedValues:
         # A mixed cell holds two different values or more. If that leaves open whether a group has
         # enough of them, its fit pauses until the widest cell has been split.
         mixed = F.col("_mixed_cells")
-        prepared = {
+        updates = {
             "status": _readiness(F.array_size("_data") + mixed, mixed == 0),
             "_blur": F.col("_widest"),
-            "_resumed_at": F.col("iterations"),
         }
-        return self._advance(summaries, fits, prepared, advance).drop("_mixed_cells", "_widest")
+        return self._advance(fits, summaries, updates, advance)
 
     def _advance(
-        self, data: DataFrame, fits: DataFrame, prepared: dict[str, Column], advance: partial
+        self, fits: DataFrame, data: DataFrame, updates: dict[str, Column], advance: Callable
     ) -> DataFrame:
-        work = data.join(fits.hint("shuffle_hash"), self.keys).withColumns(prepared)
-        return work.mapInArrow(advance, work.drop("_data").schema)
-
-    def _large_groups(self, *columns: Column) -> Measured:
-        groups = self.profile.where(self._is_large).select(*self.keys, *columns)
-        return Measured(groups, self._sizes["large_bytes"])
-
-    def _tasks_for(self, rows: int) -> int:
-        """Iterating costs far more per byte than Spark's own partition sizing assumes."""
-        by_size = math.ceil(rows / ROWS_PER_TASK.get(self._spark))
-        cores = self._spark.sparkContext.defaultParallelism
-        return max(cores, min(by_size, 100 * cores))
+        """Bring ``fits`` to their group's ``_data``, which stays in the tasks where it is."""
+        work = data.join(fits.hint("shuffle_hash"), self.keys).withColumns(updates)
+        nullable = fits.schema.toNullable()
+        return work.select(*fits.columns, "_data").mapInArrow(advance, nullable)
+
+    def _first_grids(self) -> _Grids:
+        foci = F.array(_whole_group()).alias("_foci")
+        table = self.profile.where(self._is_large).select(*self.keys, foci)
+        return _Grids(Measured(table, self._sizes["large_bytes"]), self._sizes["large_groups"], 1)
+
+    def _finer_grids(self, paused: DataFrame) -> _Grids:
+        foci = F.concat(F.array(_whole_group()), F.zip_with("means", "stds", _focus), "_blurs")
+        table = paused.groupBy(*self.keys).agg(
+            F.array_distinct(F.flatten(F.collect_list(foci))).alias("_foci")
+        )
+        table, measures = checkpoint_and_measure(
+            table,
+            size=F.sum(row_bytes(table)),
+            groups=F.count("*"),
+            foci=F.max(F.array_size("_foci")),
+        )
+        return _Grids(Measured(table, measures["size"]), measures["groups"], measures["foci"])
 
 
 def _focus(centre: Column, radius: Column) -> Column:
     return F.struct(centre.alias("centre"), radius.alias("radius"))
 
 
+def _whole_group() -> Column:
+    return _focus(F.col("mean"), F.col("std"))
+
+
+def _remember_blurs(paused: DataFrame) -> DataFrame:
+    """Blurred spots pile up only for as long as a fit makes no progress."""
+    stalled = F.col("iterations") == F.col("_paused_at")
+    blurs = F.when(stalled, F.array_append("_blurs", F.col("_blur"))).otherwise(F.array("_blur"))
+    return paused.withColumns({"_blurs": blurs, "_paused_at": F.col("iterations")})
+
+
 def _readiness(distinct_at_least: Column, is_exact: Column) -> Column:
     return (
         F.when(~is_finite(F.col("std")), status.NOT_FINITE)
@@ -228,8 +233,7 @@ class Outcomes(NamedTuple):
 
     @classmethod
     def of(cls, fits: DataFrame, refused: DataFrame, key: str) -> Outcomes:
-        """Run ``fits`` once, and list those that failed with the groups ``refused`` beforehand."""
-        fits = checkpoint(fits)
+        """List the ``fits`` that failed together with the groups that were ``refused`` before."""
         reason = [key, F.col("status").alias("reason")]
         failed = fits.where(F.col("status") != status.FITTED).select(*reason)
         return cls(fitted_components(fits, [key]), refused.select(*reason).union(failed))
@@ -245,5 +249,18 @@ def fit_groups(
 ) -> DataFrame:
     """Fit ``k`` components to each group that has enough different values; a row per component."""
     check_component_count(k)
-    groups = GroupedValues(df, keys, column)
-    return fitted_components(groups.fit(groups.spread_starts(k), options), keys)
+    # Under neutral names, keys cannot clash with the columns that a fit adds.
+    neutral = {f"_key{position}": key for position, key in enumerate(keys)}
+    renamed = [F.col(key).alias(name) for name, key in neutral.items()]
+    groups = GroupedValues(df.select(*renamed, as_double(df, column).alias("x")), neutral, "x")
+    fits = groups.fit(groups.spread_starts(k), options)
+    return fitted_components(fits, groups.keys).toDF(*keys, *FIT_COLUMNS)
+
+
+def fit_columns(
+    df: DataFrame, columns: Sequence[str], k: int, options: FitOptions = FitOptions()
+) -> DataFrame:
+    """:func:`fit_groups` with each of the numeric ``columns`` as a group, its ``column_name``."""
+    values = F.array(*[as_double(df, column) for column in columns])
+    fits = fit_groups(df.select(F.posexplode(values).alias("pos", "x")), ["pos"], "x", k, options)
+    return fits.select(F.get(F.lit(list(columns)), "pos").alias("column_name"), *FIT_COLUMNS)

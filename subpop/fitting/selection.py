@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from subpop.fitting import status
 from subpop.fitting.column import ValueColumn
 from subpop.fitting.groups import GroupedValues
-from subpop.functions.models import bic
-from subpop.model import FitOptions, Mixture
+from subpop.functions.models import bic, curves
+from subpop.model import FitOptions
+from subpop.operators.lookup import lookup
 from subpop.operators.profile import finite_values
+from subpop.operators.scoring import score_with_own_model
 from subpop.sources.tables import small_table
 
 
@@ -41,21 +43,25 @@ def cross_validate(
     held_out = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
     training = GroupedValues(values.withColumn("fold", held_out), ["fold"], "x")
     fits = training.fit(training.spread_starts(F.explode(F.lit(list(ks)))), options)
-    fits = fits.where(F.col("status") == status.FITTED).collect()
+    fits = fits.where(F.col("status") == status.FITTED)
 
-    tests = [ValueColumn(values.where(F.col("fold") == fold), "x") for fold in range(folds)]
-    rows, scores = [], {k: [] for k in sorted(ks)}
-    for fit in sorted(fits, key=lambda fit: (fit.k, fit.fold)):
-        test = tests[fit.fold]
-        total = test.log_likelihood(Mixture(fit.means, fit.stds, fit.weights)) if test.n else 0.0
-        scores[fit.k].append(total)
-        rows.append((fit.k, fit.fold, fit.n, test.n, total))
-    complete = [k for k in scores if len(scores[k]) == folds]
-    best = max(complete, key=lambda k: sum(scores[k]), default=None)
-    return small_table(
-        df.sparkSession,
-        [(k, *figures, k == best) for k, *figures in rows],
-        "k int, fold int, n_train bigint, n_test bigint, test_log_likelihood double, best boolean",
+    tested = lookup(values, fits.select("fold", "k", curves().alias("curves")), ["fold"], "inner")
+    tests = (
+        score_with_own_model(tested, "x", "curves")
+        .groupBy("k", "fold")
+        .agg(F.count("*").alias("n_test"), F.sum("log_likelihood").alias("test_log_likelihood"))
+    )
+    # From here on there is one row per k and fold.
+    judged = fits.select("k", "fold", F.col("n").alias("n_train")).join(tests, ["k", "fold"], "left")
+    same_k = Window.partitionBy("k")
+    total = F.when(F.count("*").over(same_k) == folds, F.sum("test_log_likelihood").over(same_k))
+    place = F.rank().over(Window.orderBy(F.desc("total"), "k"))
+    return (
+        judged.fillna(0)
+        .coalesce(1)
+        .withColumn("total", total)
+        .withColumn("best", F.col("total").isNotNull() & (place == 1))
+        .drop("total")
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subpop.fitting import status
@@ -53,7 +53,7 @@ def fit_with_settings(
     """Fit every series with its own ``k`` and ``threshold`` from ``settings``."""
     groups = GroupedValues(readings, ["series_id"], column)
     obstacle = _obstacle(constant=F.col("std") == 0, too_few=F.col("n") < F.col("k"))
-    series = _with_settings(groups.profile, settings).withColumn("status", obstacle)
+    series = checkpoint(_with_settings(groups.profile, settings).withColumn("status", obstacle))
     unhindered = F.col("status").isNull()
     start = spread_start(*map(F.col, ["k", "mean", "std"]))
     fits = groups.fit(series.where(unhindered).withColumns(start), options)
@@ -97,14 +97,19 @@ class CurrentModels:
             self.table.apply(stored)
 
         groups = GroupedValues(readings, ["series_id"], column)
-        series = groups.profile.join(stored, "series_id", "full")
-        has_model, varies = F.col("means").isNotNull(), F.coalesce(F.col("std") > 0, F.lit(False))
-        refits = groups.fit(series.where(has_model & varies), options).withColumn(
-            "outcome", F.when(F.col("status") == status.FITTED, "updated").otherwise("kept")
-        )
-        single = spread_start(F.lit(1), F.col("mean"), F.col("std")) | {"outcome": F.lit("inserted")}
-        parts = [refits, series.where(has_model & ~varies), series.where(~has_model & varies).withColumns(single)]
-        self.table.apply(reduce(DataFrame.union, [part.select(*stored.columns) for part in parts]))
+        varying = groups.profile.where(F.col("std") > 0)
+        fits = groups.fit(varying.join(stored, "series_id"), options)
+        updated = fits.where(F.col("status") == status.FITTED).withColumn("outcome", F.lit("updated"))
+        single = spread_start(F.lit(1), F.col("mean"), F.col("std"))
+        inserted = varying.withColumns(single | {"outcome": F.lit("inserted")})
+
+        # A series takes the first of these that it has.
+        offers = [
+            offer.select(*stored.columns, F.lit(rank).alias("rank"))
+            for rank, offer in enumerate([updated, stored, inserted])
+        ]
+        place = F.row_number().over(Window.partitionBy("series_id").orderBy("rank"))
+        self.table.apply(reduce(DataFrame.union, offers).withColumn("place", place).where("place = 1"))
 
     def read(self) -> DataFrame:
         """The table as one row per series and component."""

@@ -79,34 +79,32 @@ def summarize(
     wanted = F.least(*reaches, F.lit(1e290)) / resolution
     # Widths are powers of two, no finer than doubles are, so centres and offsets are exact.
     width = power_of_two_at_most(F.greatest(wanted, F.abs(x) * 2.0**-53, F.lit(math.ulp(0))))
-    placed = values.select(*keys, x, F.lit(count).alias("_count"), width.alias("_width"))
-    placed = placed.withColumn("_centre", F.rint(x / F.col("_width")) * F.col("_width"))
-    placed = placed.withColumn("_offset", (x - F.col("_centre")) * 2 / F.col("_width"))
-
-    terms = [F.col("_count")]
-    while len(terms) < POWERS:
-        terms.append(terms[-1] * F.col("_offset"))
-    return _add_up_cells(placed, keys, x, x, terms)
+    placed = (
+        values.select(*keys, x, F.lit(count).alias("_count"), width.alias("_width"))
+        .withColumn("_index", F.expr("bigint(rint(x / _width))"))
+        .withColumn("_offset", F.expr("(x / _width - _index) * 2"))
+    )
+    terms = ["_count" + " * _offset" * power for power in range(POWERS)]
+    return _add_up_cells(placed, keys, "x", "x", terms)
 
 
 def merge_summaries(summaries: DataFrame) -> DataFrame:
     """Combine summaries that were made with the same foci into that of all their values."""
-    cell = F.col("cell")
-    placed = summaries.select(cell, cell.centre.alias("_centre"), cell.width.alias("_width"))
-    return _add_up_cells(placed, [], cell.low, cell.high, [cell.sums[p] for p in range(POWERS)])
+    placed = summaries.selectExpr(
+        "cell.*", "cell.width AS _width", "bigint(cell.centre / cell.width) AS _index"
+    )
+    return _add_up_cells(placed, [], "low", "high", [f"sums[{power}]" for power in range(POWERS)])
 
 
 def _add_up_cells(
-    placed: DataFrame, keys: Sequence[str], low: Column, high: Column, terms: list[Column]
+    placed: DataFrame, keys: Sequence[str], low: str, high: str, terms: list[str]
 ) -> DataFrame:
-    cell = F.struct(
-        F.col("_centre").alias("centre"),
-        F.col("_width").alias("width"),
-        F.min(low).alias("low"),
-        F.max(high).alias("high"),
-        F.array(*map(F.sum, terms)).alias("sums"),
+    sums = ", ".join(f"sum({term})" for term in terms)
+    cell = F.expr(
+        f"struct(_index * _width AS centre, _width AS width, min({low}) AS low, "
+        f"max({high}) AS high, array({sums}) AS sums) AS cell"
     )
-    return placed.groupBy(*keys, "_centre", "_width").agg(cell.alias("cell")).select(*keys, "cell")
+    return placed.groupBy(*keys, "_width", "_index").agg(cell).drop("_width", "_index")
 
 
 def most_cells(foci: Sequence[Focus], low: float, high: float, resolution: int) -> float:

@@ -27,32 +27,50 @@ from subpop.model import FitOptions
 # Points times components that are worked on together.
 _TERMS_PER_CHUNK = 65_536
 
+_FIRST_STINT = 12
+
 
 def advance_fits(
     batches: Iterator[pa.RecordBatch], options: FitOptions, weights_only: bool
 ) -> Iterator[pa.RecordBatch]:
-    """Take every ready fit as far as its data allows, and pass the other rows on unchanged."""
-    for batch in batches:
-        ready = pc.equal(batch["status"], status.READY).to_numpy(zero_copy_only=False)
-        yield batch.drop_columns("_data").filter(~ready)
-
-        summarized = pa.types.is_struct(batch["_data"].type.value_type)
-        component_counts = pc.list_value_length(batch["means"]).fill_null(0).to_numpy()
-        points = pc.list_value_length(batch["_data"]).to_numpy().astype(np.int64)
-        points *= POINTS_PER_CELL if summarized else 1
-        for k in np.unique(component_counts[ready]):
-            rows = np.flatnonzero(ready & (component_counts == k))
-            chunk_numbers = np.cumsum(points[rows]) * k // _TERMS_PER_CHUNK
-            for chunk in np.split(rows, np.flatnonzero(np.diff(chunk_numbers)) + 1):
-                yield _advance(batch.take(chunk), summarized, options, weights_only)
+    """Take every ready fit as far as its data allows, and pass the other rows on unchanged.
+
+    Most fits end within a few iterations. The rest are regrouped after ever longer stints, so that
+    they share NumPy calls instead of each running on in an almost empty chunk.
+    """
+    for fits in batches:
+        stint = _FIRST_STINT
+        while True:
+            ready = pc.equal(fits["status"], status.READY)
+            yield fits.drop_columns("_data").filter(pc.invert(ready))
+            if not ready.true_count:
+                break
+            chunks = _chunks(fits.filter(ready))
+            fits = pa.concat_batches([_advance(c, stint, options, weights_only) for c in chunks])
+            stint *= 4
+
+
+def _is_summarized(fits: pa.RecordBatch) -> bool:
+    return pa.types.is_struct(fits["_data"].type.value_type)
+
+
+def _chunks(fits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Split fits into chunks that have one number of components and fit a processor's cache."""
+    component_counts = fits["means"].value_lengths().to_numpy()
+    points = fits["_data"].value_lengths().to_numpy().astype(np.int64)
+    points *= POINTS_PER_CELL if _is_summarized(fits) else 1
+    for k in np.unique(component_counts):
+        rows = np.flatnonzero(component_counts == k)
+        chunk_numbers = np.cumsum(points[rows]) * k // _TERMS_PER_CHUNK
+        yield from map(fits.take, np.split(rows, np.flatnonzero(np.diff(chunk_numbers)) + 1))
 
 
 def _advance(
-    fits: pa.RecordBatch, summarized: bool, options: FitOptions, weights_only: bool
+    fits: pa.RecordBatch, stint: int, options: FitOptions, weights_only: bool
 ) -> pa.RecordBatch:
-    """Iterate fits with equally many components; each drops out as it ends or has to pause."""
+    """Make up to ``stint`` iterations of a chunk; each fit drops out as it ends or has to pause."""
     data, sizes = fits["_data"].flatten(), fits["_data"].value_lengths().to_numpy()
-    cells = Cells.from_arrow(data, sizes) if summarized else None
+    cells = Cells.from_arrow(data, sizes) if _is_summarized(fits) else None
     points = cells.points() if cells else Points(data.to_numpy(), np.ones(len(data)), Segments(sizes))
 
     lists = [fits[name].flatten().to_numpy().reshape(len(fits), -1) for name in Parameters._fields]
@@ -66,7 +84,7 @@ def _advance(
     blurs = np.full((2, len(fits)), np.nan)
 
     running = np.arange(len(fits))
-    while len(running):
+    for _ in range(stint):
         current = Parameters(*models[:, :, running])
         statistics = expectation(points, current)
         trusted = np.ones(len(running), bool)
@@ -89,13 +107,17 @@ def _advance(
         running = running[go_on]
         models[:, :, running] = np.array(improved)[:, :, go_on]
         iterations[running] += 1
+        if not go_on.any():
+            break
         if not go_on.all():
             points, cells = points.of_fits(go_on), cells and cells.of_fits(go_on)
 
-    ended = np.where(np.isfinite(totals), status.FITTED, status.NOT_FINITE)
+    statuses = np.where(np.isfinite(totals), status.FITTED, status.NOT_FINITE).astype(object)
+    statuses[~np.isnan(blurs[0])] = status.PAUSED
+    statuses[running] = status.READY
     offsets = np.arange(len(fits) + 1) * models.shape[1]
     updates = {
-        "status": np.where(np.isnan(blurs[0]), ended, status.PAUSED),
+        "status": statuses,
         "iterations": iterations,
         "converged": converged,
         "log_likelihood": totals,
@@ -103,6 +125,5 @@ def _advance(
     }
     for name, numbers in zip(Parameters._fields, models):
         updates[name] = pa.ListArray.from_arrays(offsets, numbers.T.ravel())
-    schema = fits.drop_columns("_data").schema
-    columns = [updates.get(name, fits[name]) for name in schema.names]
-    return pa.RecordBatch.from_arrays(columns, schema.names).cast(schema)
+    columns = {name: updates.get(name, fits[name]) for name in fits.schema.names}
+    return pa.RecordBatch.from_pydict(columns).cast(fits.schema)

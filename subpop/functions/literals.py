@@ -12,20 +12,20 @@ NON_FINITE = "non_finite"
 BLANK = "blank"
 MALFORMED = "malformed"
 
-# The grammar of Java's floating-point literals. Possessive quantifiers keep matching linear.
 _PADDING = r"[\x00-\x20]*+"
-_DECIMAL = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
-_HEXADECIMAL = r"0[xX](?:[0-9a-fA-F]++\.?+[0-9a-fA-F]*+|\.[0-9a-fA-F]++)[pP][+-]?[0-9]++"
-_LITERAL = rf"[+-]?(?:(?:{_DECIMAL}|{_HEXADECIMAL})[dDfF]?|NaN|Infinity)"
 
 
 def parse_number(line: Column) -> Column:
     """The double nearest to the literal on ``line``, or null if it holds anything else.
 
+    The grammar is Java's, and control characters and spaces around the literal are ignored.
     ``7``, ``-.5``, ``1e3``, ``1.5d`` and ``0x1.8p3`` are literals, and so are ``NaN``, ``Infinity``
     and ``1e999``, which are not finite. ``inf``, ``1_000`` and ``1,5`` are not.
     """
-    return F.when(line.rlike(rf"\A{_PADDING}{_LITERAL}{_PADDING}\z"), line.try_cast("double"))
+    # Spark's cast adds only loose spellings of the two words to that grammar, all with an "n".
+    wordless = ~line.contains("n") & ~line.contains("N")
+    exact_word = line.rlike(rf"\A{_PADDING}[+-]?(NaN|Infinity){_PADDING}\z")
+    return F.when(wordless | exact_word, line.try_cast("double"))
 
 
 def line_kind(line: Column, number: Column) -> Column:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from subpop.functions.normal import log_weighted_density
 from subpop.functions.numbers import log_or_minus_infinity
 from subpop.functions.vectors import all_finite
 from subpop.model import LOG_SQRT_TWO_PI, Mixture
@@ -65,17 +64,14 @@ def curves() -> Column:
 
     def curve(mean: Column, position: Column) -> Column:
         std, weight = F.get("stds", position), F.get("weights", position)
-        log_peak = log_or_minus_infinity(weight) - F.log(std) - LOG_SQRT_TWO_PI
+        # Dividing first, where doubles allow it, lets equally high components tie exactly.
+        height = F.when((weight / std).between(1e-300, 1e300), F.log(weight / std))
+        log_peak = height.otherwise(log_or_minus_infinity(weight) - F.log(std)) - LOG_SQRT_TWO_PI
         return F.struct(mean.alias("mean"), std.alias("std"), log_peak.alias("log_peak"))
 
     return F.transform("means", curve)
 
 
-def log_densities(x: Column, model_curves: Column) -> Column:
-    """The log of each component's weighted density at ``x``, from a model's :func:`curves`."""
-    return F.transform(model_curves, lambda c: log_weighted_density(x, c.mean, c.std, c.log_peak))
-
-
 def bic(k: Column, n: Column, log_likelihood: Column) -> Column:
     """The Bayesian information criterion of a fit, which has 3k - 1 free parameters."""
     return (k * 3 - 1) * F.log(n) - log_likelihood * 2

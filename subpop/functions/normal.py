@@ -25,14 +25,6 @@ def weighted_density(
     return F.exp(z * z * -0.5) * (weight / (std * math.sqrt(2 * math.pi)))
 
 
-def log_weighted_density(
-    x: Column, mean: Column | float, std: Column | float, log_peak: Column | float
-) -> Column:
-    """The log of :func:`weighted_density`, which stays finite where the density underflows."""
-    z = (x - mean) / std
-    return z * z * -0.5 + log_peak
-
-
 def normal_cdf(z: str) -> Column:
     """The standard normal probability of at most column ``z``, to full precision in the low tail."""
     series = " + ".join(f"{sql_double(a)} / ({z} * {z} + {sql_double(b)})" for a, b in TAIL_TERMS)

@@ -51,10 +51,7 @@ class Mixture:
     @property
     def log_peaks(self) -> list[float]:
         """The log of each component's weighted density at its own mean."""
-        return [
-            math.log(weight) - math.log(std) - LOG_SQRT_TWO_PI if weight else -math.inf
-            for std, weight in zip(self.stds, self.weights)
-        ]
+        return [_log_ratio(weight, std) - LOG_SQRT_TWO_PI for _, std, weight in self.components]
 
     def normalized(self) -> Mixture:
         """The same components with weights that sum to 1."""
@@ -113,6 +110,13 @@ class Fit:
     log_likelihood: float
 
 
+def _log_ratio(weight: float, std: float) -> float:
+    """Dividing first, where doubles allow it, lets equally high components tie exactly."""
+    if 1e-300 < weight / std < math.inf:
+        return math.log(weight / std)
+    return math.log(weight) - math.log(std) if weight else -math.inf
+
+
 def check_component_count(k: int) -> None:
     if k < 1:
         raise ValueError(f"k must be at least 1, got {k}")

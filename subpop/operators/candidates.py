@@ -14,6 +14,7 @@ from subpop.functions.models import bic
 from subpop.model import Mixture
 from subpop.operators.catalog import valid_models
 from subpop.operators.profile import finite_values
+from subpop.settings import on_all_cores
 from subpop.sources.workspace import checkpoint
 
 # Totals this close, relative to their size, differ by rounding alone and count as equal.
@@ -66,7 +67,7 @@ def candidate_totals(
     Weights are scaled to sum to 1, so that candidates are comparable. Candidates are fetched a
     block at a time, and each block is summed in one scan that multiplies no rows.
     """
-    values = finite_values(df, column, keys)
+    values = on_all_cores(finite_values(df, column, keys))
     blocks = _blocks(valid_models(candidates))
     totals = _block_totals(values, keys, next(blocks, ()))
     for block in blocks:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from subpop.functions import vectors
 from subpop.functions.clock import wall_clock_seconds
-from subpop.functions.models import VALID, curves, log_densities, model_status
+from subpop.functions.models import VALID, curves, model_status
 from subpop.operators.lookup import Measured, lookup, measure
 from subpop.operators.profile import finite_values
 from subpop.operators.scoring import score_with_own_model
@@ -66,7 +66,7 @@ def score_as_of(readings: DataFrame, column: str, time: str, catalog: DataFrame)
     in_force = (start <= moment) & (end.isNull() | (moment < end))
     matched = lookup(readings, spans, keys, "left", in_force)
     matched = matched.withColumn("model_id", F.col("_model.model_id"))
-    scored = score_with_own_model(matched, column, F.col("_model.curves"))
+    scored = score_with_own_model(matched, column, "_model.curves")
     return scored.drop("_period", "_from", "_until", "_model")
 
 
@@ -118,9 +118,10 @@ def migration_between_versions(readings: DataFrame, column: str, catalog: DataFr
         .where(F.col("versions") == 2)
     )
     values = lookup(finite_values(readings, column, ["series_id"]), pairs, ["series_id"], "inner")
-    components = [
-        vectors.argmax(log_densities(F.col("x"), F.col(version))).alias(f"{version}_component")
-        for version in ("old", "new")
-    ]
-    moves = values.groupBy("series_id", *components).agg(F.count("*").alias("n"))
+    for version in ("old", "new"):
+        scored = score_with_own_model(values, "x", version)
+        values = scored.select(*values.columns, F.col("component").alias(f"{version}_component"))
+    moves = values.groupBy("series_id", "old_component", "new_component").agg(
+        F.count("*").alias("n")
+    )
     return moves.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("series_id")))

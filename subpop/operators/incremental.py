@@ -49,6 +49,7 @@ class DailyStatistics:
     These are all that a maximization step needs, for any set of days.
     """
 
+    MIN_SOFT_COUNT = 2.0
     _KEYS = ["observed_day", "component"]
 
     def __init__(self, spark: SparkSession, path: str, model: Mixture) -> None:
@@ -69,11 +70,24 @@ class DailyStatistics:
         moments = weighted_moments(shares, self._KEYS, F.col("x"), F.col("share"), anchor)
         self.table.apply(moments, batch)
 
-    def read(self, min_soft_count: float = 2.0) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table; ``mean`` and ``std`` are null where too few readings stand behind them."""
+        return self._described(self.table.read())
+
+    def trailing_models(self, days: int) -> DataFrame:
+        """For each day with readings, the updated model of the ``days`` days that end with it."""
+        day = F.col("observed_day")
+        reached = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+        stored = self.table.read()
+        windows = stored.withColumn("later", reached).withColumn("observed_day", F.date_add(day, "later"))
+        models = self._described(self._pool(windows).join(stored, self._KEYS, "left_semi"))
+        weight = (F.col("soft_count") / F.col("n")).alias("weight")
+        return models.select(day.alias("last_day"), "component", "mean", "std", weight, "n")
+
+    def _described(self, rows: DataFrame) -> DataFrame:
         moments = F.col("moments")
-        supported = moments.weight >= min_soft_count
-        return self.table.read().select(
+        supported = moments.weight >= self.MIN_SOFT_COUNT
+        return rows.select(
             *self._KEYS,
             "n",
             moments.weight.alias("soft_count"),

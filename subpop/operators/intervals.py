@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subpop.functions.models import components
+from subpop.settings import on_all_cores
 
 
 def decision_intervals(models: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,7 +40,8 @@ def decision_intervals(models: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
 
     return (
-        models.withColumn("_contenders", F.filter(components(), lambda c: c.weight > 0))
+        on_all_cores(models)
+        .withColumn("_contenders", F.filter(components(), lambda c: c.weight > 0))
         .withColumn("_reigns", _sweep(contenders))
         .withColumn("_reigns", F.filter(reigns, lambda reign, i: reign.start < end_of(i)))
         .withColumn("_reigns", F.filter(reigns, changes_winner))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from itertools import batched
+from itertools import batched, zip_longest
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from subpop.model import Mixture
 from subpop.operators.profile import finite_values, spread_aggregates
 from subpop.operators.scoring import SCORE_COLUMNS, score
-from subpop.sources.models import model_table
-from subpop.sources.workspace import checkpoint
+from subpop.sources.tables import small_table
+from subpop.sources.workspace import checkpoint, checkpoint_and_measure
 
 LABELS_PER_SCAN = 1024
 
@@ -61,19 +61,17 @@ def calibration(df: DataFrame, column: str, label: str, model: Mixture, bins: in
 
 def compare_with_labels(df: DataFrame, column: str, label: str, model: Mixture) -> DataFrame:
     """Set each component beside the label that has the same ``mean_rank`` by ascending mean."""
-    profiles = label_profiles(df, column, label)
-    weight = F.col("n") / profiles.agg(F.sum("n")).scalar()
-    labels = profiles.orderBy("mean", label).limit(model.k)
-    labels = labels.select(
-        (F.row_number().over(Window.orderBy("mean", label)) - 1).alias("mean_rank"),
-        label,
-        F.col("mean").alias("label_mean"),
-        F.col("std").alias("label_std"),
-        weight.alias("label_weight"),
+    profiles, totals = checkpoint_and_measure(label_profiles(df, column, label), n=F.sum("n"))
+    lowest = profiles.orderBy("mean", label).head(model.k)
+    labels = [(row[label], row.mean, row.std, row.n / totals["n"]) for row in lowest]
+    components = sorted(model.components, key=lambda component: component[0])
+    pairs = enumerate(zip_longest(components, labels, fillvalue=(None,) * 4))
+    return small_table(
+        df.sparkSession,
+        [(rank, *component, *known) for rank, (component, known) in pairs],
+        f"mean_rank int, mean double, std double, weight double, `{label}` {dict(df.dtypes)[label]}, "
+        "label_mean double, label_std double, label_weight double",
     )
-    ascending = Mixture(*zip(*sorted(model.components, key=lambda component: component[0])))
-    components = model_table(df.sparkSession, ascending).withColumnRenamed("component", "mean_rank")
-    return components.join(F.broadcast(labels), "mean_rank", "left")
 
 
 def classify_by_example(df: DataFrame, examples: DataFrame, column: str, label: str) -> DataFrame:

@@ -54,8 +54,9 @@ def lookup(
     keys: Sequence[str],
     how: str = "left",
     condition: Column | None = None,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to ``facts``, which has a few rows per key. A null key equals a null key.
+    """Join ``rows`` to ``facts``, which has a few rows per key, and keep one copy of the keys.
 
     Facts of a small enough measured size are broadcast. Otherwise both sides are shuffled, and the
     rows of each busy key are spread over as many tasks as they need. ``how`` is any join type that
@@ -63,7 +64,7 @@ def lookup(
     """
     facts = facts if isinstance(facts, Measured) else measure(facts)
     if facts.fits_broadcast():
-        return _join(rows, F.broadcast(facts.table), keys, how, condition)
+        return _join(rows, F.broadcast(facts.table), keys, how, nulls_match, condition)
 
     busy = _busy_keys(rows, keys)
     salts = F.coalesce("_salts", F.lit(1))
@@ -71,11 +72,12 @@ def lookup(
     # each row to the same place; the partition spreads rows that are exact copies.
     hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
     rows = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
-    rows = _join(rows, busy, keys, "left").withColumn("_salt", F.pmod("_salt", salts))
-    copies = _join(facts.table, busy, keys, "left")
-    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    copies = copies.drop("_salts").hint("merge")
-    return _join(rows.drop("_salts"), copies, [*keys, "_salt"], how, condition).drop("_salt")
+    rows = _join(rows, busy, keys, "left", nulls_match=True)
+    rows = rows.withColumn("_salt", F.pmod("_salt", salts)).drop("_salts")
+    copies = _join(facts.table, busy, keys, "left", nulls_match=True)
+    copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+    joined = _join(rows, copies.hint("merge"), [*keys, "_salt"], how, nulls_match, condition)
+    return joined.drop("_salt")
 
 
 def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,10 +89,16 @@ def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, extra: Column | None = None
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    nulls_match: bool,
+    condition: Column | None = None,
 ) -> DataFrame:
     renamed = {key: f"_other_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    if extra is not None:
-        matches.append(extra)
+    equals = "<=>" if nulls_match else "="
+    matches = [F.expr(f"`{key}` {equals} `{other}`") for key, other in renamed.items()]
+    if condition is not None:
+        matches.append(condition)
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

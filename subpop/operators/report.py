@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,9 @@ LINE = "subpopulation %s:\t(mean: %s\tstand dev: %s\tweight: %s)"
 
 def report_line(component: Column, mean: Column, std: Column, weight: Column) -> Column:
     """A component's line, with its parameters floored to three decimals."""
-    floored = F.transform(F.array(mean, std, weight), lambda number: floor_to(number))
-    texts = F.transform(floored, shortest_text)
-    line = F.transform(F.array(texts), lambda t: F.format_string(LINE, component, t[0], t[1], t[2]))
-    return line[0]
+    fields = [component, *(shortest_text(floor_to(number)) for number in (mean, std, weight))]
+    *labels, ending = map(F.lit, LINE.split("%s"))
+    return F.concat(*chain.from_iterable(zip(labels, fields)), ending)
 
 
 def report_lines(models: DataFrame, keys: Sequence[str]) -> DataFrame:

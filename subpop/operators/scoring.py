@@ -7,12 +7,12 @@ and right for values whose densities are all too small for a double.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subpop.functions import vectors
-from subpop.functions.models import log_densities
 from subpop.functions.normal import normal_cdf, weighted_density
 from subpop.functions.numbers import finite_or_null, is_finite, sql_double
 from subpop.model import Mixture
@@ -29,9 +29,11 @@ SCORE_COLUMNS = [
     "confidence",
 ]
 
-# Up to this many components each get columns of their own, which Spark compiles into one loop.
-# Larger models would outgrow the generated method, and are scored as arrays.
-MAX_UNROLLED_COMPONENTS = 24
+# So many components get columns of their own, which Spark compiles into one tight loop. Further
+# ones would make that loop too long for the JVM to optimize, and go through array functions.
+MAX_UNROLLED_COMPONENTS = 12
+UNROLLED_OWN_COMPONENTS = 5
+MAX_UNROLLED_TAILS = 5
 
 # Values are scored as if they lay within this distance of 0, so that their squares stay finite.
 _FARTHEST = 1e140
@@ -45,51 +47,25 @@ def score(df: DataFrame, column: str, model: Mixture) -> DataFrame:
     share (ties go to the lowest), which is ``confidence``. Spark drops the work for any of them
     that is not selected.
     """
-    x = as_double(df, column)
-    if model.k > MAX_UNROLLED_COMPONENTS:
-        return score_with_own_model(df, column, _curves_literal(model))
-
-    _refuse_taken_names(df)
-    logs = [f"_log{j}" for j in range(model.k)]
-    odds = [f"_odds{j}" for j in range(model.k)]
-    log_terms = [
-        f"{peak} - 0.5D * ((_x - {mean}) / {std}) * ((_x - {mean}) / {std})"
-        for mean, std, peak in _constants(model)
-    ]
-    winners = " ".join(f"WHEN {log} THEN {j}" for j, log in enumerate(logs))
-    stages = [
-        dict(zip(logs, log_terms)),
-        {"_best": f"greatest({', '.join(logs)})" if model.k > 1 else logs[0]},
-        {name: f"exp({log} - _best)" for name, log in zip(odds, logs)},
-        {"_total": " + ".join(odds)},
+    curves = [_Curve(*map(sql_double, c)) for c in zip(model.means, model.stds, model.log_peaks)]
+    unrolled, further = curves[:MAX_UNROLLED_COMPONENTS], curves[MAX_UNROLLED_COMPONENTS:]
+    structs = [f"struct({c.mean} AS mean, {c.std} AS std, {c.log_peak} AS log_peak)" for c in further]
+    return _score(df, column, unrolled, f"array({', '.join(structs)})" if further else None)
+
+
+def score_with_own_model(df: DataFrame, column: str, curves: str) -> DataFrame:
+    """Like :func:`score`, for rows that each bring a model, or null, in column ``curves``.
+
+    That column is made by :func:`subpop.functions.models.curves`.
+    """
+    unrolled = [
+        _Curve(*(f"get({curves}, {position}).{field}" for field in _Curve._fields))
+        for position in range(UNROLLED_OWN_COMPONENTS)
     ]
-    staged = df.withColumn("_x", _scorable(x))
-    for stage in stages:
-        staged = staged.withColumns({name: F.expr(text) for name, text in stage.items()})
-    return _with_scores(
-        staged,
-        densities=F.array(*[F.exp(log) for log in logs]),
-        responsibilities=F.array(*[F.expr(f"{name} / _total") for name in odds]),
-        component=F.expr(f"CASE _best {winners} END"),
-    ).drop(*logs, *odds)
-
-
-def score_with_own_model(df: DataFrame, column: str, curves: Column) -> DataFrame:
-    """Like :func:`score`, for rows that each bring the ``curves`` of a model, or null."""
-    _refuse_taken_names(df)
-    x, logs, best, total = map(F.col, ["_x", "_logs", "_best", "_total"])
-    staged = (
-        df.withColumn("_x", F.when(curves.isNotNull(), _scorable(as_double(df, column))))
-        .withColumn("_logs", F.when(x.isNotNull(), log_densities(x, curves)))
-        .withColumn("_best", F.array_max(logs))
-        .withColumn("_total", F.aggregate(logs, F.lit(0.0), lambda t, log: t + F.exp(log - best)))
-    )
-    return _with_scores(
-        staged,
-        densities=F.transform(logs, F.exp),
-        responsibilities=F.transform(logs, lambda log: F.exp(log - best) / total),
-        component=vectors.argmax(logs),
-    ).drop("_logs")
+    k = f"array_size({curves})"
+    further = f"if({k} > {len(unrolled)}, slice({curves}, {len(unrolled) + 1}, {k}), NULL)"
+    scored = _score(df, column, unrolled, further)
+    return scored.withColumns({name: F.slice(name, 1, F.expr(k)) for name in SCORE_COLUMNS[:2]})
 
 
 def total_log_likelihood(
@@ -112,9 +88,13 @@ def with_tail(
     """Append the model's probability of a value at most ``x``, or at least ``x`` where ``upper``."""
     sign = F.when(F.lit(upper), -1.0).otherwise(1.0)
     components = {f"_z{j}": component for j, component in enumerate(model.normalized().components)}
-    distances = {z: (x - mean) / std * sign for z, (mean, std, _) in components.items()}
-    tail = sum(normal_cdf(z) * weight for z, (_, _, weight) in components.items())
-    return df.withColumns(distances).withColumn(name, tail).drop(*distances)
+    # Distances that cannot be null halve the code that Spark generates for the long series.
+    distances = {
+        z: F.coalesce((x - mean) / std * sign, F.lit(0.0)) for z, (mean, std, _) in components.items()
+    }
+    tails = [normal_cdf(z) * weight for z, (_, _, weight) in components.items()]
+    tail = sum(tails) if model.k <= MAX_UNROLLED_TAILS else vectors.total(F.array(*tails))
+    return df.withColumns(distances).withColumn(name, F.when(x.isNotNull(), tail)).drop(*distances)
 
 
 def density_within_group(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
@@ -133,42 +113,63 @@ def density_within_group(df: DataFrame, column: str, keys: Sequence[str]) -> Dat
     )
     shape = ["_mean", "_std", "_weight"]
     density = weighted_density(finite_or_null(as_double(df, column)), *map(F.col, shape))
-    joined = lookup(df, Measured(shapes, measures["size"] or 0), keys)
+    joined = lookup(df, Measured(shapes, measures["size"] or 0), keys, nulls_match=True)
     return joined.withColumn("density", density).drop(*shape)
 
 
-def _with_scores(
-    staged: DataFrame, densities: Column, responsibilities: Column, component: Column
-) -> DataFrame:
-    scored = F.col("_x").isNotNull()
-    scores = {
-        "densities": F.when(scored, densities),
-        "responsibilities": F.when(scored, responsibilities),
-        "density": F.expr("exp(_best) * _total"),
-        "log_likelihood": F.expr("_best + ln(_total)"),
-        "component": component,
-        "confidence": F.expr("1 / _total"),
-    }
-    return staged.withColumns(scores).drop("_x", "_best", "_total")
+class _Curve(NamedTuple):
+    """SQL for the parameters of a component; they are null in rows whose model lacks it."""
 
+    mean: str
+    std: str
+    log_peak: str
 
-def _scorable(x: Column) -> Column:
-    return F.when(is_finite(x), F.greatest(F.least(x, F.lit(_FARTHEST)), F.lit(-_FARTHEST)))
 
+def _score(df: DataFrame, column: str, unrolled: list[_Curve], further: str | None) -> DataFrame:
+    """Score with the ``unrolled`` components and any ``further`` ones, given as SQL for an array.
 
-def _refuse_taken_names(df: DataFrame) -> None:
+    Each stage is a projection of its own, so that what several scores share is computed once.
+    """
     if taken := sorted({name.lower() for name in df.columns} & set(SCORE_COLUMNS)):
         raise ValueError(f"rename the columns {taken} first; scores would replace them")
 
+    positions = range(len(unrolled))
+    logs, odds = [f"_log{j}" for j in positions], [f"_odds{j}" for j in positions]
+    distances = {f"_z{j}": f"(_x - {c.mean}) / {c.std}" for j, c in enumerate(unrolled)}
+    log_terms = {logs[j]: f"{c.log_peak} - _z{j} * _z{j} * 0.5D" for j, c in enumerate(unrolled)}
+    rivals, parts = [*logs, "NULL"], [odds[0], *(f"coalesce({name}, 0)" for name in odds[1:])]
+    winners = [f"WHEN {logs[j]} THEN {j}" for j in positions]
+    densities = f"array({', '.join(f'exp({log})' for log in logs)})"
+    shares = f"array({', '.join(f'{name} / _total' for name in odds)})"
+    if further:
+        z = "((_x - c.mean) / c.std)"
+        distances["_logs"] = f"transform({further}, c -> c.log_peak - {z} * {z} * 0.5D)"
+        rivals.append("array_max(_logs)")
+        parts.append("coalesce(aggregate(_logs, 0D, (sum, log) -> sum + exp(log - _best)), 0)")
+        winners.append(f"ELSE int(array_position(_logs, _best)) + {len(unrolled) - 1}")
+        densities += " || coalesce(transform(_logs, log -> exp(log)), array())"
+        shares += " || coalesce(transform(_logs, log -> exp(log - _best) / _total), array())"
 
-def _curves_literal(model: Mixture) -> Column:
-    curves = [
-        f"named_struct('mean', {mean}, 'std', {std}, 'log_peak', {peak})"
-        for mean, std, peak in _constants(model)
+    stages = [
+        distances,
+        log_terms,
+        # Spark pushes a filter on a score below projections by pasting their text into it, which
+        # here would grow quadratically. It stops at a generator.
+        {"_best": f"explode(array(greatest({', '.join(rivals)})))"},
+        {odds[j]: f"exp({logs[j]} - _best)" for j in positions},
+        {"_total": " + ".join(parts)},
+        {
+            "densities": f"if(_best IS NULL, NULL, {densities})",
+            "responsibilities": f"if(_best IS NULL, NULL, {shares})",
+            "density": "exp(_best) * _total",
+            "log_likelihood": "_best + ln(_total)",
+            "component": f"CASE _best {' '.join(winners)} END",
+            "confidence": "1 / _total",
+        },
     ]
-    return F.expr(f"array({', '.join(curves)})")
-
-
-def _constants(model: Mixture) -> list[list[str]]:
-    """Each component's mean, standard deviation and log peak as SQL text."""
-    return [list(map(sql_double, curve)) for curve in zip(model.means, model.stds, model.log_peaks)]
+    x = as_double(df, column)
+    near = F.greatest(F.least(x, F.lit(_FARTHEST)), F.lit(-_FARTHEST))
+    scored = df.withColumn("_x", F.when(is_finite(x), near))
+    for stage in stages:
+        scored = scored.selectExpr("*", *(f"{text} AS {name}" for name, text in stage.items()))
+    return scored.drop("_x", *(name for stage in stages[:-1] for name in stage))

@@ -32,6 +32,16 @@ def fit_from_given_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_table(spark, values.fit(STANDARD_MODEL)).select(*FIT_COLUMNS)
 
 
+def fit_by_row_scans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`fit_from_given_model` with one aggregation over all rows for every iteration.
+
+    It needs no summary, and so is the way to audit a fit that was made from one.
+    """
+    values = ValueColumn(read_table(spark, data_dir, "observations"), "x", max_cells=0)
+    with values.cached():
+        return fit_table(spark, values.fit(STANDARD_MODEL)).select(*FIT_COLUMNS)
+
+
 def fit_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parameters, log-likelihood and stop test at every iteration from the standard model."""
     values = ValueColumn(read_table(spark, data_dir, "observations"), "x")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from subpop.fitting import series
 from subpop.fitting.files import fit_files_separately
-from subpop.fitting.groups import fit_groups
+from subpop.fitting.groups import fit_columns, fit_groups
 from subpop.model import FitOptions
 from subpop.operators.quantiles import quantile_starts
 from subpop.plans.defaults import STANDARD_MODEL, K
@@ -76,8 +76,8 @@ def fit_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_many_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three components for each numeric column of the line items, from shared scans."""
     columns = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
-    values = read_table(spark, data_dir, "lineitem").unpivot([], columns, "column_name", "x")
-    return fit_groups(values, ["column_name"], "x", 3, FitOptions(max_iterations=20))
+    items = read_table(spark, data_dir, "lineitem")
+    return fit_columns(items, columns, 3, FitOptions(max_iterations=20))
 
 
 def fit_per_dimension(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,12 @@
 """The jobs of :mod:`subpop.plans.steps` in SQL."""
 
-from subpop.plans.shared_sql import STANDARD_LISTS, non_negative_list, with_fits
+from subpop.plans.shared_sql import (
+    READINGS,
+    STANDARD_LISTS,
+    non_negative_list,
+    scored_by_standard_model,
+    with_fits,
+)
 
 _MEMBERSHIPS = f"""(
     SELECT membership_id, x, unnest(range(4))::INT AS component, unnest(gammas) AS gamma
@@ -61,3 +67,15 @@ SELECT component, mean, std, weight,
     (SELECT max(log_likelihood) FROM trace WHERE iterations = 0) AS log_likelihood_before,
     log_likelihood AS log_likelihood_after
 FROM fits"""
+
+TRAILING_WEEK_MODELS = f"""
+WITH shared AS (
+    SELECT observed_at::DATE AS day, x, unnest(range(4))::INT AS component, unnest(shares) AS g
+    FROM {scored_by_standard_model(READINGS)}),
+windows AS (
+    SELECT *, CASE WHEN sum(g) OVER own >= 2 THEN sum(g * x) OVER own / sum(g) OVER own END AS mean
+    FROM shared JOIN (SELECT DISTINCT day AS last_day FROM shared) ON last_day - day BETWEEN 0 AND 6
+    WINDOW own AS (PARTITION BY last_day, component))
+SELECT last_day, component, mean, sqrt(sum(g * (x - mean) ^ 2) / sum(g)) AS std,
+    avg(g) AS weight, count(*) AS n
+FROM windows GROUP BY last_day, component, mean"""

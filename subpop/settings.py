@@ -5,9 +5,10 @@ Each can be set like any Spark setting, for example ``--conf spark.subpop.rowsPe
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Limit(NamedTuple):
@@ -26,3 +27,16 @@ ROWS_PER_TASK = Limit("spark.subpop.rowsPerTask", 1_000_000)
 
 # The largest group that is fitted from its own values; larger ones are summarized first.
 SMALL_GROUP_ROWS = Limit("spark.subpop.smallGroupRows", 8192)
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share ``rows`` that each cost far more than reading them."""
+    cores = spark.sparkContext.defaultParallelism
+    most = max(8 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return max(cores, min(math.ceil(rows / ROWS_PER_TASK.get(spark)), most))
+
+
+def on_all_cores(df: DataFrame) -> DataFrame:
+    """Spread costly rows that lie in too few partitions. A large table is left where it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -62,12 +62,7 @@ class BatchTable:
         """Commit ``rows``, already merged among themselves, unless ``batch`` is in the table."""
         if batch is not None and self.has(batch):
             return
-        head = self._head()
-        if isinstance(batch, int):
-            head["last_number"] = batch
-        elif batch is not None:
-            head["names"].append(batch)
-
+        head = self._head_with(batch)
         kept, generation, peers = head["parts"], 0, FOLDERS_PER_GENERATION - 1
         while [part["generation"] for part in kept[-peers:]] == [generation] * peers:
             kept, generation = kept[:-peers], generation + 1
@@ -75,6 +70,11 @@ class BatchTable:
             rows = self._merged(self._load(folded).unionByName(self._stamped(rows)))
         self._log.append(head | {"parts": [*kept, self._write(rows, generation)]})
 
+    def replace(self, rows: DataFrame, batch: str | int | None = None) -> None:
+        """Like :meth:`apply`, but ``rows`` become the whole table."""
+        if batch is None or not self.has(batch):
+            self._log.append(self._head_with(batch) | {"parts": [self._write(rows, 0)]})
+
     def read(self) -> DataFrame:
         """The table as of the newest commit; later commits do not change the DataFrame."""
         parts = self._head()["parts"]
@@ -91,6 +91,14 @@ class BatchTable:
     def _head(self) -> dict:
         return self._log.latest() or {"parts": [], "names": [], "last_number": -1}
 
+    def _head_with(self, batch: str | int | None) -> dict:
+        head = self._head()
+        if isinstance(batch, int):
+            head["last_number"] = batch
+        elif batch is not None:
+            head["names"].append(batch)
+        return head
+
     def _load(self, parts: list[dict]) -> DataFrame:
         if not parts:
             return small_table(self._spark, [], self._stored_columns)

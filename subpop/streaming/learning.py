@@ -87,7 +87,7 @@ class OnlineFit(StreamJob):
         super().__init__(spark, folder)
         self._start, self._options = start.normalized(), options
         self._cells = self._table("summary", f"cell {CELL_TYPE}", merge_summaries)
-        self._model = self._table("model", _MODEL_COLUMNS, newest_rows("component"))
+        self._model = self._table("model", _MODEL_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return finite_values(stream, "x")
@@ -103,7 +103,7 @@ class OnlineFit(StreamJob):
         starts = dict.fromkeys([model_from_table(self.result()), self._start])
         fits = [history.fit_while_trusted(start, self._options) for start in starts]
         best = max(fits, key=lambda fit: fit.log_likelihood)
-        self._model.apply(fit_table(self._spark, best).coalesce(1), number)
+        self._model.replace(fit_table(self._spark, best).coalesce(1), number)
 
     def result(self) -> DataFrame:
         """The published model and the count ``n`` of values behind it; at first, the start."""

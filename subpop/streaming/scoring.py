@@ -44,7 +44,7 @@ class ScoredReadings(StreamJob):
         if not self._scored.is_new():
             readings = self._unseen(readings)
         matched = lookup(readings, self._models, ["series_id"])
-        self._scored.apply(score_with_own_model(matched, "x", F.col("curves")), number)
+        self._scored.apply(score_with_own_model(matched, "x", "curves"), number)
 
     def result(self) -> DataFrame:
         return self._scored.read()
@@ -55,5 +55,5 @@ class ScoredReadings(StreamJob):
         )
         nearby = F.col("obs_id").between(F.lit(found["low"]), F.lit(found["high"]))
         history = self._scored.read().where(nearby).select(*_READING)
-        repeats = lookup(history, Measured(readings, found["size"] or 0), _READING, "left_semi")
-        return readings.subtract(repeats)
+        arrived = Measured(readings, found["size"] or 0)
+        return readings.subtract(lookup(history, arrived, _READING, "left_semi", nulls_match=True))

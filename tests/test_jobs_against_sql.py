@@ -26,6 +26,7 @@ from tests.compare import assert_matches_sql
 WHOLE_COLUMN_FITS = {
     steps.em_step: steps_sql.ONE_ITERATION,
     fits.fit_from_given_model: fits_sql.FIT_FROM_STANDARD_MODEL,
+    fits.fit_by_row_scans: fits_sql.FIT_FROM_STANDARD_MODEL,
     fits.fit_trace: fits_sql.FIT_TRACE,
     fits.fit_resume_after_stop: fits_sql.RESUMED_FIT,
     fits.fit_weighted_values: fits_sql.UNIT_PRICE_TIERS,
@@ -50,6 +51,7 @@ OTHERS = {
     steps.moment_terms: steps_sql.MOMENT_TERMS,
     steps.sum_arrays: steps_sql.ELEMENTWISE_SUM,
     steps.m_step: steps_sql.MAXIMIZATION_STEP,
+    steps.trailing_week_models: steps_sql.TRAILING_WEEK_MODELS,
     scores.score_observations: scores_sql.SCORED_OBSERVATIONS,
     scores.component_densities: scores_sql.COMPONENT_DENSITIES,
     scores.responsibilities: scores_sql.RESPONSIBILITIES,

@@ -82,12 +82,14 @@ def test_a_series_is_cut_to_its_worst_readings_before_it_is_brought_together(spa
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(table, as_if_huge, how):
+@pytest.mark.parametrize("nulls_match", [True, False])
+def test_a_salted_lookup_equals_a_plain_join(table, as_if_huge, how, nulls_match):
     keys = itertools.cycle([7, 7, None, 1, 2, 3])
     rows = table([(next(keys), i % 5) for i in range(3000)], "key int, value int")
     facts = table([(7, "a"), (7, "b"), (None, "c"), (1, "d"), (9, "e")], "key int, fact string")
-    plain = rows.join(facts, rows.key.eqNullSafe(facts.key), how).drop(facts.key)
-    assert_same_rows(lookup(rows, facts, ["key"], how), plain)
+    same_key = rows.key.eqNullSafe(facts.key) if nulls_match else rows.key == facts.key
+    plain = rows.join(facts, same_key, how).drop(facts.key)
+    assert_same_rows(lookup(rows, facts, ["key"], how, nulls_match=nulls_match), plain)
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_huge, configure):

@@ -5,6 +5,7 @@ import numpy as np
 import pytest
 
 from subpop import Mixture, score, total_log_likelihood
+from subpop.functions.models import curves, model_literal
 from subpop.operators import candidates, labels, scoring
 from subpop.plans import model_choice, model_choice_sql, scores, scores_sql
 from tests import brute_force
@@ -14,12 +15,21 @@ from tests.compare import assert_matches_sql
 MODEL = Mixture([8, 10, 5], [2, 3, 1], [1, 2, 1])
 
 
-@pytest.fixture(params=["unrolled", "arrays"])
+@pytest.fixture(params=["shared", "shared_in_arrays", "own", "own_in_arrays"])
 def scores_of(request, column_of, monkeypatch):
-    """Each value's scores, by either of the two ways of computing them."""
-    if request.param == "arrays":
-        monkeypatch.setattr(scoring, "MAX_UNROLLED_COMPONENTS", 0)
-    return lambda values, model=MODEL: score(column_of(values).coalesce(1), "x", model).collect()
+    """Each value's scores, by any of the ways of computing them."""
+    if request.param.endswith("in_arrays"):
+        monkeypatch.setattr(scoring, "MAX_UNROLLED_COMPONENTS", 1)
+        monkeypatch.setattr(scoring, "UNROLLED_OWN_COMPONENTS", 1)
+
+    def run(values, model=MODEL):
+        df = column_of(values).coalesce(1)
+        if request.param.startswith("shared"):
+            return score(df, "x", model).collect()
+        df = df.withColumns(model_literal(model)).select("x", curves().alias("curves"))
+        return scoring.score_with_own_model(df, "x", "curves").drop("curves").collect()
+
+    return run
 
 
 def test_densities_and_responsibilities_of_known_values(scores_of):
