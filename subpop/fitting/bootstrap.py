@@ -99,7 +99,9 @@ def likelihood_ratio_test(
     )
 
 
-def _draw_from(spark: SparkSession, model: Mixture, n: int, replicates: int, seed: int) -> DataFrame:
+def _draw_from(
+    spark: SparkSession, model: Mixture, n: int, replicates: int, seed: int
+) -> DataFrame:
     """``n`` values ``x`` from ``model`` for each ``replicate``."""
     # A range always has the same rows in the same order, so seeded generators repeat exactly.
     rows = spark.range(n * replicates, numPartitions=tasks_for(spark, n * replicates)).select(

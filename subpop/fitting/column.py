@@ -7,11 +7,10 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subpop.fitting.iteration import Fittable
+from subpop.fitting.iteration import Fittable, check_values
 from subpop.fitting.kernel import Statistics
 from subpop.fitting.scan import scan_statistics
 from subpop.fitting.summary import RESOLUTION, Focus, Summary, foci_of, most_cells, summarize
@@ -25,6 +24,9 @@ log = logging.getLogger(__name__)
 # A cell takes 128 bytes, so a summary stays below 9 MB.
 MAX_CELLS = 65_536
 
+# After refining has failed, so many iterations scan the rows before it is tried again.
+_SCANS_PER_ATTEMPT = 10
+
 
 class ValueColumn(Fittable):
     """The finite values of a numeric column, ready for any number of fits.
@@ -52,6 +54,7 @@ class ValueColumn(Fittable):
         self.values = finite_values(df, column, [count.alias("count")])
         self._max_cells = max_cells
         self._summary: Summary | None = None
+        self._scans_in_a_row = 0
 
         # Values that set different bits differ: a lower bound that needs no shuffle of values.
         different = F.expr("bit_count(bit_or(shiftleft(1L, hash(x) & 63)))").alias("different")
@@ -65,14 +68,18 @@ class ValueColumn(Fittable):
 
     @contextmanager
     def cached(self) -> Iterator[None]:
-        """Keep the values in the executors' cache for a while, which pays if they are read often."""
+        """Cache the values on the executors for a while, which pays if they are read often."""
         self.values.persist()
         try:
             yield
         finally:
             self.values.unpersist()
 
+    def check(self, k: int) -> None:
+        check_values(self.n, self.std, self.has_distinct, k)
+
     def has_distinct(self, count: int) -> bool:
+        """Whether at least ``count`` of the values differ from each other."""
         if (self._profile.different or 0) >= count:
             return True
         return self.values.select("x").distinct().limit(count).count() == count
@@ -85,7 +92,7 @@ class ValueColumn(Fittable):
         return Mixture(means, [self.std / k] * k, [1 / k] * k)
 
     def random_starts(self, k: int, starts: int = 1, seed: int = 0) -> list[Mixture]:
-        """Starts with ``k`` different drawn values as means, the data's spread and equal weights."""
+        """Starts with ``k`` different drawn values as means, the data's std and equal weights."""
         check_component_count(k)
         self.check(k)
         draws = draw_distinct_values(self.values, k, starts, seed)
@@ -93,14 +100,17 @@ class ValueColumn(Fittable):
 
     def statistics(self, model: Mixture) -> Statistics:
         self._summary = self._summary or self._summarize([])
-        summary, blurred = self._summary, []
+        summary, blurs = self._summary, []
         while summary:
             statistics, blur = summary.statistics(model)
             if blur is None:
-                self._summary = summary
+                self._summary, self._scans_in_a_row = summary, 0
                 return statistics
-            blurred.append(blur)
-            summary = self._summarize([*foci_of(model), *blurred])
+            if self._scans_in_a_row % _SCANS_PER_ATTEMPT:
+                break
+            blurs.append(blur)
+            summary = self._summarize([*foci_of(model), *blurs])
+        self._scans_in_a_row += 1
         return scan_statistics(self.values, model)
 
     def _summarize(self, extra_foci: Sequence[Focus]) -> Summary | None:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -12,7 +13,7 @@ from subpop.fitting.kernel import Parameters, Statistics, maximization
 from subpop.model import Fit, FitError, FitOptions, Mixture
 
 
-class Fittable:
+class Fittable(ABC):
     """Data that can report its statistics under any model, and thereby be fitted.
 
     Subclasses set ``n``, the number of values, and ``std``, their population standard deviation.
@@ -21,13 +22,13 @@ class Fittable:
     n: int
     std: float
 
+    @abstractmethod
+    def check(self, k: int) -> None:
+        """Raise :class:`FitError` unless ``k`` components can be fitted."""
+
+    @abstractmethod
     def statistics(self, model: Mixture) -> Statistics:
         """The expectation step."""
-        raise NotImplementedError
-
-    def has_distinct(self, count: int) -> bool:
-        """Whether at least ``count`` of the values differ from each other."""
-        raise NotImplementedError
 
     def improve(self, model: Mixture, statistics: Statistics, min_std: float) -> Mixture:
         """The maximization step."""
@@ -36,20 +37,6 @@ class Fittable:
             raise FitError("the fit reached parameters that are not finite")
         return Mixture(*parameters[:, :, 0].tolist())
 
-    def log_likelihood(self, model: Mixture) -> float:
-        return self.statistics(model).log_likelihood.item()
-
-    def check(self, k: int) -> None:
-        """Raise :class:`FitError` unless ``k`` components can be fitted."""
-        if self.n == 0:
-            raise FitError("the data holds no finite value")
-        if self.std == 0:
-            raise FitError("the data is constant")
-        if not math.isfinite(self.std):
-            raise FitError("the spread of the data is not finite")
-        if not self.has_distinct(k):
-            raise FitError(f"the data holds fewer than {k} distinct values")
-
     def fit(self, start: Mixture, options: FitOptions = FitOptions()) -> Fit:
         """Iterate from ``start`` until ``options`` say to stop."""
         return deque(self.trace(start, options), maxlen=1).pop()
@@ -80,6 +67,18 @@ class Fittable:
             yield fit
 
 
+def check_values(n: int, std: float, has_distinct: Callable[[int], bool], k: int) -> None:
+    """Raise :class:`FitError` unless ``k`` components can be fitted to such values."""
+    if n == 0:
+        raise FitError("the data holds no finite value")
+    if std == 0:
+        raise FitError("the data is constant")
+    if not math.isfinite(std):
+        raise FitError("the spread of the data is not finite")
+    if not has_distinct(k):
+        raise FitError(f"the data holds fewer than {k} distinct values")
+
+
 def _finite_total(statistics: Statistics) -> float:
     total = statistics.log_likelihood.item()
     if not math.isfinite(total):

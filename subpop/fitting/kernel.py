@@ -66,6 +66,10 @@ class Points(NamedTuple):
     counts: np.ndarray
     fits: Segments
 
+    @classmethod
+    def of_values(cls, values: np.ndarray, sizes: np.ndarray) -> Points:
+        return cls(values, np.ones(len(values)), Segments(sizes))
+
     def of_fits(self, wanted: np.ndarray) -> Points:
         kept = self.fits.expand(wanted)
         return Points(self.values[kept], self.counts[kept], Segments(self.fits.sizes[wanted]))

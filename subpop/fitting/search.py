@@ -30,7 +30,7 @@ _likelihood = attrgetter("log_likelihood")
 def fit_from_random_starts(
     df: DataFrame, column: str, k: int, starts: int, options: FitOptions, seed: int = 0
 ) -> DataFrame:
-    """The summaries of fits from several random starts; ``best`` marks the first most likely one."""
+    """The summaries of fits from several random starts; ``best`` marks the most likely one."""
     values = ValueColumn(df, column)
     fits = [values.fit(start, options) for start in values.random_starts(k, starts, seed)]
     best = max(range(starts), key=lambda start_no: fits[start_no].log_likelihood)

@@ -52,7 +52,8 @@ def cross_validate(
         .agg(F.count("*").alias("n_test"), F.sum("log_likelihood").alias("test_log_likelihood"))
     )
     # From here on there is one row per k and fold.
-    judged = fits.select("k", "fold", F.col("n").alias("n_train")).join(tests, ["k", "fold"], "left")
+    trained = fits.select("k", "fold", F.col("n").alias("n_train"))
+    judged = trained.join(tests, ["k", "fold"], "left")
     same_k = Window.partitionBy("k")
     total = F.when(F.count("*").over(same_k) == folds, F.sum("test_log_likelihood").over(same_k))
     place = F.rank().over(Window.orderBy(F.desc("total"), "k"))

@@ -23,7 +23,7 @@ DEFAULT_THRESHOLD = 0.1
 
 
 def readiness(readings: DataFrame, column: str, settings: DataFrame) -> DataFrame:
-    """For every series in either table: its settings, counts, and whether it is ``ready`` or why not."""
+    """Every series of either table with its settings, counts and ``status``: ready, or why not."""
     x, rows = F.col("x"), F.col("rows")
     # Counting each value first spreads a huge series over all tasks.
     counts = (
@@ -65,7 +65,8 @@ def fit_weights(readings: DataFrame, column: str, model: Mixture, options: FitOp
     groups = GroupedValues(readings, ["series_id"], column)
     requests = groups.profile.withColumns(model_literal(model) | {"min_distinct": F.lit(1)})
     weight = F.col("weight")
-    return fitted_components(groups.fit(requests, options, weights_only=True), groups.keys).withColumn(
+    fits = groups.fit(requests, options, weights_only=True)
+    return fitted_components(fits, groups.keys).withColumn(
         "weight", F.when(weight < MIN_SOFT_COUNT, 0.0).otherwise(weight)
     )
 
@@ -99,7 +100,8 @@ class CurrentModels:
         groups = GroupedValues(readings, ["series_id"], column)
         varying = groups.profile.where(F.col("std") > 0)
         fits = groups.fit(varying.join(stored, "series_id"), options)
-        updated = fits.where(F.col("status") == status.FITTED).withColumn("outcome", F.lit("updated"))
+        refitted = fits.where(F.col("status") == status.FITTED)
+        updated = refitted.withColumn("outcome", F.lit("updated"))
         single = spread_start(F.lit(1), F.col("mean"), F.col("std"))
         inserted = varying.withColumns(single | {"outcome": F.lit("inserted")})
 
@@ -109,7 +111,8 @@ class CurrentModels:
             for rank, offer in enumerate([updated, stored, inserted])
         ]
         place = F.row_number().over(Window.partitionBy("series_id").orderBy("rank"))
-        self.table.apply(reduce(DataFrame.union, offers).withColumn("place", place).where("place = 1"))
+        placed = reduce(DataFrame.union, offers).withColumn("place", place)
+        self.table.apply(placed.where(F.col("place") == 1))
 
     def read(self) -> DataFrame:
         """The table as one row per series and component."""

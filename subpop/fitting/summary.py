@@ -13,6 +13,7 @@ that holds one distinct value is exact, so refining always comes to an end.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -108,12 +109,17 @@ def _add_up_cells(
 
 
 def most_cells(foci: Sequence[Focus], low: float, high: float, resolution: int) -> float:
-    """An upper bound on the number of cells that any values from ``low`` to ``high`` can fill."""
+    """An upper bound on the number of cells that any values from ``low`` to ``high`` can fill.
+
+    To either side, a focus has up to twice ``resolution`` cells within its radius, and
+    ``resolution`` more for each doubling of the distance until a focus further out takes over.
+    """
     cells = 0.0
-    for focus in foci:
-        for extent in (high - focus.centre, focus.centre - low):
-            doublings = math.log2(max(extent / focus.radius, 1))
-            cells += (resolution + 2) * (3 + doublings)
+    for focus, (side, end) in itertools.product(foci, [(-1, low), (1, high)]):
+        beyond = [(side * (other.centre - focus.centre), other.radius) for other in foci]
+        takeovers = [max(distance, radius) for distance, radius in beyond if distance > 0]
+        extent = min([side * (end - focus.centre), *takeovers])
+        cells += (resolution + 2) * (3 + math.log2(max(extent / focus.radius, 1)))
     return cells
 
 

@@ -71,7 +71,7 @@ def _advance(
     """Make up to ``stint`` iterations of a chunk; each fit drops out as it ends or has to pause."""
     data, sizes = fits["_data"].flatten(), fits["_data"].value_lengths().to_numpy()
     cells = Cells.from_arrow(data, sizes) if _is_summarized(fits) else None
-    points = cells.points() if cells else Points(data.to_numpy(), np.ones(len(data)), Segments(sizes))
+    points = cells.points() if cells else Points.of_values(data.to_numpy(), sizes)
 
     lists = [fits[name].flatten().to_numpy().reshape(len(fits), -1) for name in Parameters._fields]
     models = np.array(lists).transpose(0, 2, 1)

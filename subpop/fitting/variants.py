@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subpop.fitting.column import ValueColumn
-from subpop.fitting.iteration import Fittable
+from subpop.fitting.iteration import Fittable, check_values
 from subpop.fitting.kernel import Statistics
 from subpop.model import Fit, FitOptions, Mixture
 from subpop.operators.labels import label_profiles
@@ -77,6 +77,9 @@ class PartlyLabelled(Fittable):
         parts = [*self._anchors[:, :, 0].T, (rest.n, rest.mean or 0.0, (rest.std or 0.0) ** 2)]
         self.std = math.sqrt(_pool(np.array(parts))[2])
 
+    def check(self, k: int) -> None:
+        check_values(self.n, self.std, self.has_distinct, k)
+
     def has_distinct(self, count: int) -> bool:
         if self._unlabelled.has_distinct(count):
             return True
@@ -115,7 +118,7 @@ def fit_on_sample(
 ) -> Fit:
     """Converge on a uniform sample, then make one iteration over all rows.
 
-    The result is that last iteration's. A sample too uniform to be fitted leaves ``start`` as it is.
+    The result is that last iteration's. A sample too uniform to be fitted is passed over.
     """
     everything = ValueColumn(df, column, max_cells=0)
     everything.check(start.k)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def wall_clock_seconds(time: str) -> Column:
-    """Whole seconds from 1970 to column ``time``, rounded down, whatever the session's time zone."""
-    # Counted from the calendar's start, because the cast rounds toward zero.
+    """The full seconds from 1970 to column ``time``, whatever the session's time zone."""
+    # Counted from the calendar's start, because the cast cuts toward zero.
     since_year_one = f"bigint(cast(`{time}` AS timestamp_ntz) - timestamp_ntz'0001-01-01')"
     return F.expr(f"{since_year_one} - 62135596800")

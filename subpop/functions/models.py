@@ -1,4 +1,4 @@
-"""Expressions over rows that each hold a model as the arrays ``means``, ``stds`` and ``weights``."""
+"""Expressions over rows that hold a model as the arrays ``means``, ``stds`` and ``weights``."""
 
 from __future__ import annotations
 

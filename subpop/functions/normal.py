@@ -26,7 +26,7 @@ def weighted_density(
 
 
 def normal_cdf(z: str) -> Column:
-    """The standard normal probability of at most column ``z``, to full precision in the low tail."""
+    """The standard normal probability of at most column ``z``, precise far into the low tail."""
     series = " + ".join(f"{sql_double(a)} / ({z} * {z} + {sql_double(b)})" for a, b in TAIL_TERMS)
     pole = sql_double(TAIL_POLE)
     correction = f"if(abs({z}) < {pole}, 1 / (exp(abs({z}) * {pole}) + 1), 0)"

@@ -52,7 +52,7 @@ def likelihood_cutoffs(
 ) -> DataFrame:
     """The log-likelihood ``cutoff`` below which each ``per_mille`` share of the ``n`` values lies.
 
-    The tasks' sketches are merged in a tree, and are off by at most ``rank_error`` times ``n`` rows.
+    The tasks' sketches are merged in a tree; a share is missed by at most ``rank_error``.
     """
     values = finite_values(df, column)
     shares = [thousandths / 1000 for thousandths in per_mille]

@@ -1,4 +1,4 @@
-"""Judging preset models, a table of ``candidate_id`` and model arrays, by how well they explain data."""
+"""Judging presets, rows of ``candidate_id`` and model arrays, by how well they explain data."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ _ROWS_PER_CHUNK = 2048
 
 
 def rank_candidates(df: DataFrame, column: str, candidates: DataFrame) -> DataFrame:
-    """Every valid candidate's ``log_likelihood`` and ``bic`` over all values, and its ``bic_rank``."""
+    """Every valid candidate's ``log_likelihood`` over all values, its ``bic`` and ``bic_rank``."""
     scored = candidate_totals(df, column, candidates, []).select("n", F.inline("totals"))
     scored = scored.withColumn("bic", bic(*map(F.col, ["k", "n", "log_likelihood"])))
 
@@ -62,7 +62,7 @@ def best_candidates(
 def candidate_totals(
     df: DataFrame, column: str, candidates: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
-    """Per group with values: ``n``, and in ``totals`` its log-likelihood under each valid candidate.
+    """Per group with values: ``n``, and in ``totals`` its log-likelihood under each candidate.
 
     Weights are scaled to sum to 1, so that candidates are comparable. Candidates are fetched a
     block at a time, and each block is summed in one scan that multiplies no rows.

@@ -5,7 +5,7 @@ Versions are ordered by ``valid_from`` and then by ``model_id``. Broken ones are
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subpop.functions import vectors
@@ -62,7 +62,8 @@ def score_as_of(readings: DataFrame, column: str, time: str, catalog: DataFrame)
         versions = versions.unionByName(_carried_forward(versions))
 
     moment, start, end = F.col(time), F.col("_from"), F.col("_until")
-    spans = versions.withColumn("_until", F.lead(start).over(Window.partitionBy(keys).orderBy(start)))
+    successor_start = F.lead(start).over(Window.partitionBy(keys).orderBy(start))
+    spans = versions.withColumn("_until", successor_start)
     in_force = (start <= moment) & (end.isNull() | (moment < end))
     matched = lookup(readings, spans, keys, "left", in_force)
     matched = matched.withColumn("model_id", F.col("_model.model_id"))
@@ -71,7 +72,7 @@ def score_as_of(readings: DataFrame, column: str, time: str, catalog: DataFrame)
 
 
 def _calendars(catalog: DataFrame) -> Measured:
-    """For each series with a long history: the time it spans, and into how many periods it is cut."""
+    """For each series with a long history: the time it spans, and its number of periods."""
     moment = wall_clock_seconds("valid_from")
     histories = catalog.groupBy("series_id").agg(
         F.min(moment).alias("_first"), F.max(moment).alias("_last"), F.count("*").alias("versions")

@@ -36,7 +36,7 @@ def summarize_components(
 
 
 def histogram(df: DataFrame, column: str, model: Mixture, bin_width: float) -> DataFrame:
-    """Each filled bin's count beside the count that the density at its centre leads one to expect."""
+    """Each filled bin's count beside the one that the model's density at its centre implies."""
     if not bin_width > 0:
         raise ValueError(f"bin_width must be positive, got {bin_width}")
     x = F.col("x")
@@ -74,8 +74,10 @@ def weekly_drift(
             mix.alias("mix"),
         )
     )
+    earlier = F.lag("mix").over(Window.partitionBy(*keys).orderBy("week_start"))
+    shared = F.zip_with("mix", "earlier", lambda now, before: F.least(now, before))
     return (
-        weeks.withColumn("earlier", F.lag("mix").over(Window.partitionBy(*keys).orderBy("week_start")))
-        .withColumn("mix_overlap", vectors.total(F.zip_with("mix", "earlier", lambda a, b: F.least(a, b))))
+        weeks.withColumn("earlier", earlier)
+        .withColumn("mix_overlap", vectors.total(shared))
         .drop("mix", "earlier")
     )

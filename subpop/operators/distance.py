@@ -81,7 +81,7 @@ def _with_part(rows: DataFrame) -> DataFrame:
 
 
 def _split(rows: DataFrame, model: Mixture) -> DataFrame:
-    """One row per part: its ends, the model's probability at them, and the rows in and before it."""
+    """Per part: its ends, the model's probability at them, and the rows in and before it."""
     parts = rows.groupBy("parent", "part").agg(
         F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("size")
     )

@@ -79,7 +79,8 @@ class DailyStatistics:
         day = F.col("observed_day")
         reached = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
         stored = self.table.read()
-        windows = stored.withColumn("later", reached).withColumn("observed_day", F.date_add(day, "later"))
+        windows = stored.withColumn("later", reached)
+        windows = windows.withColumn("observed_day", F.date_add(day, "later"))
         models = self._described(self._pool(windows).join(stored, self._KEYS, "left_semi"))
         weight = (F.col("soft_count") / F.col("n")).alias("weight")
         return models.select(day.alias("last_day"), "component", "mean", "std", weight, "n")

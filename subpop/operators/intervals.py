@@ -57,8 +57,8 @@ def _reign(start: Column, rank: Column, winner: Column) -> Column:
 def _sweep(contenders: Column) -> Column:
     """The reigns from left to right. Where several parabolas meet in a point, some are empty."""
     # Far to the left the widest component wins, then the leftmost, then the heaviest.
-    order = F.transform(contenders, lambda c: F.struct(-c.std, c.mean, -c.weight, c.alias("winner")))
-    first = _reign(F.lit(-math.inf), F.lit(0.0), F.array_min(order).winner)
+    order = F.transform(contenders, lambda c: F.struct(-c.std, c.mean, -c.weight, c.alias("whose")))
+    first = _reign(F.lit(-math.inf), F.lit(0.0), F.array_min(order).whose)
 
     def extend(reigns: Column, step: Column) -> Column:
         successor = F.slice(F.sort_array(_challenges(contenders, reigns)), 1, 1)

@@ -45,7 +45,9 @@ def confusion(df: DataFrame, column: str, label: str, model: Mixture) -> DataFra
     )
 
 
-def calibration(df: DataFrame, column: str, label: str, model: Mixture, bins: int = 10) -> DataFrame:
+def calibration(
+    df: DataFrame, column: str, label: str, model: Mixture, bins: int = 10
+) -> DataFrame:
     """Per winning component and band of confidence: the stated confidence and the real accuracy."""
     band = F.least(F.floor(F.col("confidence") * bins), F.lit(bins - 1)).cast("int")
     return (
@@ -69,7 +71,8 @@ def compare_with_labels(df: DataFrame, column: str, label: str, model: Mixture)
     return small_table(
         df.sparkSession,
         [(rank, *component, *known) for rank, (component, known) in pairs],
-        f"mean_rank int, mean double, std double, weight double, `{label}` {dict(df.dtypes)[label]}, "
+        "mean_rank int, mean double, std double, weight double, "
+        f"`{label}` {dict(df.dtypes)[label]}, "
         "label_mean double, label_std double, label_weight double",
     )
 

@@ -33,7 +33,8 @@ def measure(table: DataFrame) -> Measured:
 
 def row_bytes(table: DataFrame) -> Column:
     """About how many bytes a row of ``table`` takes in a hash join."""
-    return F.lit(32 + sum(_bytes(F.col(field.name), field.dataType) for field in table.schema))
+    columns = [_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
+    return F.lit(32 + sum(columns))
 
 
 def _bytes(value: Column, kind: DataType) -> Column | int:
@@ -41,7 +42,7 @@ def _bytes(value: Column, kind: DataType) -> Column | int:
         return 16 + sum(_bytes(value[field.name], field.dataType) for field in kind)
     if isinstance(kind, ArrayType):
         none = F.lit(0).cast("bigint")
-        elements = F.aggregate(value, none, lambda size, item: size + _bytes(item, kind.elementType))
+        elements = F.aggregate(value, none, lambda size, e: size + _bytes(e, kind.elementType))
         return F.coalesce(elements, none) + 24
     if isinstance(kind, (StringType, BinaryType)):
         return F.coalesce(F.octet_length(value), F.lit(0)) + 16

@@ -16,9 +16,9 @@ def sample_exactly(df: DataFrame, size: int, seed: int = 0, rows: int | None = N
     """``size`` rows (all, if there are fewer), each with the same chance, without replacement.
 
     Rows draw a random ticket and the lowest tickets win. Only tickets low enough to have a real
-    chance leave their task (Meng, 2013); should they be too few, the bar is raised. The tickets
-    are checkpointed, so the sample stays the same however often it is read. Pass the number of
-    ``rows`` in ``df``, if known, to save counting them.
+    chance leave their task (Meng, 2013); should they be too few, the bar is raised. The sample
+    is checkpointed, so it stays the same however often it is read. Pass the number of ``rows`` in
+    ``df``, if known, to save counting them.
     """
     if size < 0:
         raise ValueError(f"size must not be negative, got {size}")
@@ -26,10 +26,10 @@ def sample_exactly(df: DataFrame, size: int, seed: int = 0, rows: int | None = N
     tickets = df.withColumn("_ticket", F.rand(seed))
     bar = (size + 6 * math.sqrt(size) + 20) / max(rows, 1)
     while True:
-        hopeful = tickets.where(F.col("_ticket") < bar)
-        hopeful, measures = checkpoint_and_measure(hopeful, rows=F.count("*"))
-        if measures["rows"] >= size or bar >= 1:
-            return hopeful.orderBy("_ticket").limit(size).drop("_ticket")
+        winners = tickets.where(F.col("_ticket") < bar).orderBy("_ticket").limit(size)
+        sample, measures = checkpoint_and_measure(winners.drop("_ticket"), rows=F.count("*"))
+        if measures["rows"] == size or bar >= 1:
+            return sample
         bar *= 4
 
 

@@ -49,7 +49,7 @@ def score(df: DataFrame, column: str, model: Mixture) -> DataFrame:
     """
     curves = [_Curve(*map(sql_double, c)) for c in zip(model.means, model.stds, model.log_peaks)]
     unrolled, further = curves[:MAX_UNROLLED_COMPONENTS], curves[MAX_UNROLLED_COMPONENTS:]
-    structs = [f"struct({c.mean} AS mean, {c.std} AS std, {c.log_peak} AS log_peak)" for c in further]
+    structs = ["named_struct('mean', {}, 'std', {}, 'log_peak', {})".format(*c) for c in further]
     return _score(df, column, unrolled, f"array({', '.join(structs)})" if further else None)
 
 
@@ -85,12 +85,13 @@ def total_log_likelihood(
 def with_tail(
     df: DataFrame, name: str, x: Column, model: Mixture, upper: Column | bool = False
 ) -> DataFrame:
-    """Append the model's probability of a value at most ``x``, or at least ``x`` where ``upper``."""
+    """Append the model's probability of at most ``x``, or of at least ``x`` where ``upper``."""
     sign = F.when(F.lit(upper), -1.0).otherwise(1.0)
     components = {f"_z{j}": component for j, component in enumerate(model.normalized().components)}
     # Distances that cannot be null halve the code that Spark generates for the long series.
     distances = {
-        z: F.coalesce((x - mean) / std * sign, F.lit(0.0)) for z, (mean, std, _) in components.items()
+        z: F.coalesce((x - mean) / std * sign, F.lit(0.0))
+        for z, (mean, std, _) in components.items()
     }
     tails = [normal_cdf(z) * weight for z, (_, _, weight) in components.items()]
     tail = sum(tails) if model.k <= MAX_UNROLLED_TAILS else vectors.total(F.array(*tails))

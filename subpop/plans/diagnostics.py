@@ -1,4 +1,4 @@
-"""Jobs that hold the standard model against the data: where it fits, where not, and what stands out."""
+"""Jobs that hold the standard model against the data: how well it fits, and what stands out."""
 
 from __future__ import annotations
 

@@ -36,7 +36,8 @@ FROM (SELECT *, lag(mix) OVER (PARTITION BY series_id ORDER BY week_start) AS ea
 
 LEAST_LIKELY = f"""
 SELECT series_id,
-    row_number() OVER (PARTITION BY series_id ORDER BY log_likelihood, obs_id, x)::INT AS anomaly_rank,
+    row_number() OVER (PARTITION BY series_id ORDER BY log_likelihood, obs_id, x)::INT
+        AS anomaly_rank,
     obs_id, x, log_likelihood
 FROM (SELECT DISTINCT series_id, obs_id, x, log_likelihood FROM {_SCORED})
 WHERE series_id IS NOT NULL QUALIFY anomaly_rank <= 3"""

@@ -63,7 +63,7 @@ def fit_and_classify(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def fit_recovery_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit hand-sorted readings blind, then set each component beside the label it should recover."""
+    """Fit hand-sorted readings blind, and set each component beside the label it should match."""
     labelled = read_table(spark, data_dir, "labelled_values")
     labelled = labelled.where(F.col("subpopulation").between(0, K - 1))
     values = ValueColumn(labelled, "x")

@@ -22,7 +22,8 @@ _UNIT_PRICES = with_fits(
 FIT_FROM_STANDARD_MODEL = f"{_FROM_STANDARD_MODEL} SELECT {FIT_SUMMARY} FROM fits"
 
 FIT_TRACE = f"""{_FROM_STANDARD_MODEL}
-SELECT iterations AS iteration, component, mean, std, weight, log_likelihood, converged FROM trace"""
+SELECT iterations AS iteration, component, mean, std, weight, log_likelihood, converged
+FROM trace"""
 
 RESUMED_FIT = f"""{_FROM_SPREAD_START}
 SELECT {FIT_SUMMARY}, least(iterations, 3) AS resumed_from FROM fits"""

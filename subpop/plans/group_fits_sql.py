@@ -47,7 +47,8 @@ FIT_PER_COLUMN = _fit_per_group(
 
 FIT_PER_POSITION = _fit_per_group(
     "pos",
-    "SELECT unnest(range(len(embedding)))::INT AS g, unnest(embedding)::DOUBLE AS x FROM embeddings",
+    """SELECT unnest(range(len(embedding)))::INT AS g, unnest(embedding)::DOUBLE AS x
+    FROM embeddings""",
     2,
     20,
 )

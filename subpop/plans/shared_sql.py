@@ -23,7 +23,8 @@ MODEL_STATUS = """CASE
     ELSE 'valid' END"""
 
 VALID_VERSIONS = f"""(
-    SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY valid_from DESC, model_id DESC) AS age
+    SELECT *,
+        row_number() OVER (PARTITION BY series_id ORDER BY valid_from DESC, model_id DESC) AS age
     FROM series_models WHERE {MODEL_STATUS} = 'valid')"""
 
 PARSED_LINES = r"""(

@@ -29,7 +29,8 @@ SELECT series_id, count(total) AS n, count(*) - count(total) AS n_rejected,
     count(*) FILTER (total = 0) AS n_zero,
     if(n_zero > 0, '-Infinity'::DOUBLE, coalesce(sum(ln(nullif(total, 0))), 0)) AS log_likelihood
 FROM (
-    SELECT series_id, CASE WHEN {non_negative_list("densities")} THEN list_sum(densities) END AS total
+    SELECT series_id,
+        CASE WHEN {non_negative_list("densities")} THEN list_sum(densities) END AS total
     FROM density_vectors)
 GROUP BY series_id"""
 

@@ -18,7 +18,8 @@ class RecordLog:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._path(folder)
-        self._files = self._folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        configuration = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._folder.getFileSystem(configuration)
         self.length = 0
 
     def latest(self) -> Any | None:

@@ -33,7 +33,10 @@ class ValueIngest(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         n, std = F.col("n"), F.col("std")
         own_profile = profile(batch, "x").withColumns(
-            {"n_rejected": F.col("n_rows") - n, "moments": moments_struct(n, F.col("mean"), std * std)}
+            {
+                "n_rejected": F.col("n_rows") - n,
+                "moments": moments_struct(n, F.col("mean"), std * std),
+            }
         )
         batch.persist()
         try:

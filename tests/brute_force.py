@@ -139,7 +139,7 @@ def decision_intervals(model) -> list[tuple[float, float, int]]:
                 cuts.add(-c / b)
         cuts = sorted({round(cut, 30) for cut in cuts})
         fence = [cuts[0] - 1, *cuts, cuts[-1] + 1] if cuts else [Decimal(0), Decimal(1)]
-        probes = [left + (right - left) / Decimal(math.pi) for left, right in itertools.pairwise(fence)]
+        probes = [a + (b - a) / Decimal(math.pi) for a, b in itertools.pairwise(fence)]
         heights = [{j: (a * x + b) * x + c for j, (a, b, c) in parabolas.items()} for x in probes]
     winners = [max(height, key=height.get) for height in heights]
     spans = zip(winners, itertools.pairwise([-math.inf, *map(float, cuts), math.inf]))

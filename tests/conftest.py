@@ -17,7 +17,8 @@ from tests import made_up_tables
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        # Tasks get a second attempt, as on a cluster.
+        SparkSession.builder.master("local[*, 2]")
         .appName("subpop-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

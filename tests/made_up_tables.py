@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. All of it, garbled lines included, is made up for tests."""
+"""Small tables full of awkward rows. All of it, garbled lines included, is made up for tests."""
 
 from __future__ import annotations
 
@@ -95,9 +95,10 @@ def observations() -> list[tuple]:
         for x in values
     ]
     # Bursts: gaps of exactly and of just over half an hour, and one across a change of clocks.
-    readings += [(2, at(10, minutes), 700.0 + minutes) for minutes in (0, 30, 60, 90.0001, 100, 110)]
+    readings += [(2, at(10, minute), 700.0 + minute) for minute in (0, 30, 60, 90.0001, 100, 110)]
     readings += [(9, at(145, minutes), -80.0) for minutes in range(40, 160, 20)]
-    readings += [(9, datetime(1969, 12, 31, 23, 59, 59, 500_000) + timedelta(minutes=m), 900.0) for m in (-20, 0, 25)]
+    before_1970 = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+    readings += [(9, before_1970 + timedelta(minutes=minutes), 900.0) for minutes in (-20, 0, 25)]
     readings += [(1, None, 180.0), (1, None, 950.0), (11, at(24 * 23), 140.0)]
 
     rows = [
@@ -116,7 +117,8 @@ def _value_lines() -> list[tuple]:
     spellings = ["7", "7.", ".5", "-007.5", "+1e3", "1E-3", "12.5d", "3F", "0x1.8p3", "-0X.8P+1f"]
     spellings += ["  42 ", "\t9.25\r", "\x0b6\x1f", "1." + "3" * 400]
     garbled = ["inf", "nan", "infinity", "NaNd", "1_000", "74,18", "5 mm", '"60"', "1e", ".", "-"]
-    garbled += ["0x1.8", "0xp3", "1.5dd", "1 2", "３５.５", "−31.2", "\xa014.5", "\N{BOM}8", "1," * 900]
+    garbled += ["0x1.8", "0xp3", "1.5dd", "1 2", "1," * 900]
+    garbled += ["３５.５", "−31.2", "\xa014.5", "\N{BOM}8"]
     clean = [repr(float(x)) for x in draw(300, 20)]
     files = {
         1: clean,
@@ -224,4 +226,5 @@ def _line_items() -> list[tuple]:
         for i, (quantity, x) in enumerate(zip(random.integers(1, 30, 400), draw(400, 50)))
     ]
     rows += [(0.5, 90.0, None, nan), (0.0, 90.0, nan, 0.0), (-2.0, 90.0, 0.0, None)]
-    return rows + [(None, 90.0, inf, 0.0), (3.0, None, 0.0, 0.0), (inf, 5.0, 0.0, 0.0), (nan, nan, 0.0, 0.0)]
+    rows += [(None, 90.0, inf, 0.0), (3.0, None, 0.0, 0.0)]
+    return rows + [(inf, 5.0, 0.0, 0.0), (nan, nan, 0.0, 0.0)]

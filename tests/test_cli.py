@@ -32,7 +32,8 @@ def test_a_refusal_is_a_message_and_an_exit_code(numbers, tmp_path, capsys, opti
 def test_files_are_checked_and_fitted_one_by_one(spark, numbers, tmp_path):
     assert main(["check-files", numbers, str(tmp_path / "checks")]) == 0
     assert main(["fit-each-file", numbers, str(tmp_path / "fits")]) == 0
-    tables = [spark.read.parquet(str(tmp_path / t)) for t in ("checks", "fits/models", "fits/skipped")]
+    names = ["checks", "fits/models", "fits/skipped"]
+    tables = [spark.read.parquet(str(tmp_path / name)) for name in names]
     assert [table.count() for table in tables] == [2, 4, 1]
 
 

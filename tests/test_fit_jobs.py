@@ -98,7 +98,8 @@ def test_a_flat_background_is_fitted_with_the_components(spark, data_dir):
 
 
 def test_a_fit_from_a_small_summary_loses_nothing(spark, data_dir):
-    expected = [(*row[:5], row[-1]) for row in brute_force.fit(values_of(data_dir), STANDARD).rows()]
+    plain = brute_force.fit(values_of(data_dir), STANDARD)
+    expected = [(*row[:5], plain.log_likelihood) for row in plain.rows()]
     assert_same_rows(fits.fit_from_summary(spark, data_dir), expected)
 
 

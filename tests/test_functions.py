@@ -1,4 +1,6 @@
+import itertools
 import math
+import re
 from datetime import datetime, timedelta
 from math import inf, nan
 
@@ -98,12 +100,22 @@ def test_lines_are_classified(evaluate):
         "number": ["7", "7.", ".5", "007.5", "1E-3", "0x1.8p3", "1.5f", " -4\r", "1e-999"],
         "non_finite": ["NaN", "-Infinity", "+NaN ", "1e999", "0x1p1024d"],
         "blank": ["", " ", "\t\r", "\x00"],
-        "malformed": ["inf", "nan", "NaNd", "1_000", "1,5", ".", "1e", "0x10", "٣", "\xa01", "1\x85"],
+        "malformed": [*"inf nan NaNd 1_000 1,5 . 1e 0x10 ٣".split(), "\xa01", "1\x85"],
     }
     for kind, lines in examples.items():
         assert evaluate(line_kind(x(), parse_number(x())), lines, "string") == [kind] * len(lines)
 
 
+def test_every_short_line_is_a_literal_exactly_if_the_grammar_says_so(evaluate):
+    decimal = r"(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+    hexadecimal = r"0[xX]([\da-fA-F]+\.?[\da-fA-F]*|\.[\da-fA-F]+)[pP][+-]?\d+"
+    grammar = re.compile(rf" *[+-]?(({decimal}|{hexadecimal})[dDfF]?|NaN|Infinity) *")
+    pieces = ["", " ", "-", "1", ".", "e", "0x", "p", "f", "NaN", "inf", "INFINITY"]
+    lines = sorted({"".join(parts) for parts in itertools.product(pieces, repeat=4)})
+    accepted = evaluate(parse_number(x()).isNotNull(), lines, "string")
+    assert list(itertools.compress(lines, accepted)) == list(filter(grammar.fullmatch, lines))
+
+
 def test_a_very_long_line_is_parsed_whole(evaluate):
     lines = ["0" * 200_000 + "7", "1" * 200_000 + "x", " " * 200_000 + "x"]
     assert evaluate(parse_number(x()), lines, "string") == [7.0, None, None]
@@ -131,7 +143,8 @@ def test_argmax_prefers_the_lowest_position(evaluate):
 
 def test_moment_terms_use_memberships_as_given(evaluate):
     five, means, memberships = F.lit(5.0), F.lit([8.0, 10.0, 5.0]), [[1.0, 5.0, 10.0]]
-    assert evaluate(vectors.weighted_values(five, x()), memberships, "array<double>") == [[5, 25, 50]]
+    values = vectors.weighted_values(five, x())
+    assert evaluate(values, memberships, "array<double>") == [[5, 25, 50]]
     squares = vectors.weighted_squared_deviations(five, x(), means)
     assert evaluate(squares, memberships, "array<double>") == [[9, 125, 0]]
     with pytest.raises(Exception, match="equally long"):

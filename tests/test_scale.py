@@ -1,15 +1,18 @@
-"""What makes the plans hold on a cluster: few scans, bounded tasks, and nothing kept on executors."""
+"""What makes plans hold on a cluster: few scans, bounded tasks, and nothing kept on executors."""
 
 import itertools
 import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from subpop import FitOptions, Mixture, ValueColumn, fit_groups, settings
+from subpop import FitOptions, Mixture, ValueColumn, fit_groups, fit_table, score, settings
 from subpop.operators.lookup import lookup, measure
+from subpop.operators.scoring import MAX_UNROLLED_COMPONENTS
 from subpop.plans import diagnostics, group_fits, scores, steps, stored_models
+from subpop.sources.tables import read_table
 from subpop.sources.workspace import shared_folder
 from tests.brute_force import STANDARD
 from tests.compare import assert_same_rows
@@ -34,7 +37,9 @@ def counted(spark):
 
 
 @pytest.mark.parametrize(("max_cells", "iterations", "scans"), [(65_536, 200, 2), (0, 3, 5)])
-def test_iterations_share_two_scans_or_take_one_each(column_of, counted, max_cells, iterations, scans):
+def test_iterations_share_two_scans_or_take_one_each(
+    column_of, counted, max_cells, iterations, scans
+):
     values = ValueColumn(counted.wrap(column_of(draw(3000))), "x", max_cells=max_cells)
     result = values.fit(values.spread_start(4), FitOptions(0.0, iterations))
     assert (result.iterations, counted.rows.value) == (iterations, scans * 3000)
@@ -72,13 +77,25 @@ def test_only_the_needed_column_is_read_and_filters_reach_the_scan(spark, awkwar
     assert "ReadSchema: struct<x:double>" in plan and "LessThan(x,Infinity)" in plan
 
 
+def test_generated_code_stays_short_enough_for_the_jvm_to_compile(spark, awkward_dir, configure):
+    configure("spark.sql.adaptive.enabled", "false")
+    k = MAX_UNROLLED_COMPONENTS
+    readings = read_table(spark, awkward_dir, "observations")
+    scored = score(readings, "x", Mixture(range(k), [2] * k, [1] * k))
+    unlikely = scored.where("log_likelihood < -10").select("x", "log_likelihood")
+    for df in (scored, unlikely, diagnostics.tail_outliers(spark, awkward_dir)):
+        code = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_outliers_are_found_without_a_shuffle(spark, awkward_dir):
     assert "Exchange" not in plan_of(diagnostics.tail_outliers(spark, awkward_dir))
 
 
 def test_a_series_is_cut_to_its_worst_readings_before_it_is_brought_together(spark, awkward_dir):
     plan = plan_of(diagnostics.least_likely_per_series(spark, awkward_dir))
-    assert re.search(r"Exchange hashpartitioning\(series_id#\d+L, \d+\).*\n.*WindowGroupLimit", plan)
+    shuffle_by_series = r"Exchange hashpartitioning\(series_id#\d+L, \d+\)"
+    assert re.search(rf"{shuffle_by_series}.*\n.*WindowGroupLimit", plan)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -101,6 +118,23 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_tasks(spark, as_if_huge,
     assert max(row["count"] for row in loads) < 30_000 / 5
 
 
+def test_results_do_not_change_when_every_scanning_task_fails_once(table, as_if_huge):
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost by the test")
+
+    def results(df):
+        whole = ValueColumn(df, "x").fit(Mixture(*STANDARD))
+        groups = fit_groups(df, ["key"], "x", 2, FitOptions(max_iterations=5))
+        return fit_table(df.sparkSession, whole), groups
+
+    rows = [(0 if i % 3 == 0 else i % 50, x) for i, x in enumerate(draw(600).tolist())]
+    df = table(rows, "key int, x double").coalesce(2)
+    for actual, expected in zip(results(df.mapInArrow(fail_first_attempt, df.schema)), results(df)):
+        assert_same_rows(actual, expected)
+
+
 def test_the_measured_size_includes_arrays_and_text(table):
     wide = table([([1.0] * 10_000, "é" * 10_000), (None, None)], "a array<double>, b string")
     assert 100_000 < measure(wide).size < 101_000

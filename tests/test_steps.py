@@ -58,7 +58,8 @@ def test_a_sample_has_its_exact_size_and_resembles_the_table(spark, data_dir):
     assert drawn.total() == 1000 and drawn <= candidates
     assert drawn == Counter(map(tuple, sample.collect()))
     for field in (0, 2):
-        everything, some = (np.sort([row[field] for row in c.elements()]) for c in (candidates, drawn))
+        everything = np.sort([row[field] for row in candidates.elements()])
+        some = np.sort([row[field] for row in drawn.elements()])
         shares = [np.searchsorted(v, everything, "right") / len(v) for v in (everything, some)]
         assert np.abs(shares[0] - shares[1]).max() < 0.08
 

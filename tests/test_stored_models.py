@@ -89,7 +89,8 @@ def test_valid_models_are_stored_by_component_and_others_quarantined(spark, awkw
 
 def test_the_written_report_keeps_each_models_lines_together(spark, awkward_dir, tmp_path):
     expected = defaultdict(list)
-    for row in sorted(stored_models.model_report_lines(spark, awkward_dir, str(tmp_path)).collect()):
+    lines = stored_models.model_report_lines(spark, awkward_dir, str(tmp_path))
+    for row in sorted(lines.collect()):
         expected[f"{row.model_id}:"].append(row.line)
     text = "".join(path.read_text() for path in (tmp_path / "report").glob("part-*"))
     blocks = [block.splitlines() for block in text.split("model ")[1:]]

@@ -23,12 +23,17 @@ def text_in(folder):
 
 def test_good_lines_become_values_and_all_others_are_quarantined(spark, text_files, output):
     # The bad lines are made up for this test.
-    folder = text_files({"a.txt": b"1.5\n  2 \r1e3\r\n\nabc\n-4\r\n", "b.gz": gzip.compress(b"2\nNaN")})
+    plain, packed = b"1.5\n  2 \r1e3\r\n\nabc\n-4\r\n", gzip.compress(b"2\nNaN")
+    folder = text_files({"a.txt": plain, "b.gz": packed})
     loaded = load_value_files(spark, folder, output)
     assert loaded.values.dtypes == [("x", "double")]
     assert_same_rows(loaded.values, [(1.5,), (2.0,), (1000.0,), (-4.0,), (2.0,)])
     quarantined = [(row.file.rsplit("/")[-1], *row[1:]) for row in loaded.quarantine.collect()]
-    expected = [("a.txt", "", "blank"), ("a.txt", "abc", "malformed"), ("b.gz", "NaN", "non_finite")]
+    expected = [
+        ("a.txt", "", "blank"),
+        ("a.txt", "abc", "malformed"),
+        ("b.gz", "NaN", "non_finite"),
+    ]
     assert (sorted(quarantined), loaded.n_rejected) == (expected, 3)
 
 
@@ -77,7 +82,8 @@ def test_files_are_fitted_as_one_data_set_and_reported(spark, text_files, tmp_pa
     assert_same_rows(load_model(spark, f"{output}/model").components, zip(*expected.model))
 
     header, body = text_in(tmp_path / "output" / "report").split("\n\n")
-    layout = rf"cycle count: {expected.iterations}\ndatasize: 2000\nthreshold: 0.1\nloglikelihood: (.*)"
+    layout = f"cycle count: {expected.iterations}\ndatasize: 2000\nthreshold: 0.1\n"
+    layout += "loglikelihood: (.*)"
     assert float(re.fullmatch(layout, header)[1]) == pytest.approx(expected.log_likelihood)
     floored = [[math.floor(number * 1000) / 1000 for number in c] for c in zip(*expected.model)]
     assert body.splitlines() == [
