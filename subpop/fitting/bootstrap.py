@@ -7,6 +7,7 @@ the replicate, so a task that is run again produces the same rows.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from subpop.fitting import status
 from subpop.fitting.column import ValueColumn
 from subpop.fitting.groups import GroupedValues, fitted_components
-from subpop.functions.models import model_literal
+from subpop.fitting.search import split_and_merge, with_one_more
 from subpop.model import FitOptions, Mixture
 from subpop.operators.profile import finite_values
 from subpop.settings import on_all_cores, tasks_for
@@ -46,7 +47,7 @@ def standard_errors(
     resamples = rows.select("replicate", F.explode(F.array_repeat("x", times)).alias("x"))
 
     groups = GroupedValues(resamples, ["replicate"], "x")
-    requests = groups.profile.withColumns(model_literal(model) | {"min_distinct": F.lit(2)})
+    requests = groups.given_starts(model).withColumn("min_distinct", F.lit(2))
     errors = (
         fitted_components(groups.fit(requests, options), [])
         .groupBy("component")
@@ -67,30 +68,30 @@ def likelihood_ratio_test(
     """Test ``k`` against ``k + 1`` components by the parametric bootstrap (McLachlan, 1987).
 
     The ``statistic`` is twice the log-likelihood that the extra component gains. It has no known
-    distribution, so data sets of the same size are drawn from the ``k``-component fit and put
-    through the same two fits. ``p_value`` is the share of data sets, the real one included, that
-    gain at least as much; ``justified`` says that it is at most ``level``.
+    distribution, so data sets of the same size are drawn from the ``k``-component fit and fitted
+    from the same starts. ``p_value`` is the share of data sets, the real one included, that gain
+    at least as much; ``justified`` says that it is at most ``level``.
     """
     values = ValueColumn(df, column)
-    smaller, larger = (values.fit(values.spread_start(size), options) for size in (k, k + 1))
-    statistic = max(2 * (larger.log_likelihood - smaller.log_likelihood), 0.0)
+    # A poor local optimum would make any extra component look justified.
+    smaller = split_and_merge(values, values.fit(values.spread_start(k), options), options)[-1]
+    starts = list(with_one_more(smaller.model))
+    larger_total = max(values.fit(start, options).log_likelihood for start in starts)
+    statistic = max(2 * (larger_total - smaller.log_likelihood), 0.0)
 
     draws = _draw_from(df.sparkSession, smaller.model, values.n, replicates, seed)
     groups = GroupedValues(draws, ["replicate"], "x")
-    fits = groups.fit(groups.spread_starts(F.explode(F.lit([k, k + 1]))), options)
-    gain = F.sum(F.when(F.col("k") > k, 2).otherwise(-2) * F.col("log_likelihood"))
+    fits = groups.fit(groups.given_starts(smaller.model, *starts), options)
+    gain = 2 * (F.max("log_likelihood") - F.min_by("log_likelihood", F.array_size("means")))
     by_chance = (
-        fits.where(F.col("status") == status.FITTED)
-        .groupBy("replicate")
-        .agg(F.greatest(gain, F.lit(0.0)).alias("gain"), F.count("*").alias("fits"))
-        .where(F.col("fits") == 2)
+        fits.where(F.col("status") == status.FITTED).groupBy("replicate").agg(gain.alias("gain"))
     )
     p_value = (F.count_if(F.col("gain") >= statistic) + 1) / (F.count("*") + 1)
     return by_chance.agg(
         F.lit(k).alias("k"),
         F.lit(values.n).cast("bigint").alias("n"),
         F.lit(smaller.log_likelihood).alias("log_likelihood"),
-        F.lit(larger.log_likelihood).alias("log_likelihood_one_more"),
+        F.lit(larger_total).alias("log_likelihood_one_more"),
         F.lit(statistic).alias("statistic"),
         F.count("*").cast("int").alias("replicates"),
         F.max("gain").alias("greatest_statistic_by_chance"),
@@ -117,7 +118,7 @@ def _uniform(seed: int, *columns: str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * 2.0**-53
 
 
-def _pick(uniform: Column, probabilities: list[float] | tuple[float, ...]) -> Column:
+def _pick(uniform: Column, probabilities: Sequence[float]) -> Column:
     """The position whose stretch of the unit interval holds ``uniform``."""
     first, *later = accumulate(probabilities)
     choice = F.when(uniform < first, 0)

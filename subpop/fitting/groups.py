@@ -25,7 +25,7 @@ from subpop.fitting.summary import Focus, summarize
 from subpop.fitting.tasks import advance_fits
 from subpop.functions import models
 from subpop.functions.numbers import is_finite
-from subpop.model import FitOptions, check_component_count
+from subpop.model import FitOptions, Mixture, check_component_count
 from subpop.operators.lookup import Measured, lookup, row_bytes
 from subpop.operators.profile import as_double, finite_values, profile
 from subpop.settings import SMALL_GROUP_ROWS, tasks_for
@@ -87,6 +87,11 @@ class GroupedValues:
         with_k = self.profile.withColumn("k", F.lit(k))
         return with_k.withColumns(models.spread_start(*map(F.col, ["k", "mean", "std"])))
 
+    def given_starts(self, *starts: Mixture) -> DataFrame:
+        """A request per group for each of ``starts``."""
+        lists = [F.struct(*models.model_literal(start).values()) for start in starts]
+        return self.profile.select("*", F.inline(F.array(*lists)).alias(*models.MODEL_COLUMNS))
+
     def fit(
         self, requests: DataFrame, options: FitOptions, weights_only: bool = False
     ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import replace
+from functools import reduce
 from itertools import pairwise
 from operator import attrgetter
 
@@ -68,6 +69,15 @@ def split_and_merge(
     return history
 
 
+def with_one_more(model: Mixture) -> Iterator[Mixture]:
+    """Starts with an extra component: each one split in turn, and a light, wide one added."""
+    parts = model.normalized().components
+    for position, part in enumerate(parts):
+        yield Mixture(*zip(*parts[:position], *_split(part), *parts[position + 1 :]))
+    mean, std, _ = reduce(_merge, parts)
+    yield Mixture(*zip(*parts, (mean, 3 * std, 0.01))).normalized()
+
+
 def _moves(model: Mixture) -> Iterator[Mixture]:
     """The start after each move. With two components, the merged one is what gets split."""
     for kept, freed in pairwise(sorted(range(model.k), key=model.means.__getitem__)):

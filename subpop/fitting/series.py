@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from subpop.fitting import status
 from subpop.fitting.groups import GroupedValues, Outcomes, fitted_components
 from subpop.fitting.kernel import MIN_SOFT_COUNT
-from subpop.functions.models import MODEL_COLUMNS, components, model_literal, spread_start
+from subpop.functions.models import MODEL_COLUMNS, components, spread_start
 from subpop.functions.numbers import finite_or_null, is_finite
 from subpop.model import FitOptions, Mixture
 from subpop.operators.catalog import newest_versions
@@ -63,7 +63,7 @@ def fit_with_settings(
 def fit_weights(readings: DataFrame, column: str, model: Mixture, options: FitOptions) -> DataFrame:
     """How common each of ``model``'s components is in every series; one value is enough."""
     groups = GroupedValues(readings, ["series_id"], column)
-    requests = groups.profile.withColumns(model_literal(model) | {"min_distinct": F.lit(1)})
+    requests = groups.given_starts(model).withColumn("min_distinct", F.lit(1))
     weight = F.col("weight")
     fits = groups.fit(requests, options, weights_only=True)
     return fitted_components(fits, groups.keys).withColumn(

@@ -48,6 +48,9 @@ TOLERANCE = 1e-10
 # Relative noise of a power sum; finer structure inside a cell cannot be read from the sums.
 _NOISE = 1e-14
 
+# A component that narrows by more than this in one iteration has settled on a single value.
+_MOST_NARROWING = 1e-6
+
 # Quadrature error on a logistic curve of slope 1 over [-1, 1]. It grows with slope ** POWERS.
 _UNIT_ERROR = 2 / math.pi ** (POWERS + 1) / 4 ** (POINTS_PER_CELL - 1)
 
@@ -155,18 +158,20 @@ class Cells(NamedTuple):
         sizes = self.fits.sum(used.sum(axis=1))
         return Points(values[used], (shares * counts)[used], Segments(sizes))
 
-    def errors(self, parameters: Parameters, soft_counts: np.ndarray) -> np.ndarray:
-        """Estimate, on the safe side, the relative error that each cell adds to the statistics.
+    def errors(self, parameters: Parameters, statistics: Statistics) -> np.ndarray:
+        """Estimate, on the safe side, the relative error that each cell adds to ``statistics``.
 
         Where one component owns a cell, the summed functions are quadratic and the points exact.
-        Error arises only from rivals: by how much of the cell they could claim, and by how fast
-        their odds against the owner change across it.
+        Error arises from rivals, by how much of the cell they could claim and by how fast their
+        odds against the owner change across it. The noise of the sums adds to that where a
+        component is, or is about to become, much narrower than the cell.
         """
+        expand = self.fits.expand
         with np.errstate(all="ignore"):
-            reach = (self.high - self.low) / 2 / (stds := self.fits.expand(parameters.stds))
-            distance = np.abs((self.high + self.low) / 2 - self.fits.expand(parameters.means))
-            nearest, farthest = np.maximum(distance / stds - reach, 0), distance / stds + reach
-            peaks = self.fits.expand(parameters.log_peaks())
+            stds, peaks = expand(parameters.stds), expand(parameters.log_peaks())
+            reach = (self.high - self.low) / 2 / stds
+            distance = np.abs((self.high + self.low) / 2 - expand(parameters.means)) / stds
+            nearest, farthest = np.maximum(distance - reach, 0), distance + reach
             least = peaks - farthest**2 / 2
             claims = np.exp(np.minimum(peaks - nearest**2 / 2 - least.max(axis=0), 0))
 
@@ -175,8 +180,11 @@ class Cells(NamedTuple):
             hidden = claims * np.minimum(_UNIT_ERROR * (slopes + slopes[owner]) ** POWERS, 1)
             hidden[owner] = 0
             hidden += claims * hidden.sum(axis=0)
-            errors = hidden * (1 + farthest**2) + claims * _NOISE * (self.width / stds) ** 2
-            errors /= self.fits.expand(np.maximum(soft_counts, MIN_SOFT_COUNT))
+
+            next_stds = np.fmax(np.sqrt(statistics.variances), parameters.stds * _MOST_NARROWING)
+            noise = _NOISE * (self.width / np.minimum(stds, expand(next_stds))) ** 2
+            errors = hidden * (1 + farthest**2) + claims * noise
+            errors /= expand(np.maximum(statistics.soft_counts, MIN_SOFT_COUNT))
             return np.where(self.low < self.high, self.sums[:, 0] * np.nansum(errors, axis=0), 0)
 
     def focus_on(self, cell: int | np.ndarray) -> Focus:
@@ -203,7 +211,7 @@ class Summary:
         """The statistics under ``model`` and, unless they can be trusted, the spot to refine."""
         parameters = Parameters.of(model)
         statistics = expectation(self._points, parameters)
-        errors = self.cells.errors(parameters, statistics.soft_counts)
+        errors = self.cells.errors(parameters, statistics)
         if errors.sum() <= TOLERANCE:
             return statistics, None
         return statistics, Focus(*map(float, self.cells.focus_on(errors.argmax())))

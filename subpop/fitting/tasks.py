@@ -13,14 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from subpop.fitting import status
-from subpop.fitting.kernel import (
-    Parameters,
-    Points,
-    Segments,
-    expectation,
-    maximization,
-    reweighting,
-)
+from subpop.fitting.kernel import Parameters, Points, expectation, maximization, reweighting
 from subpop.fitting.summary import POINTS_PER_CELL, TOLERANCE, Cells
 from subpop.model import FitOptions
 
@@ -89,7 +82,7 @@ def _advance(
         statistics = expectation(points, current)
         trusted = np.ones(len(running), bool)
         if cells:
-            errors = cells.errors(current, statistics.soft_counts)
+            errors = cells.errors(current, statistics)
             trusted = cells.fits.sum(errors) <= TOLERANCE
             for fit in np.flatnonzero(~trusted):
                 blurs[:, running[fit]] = cells.focus_on(cells.fits.argmax(errors, fit))

@@ -84,7 +84,8 @@ def _calendars(catalog: DataFrame) -> Measured:
 
 def _with_period(df: DataFrame, time: str, calendars: Measured) -> DataFrame:
     calendar = ["_first", "_last", "_periods"]
-    period = F.coalesce(F.width_bucket(wall_clock_seconds(time), *calendar), F.lit(0))
+    moment = F.when(F.col("_periods").isNotNull(), wall_clock_seconds(time))
+    period = F.coalesce(F.width_bucket(moment, *calendar), F.lit(0))
     return lookup(df, calendars, ["series_id"]).withColumn("_period", period).drop(*calendar)
 
 

@@ -68,7 +68,7 @@ def _normal_cdf(z: np.ndarray) -> np.ndarray:
 
 
 def quantile_starts(
-    df: DataFrame, keys: Sequence[str], column: str, k: int, rank_error: float = 0.001
+    df: DataFrame, keys: Sequence[str], column: str, k: int, rank_error: float = 0.004
 ) -> DataFrame:
     """A start for each group whose means sit in the middle of ``k`` equally full slices of it.
 

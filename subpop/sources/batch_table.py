@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -75,10 +75,14 @@ class BatchTable:
         if batch is None or not self.has(batch):
             self._log.append(self._head_with(batch) | {"parts": [self._write(rows, 0)]})
 
-    def read(self) -> DataFrame:
-        """The table as of the newest commit; later commits do not change the DataFrame."""
+    def read(self, only: Column | None = None) -> DataFrame:
+        """The table as of the newest commit; later commits do not change the DataFrame.
+
+        ``only`` filters the stored rows before they are merged, which lets the scan skip files. If
+        it holds for a row, it must hold for the later rows of the same key too.
+        """
         parts = self._head()["parts"]
-        rows = self._load(parts)
+        rows = self._load(parts) if only is None else self._load(parts).where(only)
         return (self._merged(rows) if len(parts) > 1 else rows).select(*self._schema.names)
 
     def compact(self) -> None:

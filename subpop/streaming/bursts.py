@@ -24,6 +24,8 @@ from subpop.sources.batch_table import newest_rows
 from subpop.sources.workspace import checkpoint_and_measure
 from subpop.streaming.job import StreamJob
 
+_SPAN = ["series_id", "first_at", "last_at"]
+
 
 class AnomalyBursts(StreamJob):
     """Chains of one series' readings whose log-likelihood is below ``unlikely_below``.
@@ -53,7 +55,7 @@ class AnomalyBursts(StreamJob):
         self._chains = self._table(
             "chains",
             "series_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, n_readings bigint, "
-            "min_log_likelihood double",
+            "min_log_likelihood double, last_slot bigint",
             newest_rows("series_id", "first_at"),
         )
 
@@ -78,15 +80,16 @@ class AnomalyBursts(StreamJob):
             first=F.min(self._slot("first_at")),
             last=F.max(self._slot("last_at")),
         )
-        readings = self._unlikely.read().where(F.col("slot").between(slots["first"], slots["last"]))
+        readings = self._unlikely.read(only=F.col("slot").between(slots["first"], slots["last"]))
         absorbed = pieces.where(~F.col("is_new") & (F.col("first_at") > F.col("chain_start")))
         changes = self._recount(pieces, readings).unionByName(
-            absorbed.select("series_id", "first_at"), allowMissingColumns=True
+            absorbed.select(*_SPAN), allowMissingColumns=True
         )
-        self._chains.apply(changes, number)
+        self._chains.apply(changes.withColumn("last_slot", self._slot("last_at")), number)
 
     def result(self) -> DataFrame:
-        return self._chains.read().where(F.col("n_readings") >= self._min_readings)
+        bursts = self._chains.read().where(F.col("n_readings") >= self._min_readings)
+        return bursts.drop("last_slot")
 
     def _slot(self, time: str) -> Column:
         return F.floor(wall_clock_seconds(time) / self._gap_seconds).cast("bigint")
@@ -96,10 +99,10 @@ class AnomalyBursts(StreamJob):
         new = batch.groupBy("series_id", "slot").agg(
             F.min("observed_at").alias("first_at"), F.max("observed_at").alias("last_at")
         )
-        near = (self._slot("last_at") >= first_slot - 1) & (self._slot("first_at") <= last_slot + 1)
-        span = ["series_id", "first_at", "last_at"]
-        stored = self._chains.read().where(near).select(*span, F.lit(False).alias("is_new"))
-        return stored.union(new.select(*span, F.lit(True)))
+        recent = self._chains.read(only=F.col("last_slot") >= first_slot - 1)
+        near = recent.where((F.col("n_readings") > 0) & (self._slot("first_at") <= last_slot + 1))
+        stored = near.select(*_SPAN, F.lit(False).alias("is_new"))
+        return stored.union(new.select(*_SPAN, F.lit(True)))
 
     def _chained(self, pieces: DataFrame) -> DataFrame:
         """Add the ends of each piece's chain, and keep the chains that hold a new piece."""
@@ -128,7 +131,7 @@ class AnomalyBursts(StreamJob):
         )
         return (
             lookup(readings, chain_of_slot, ["series_id", "slot"], "inner")
-            .groupBy("series_id", "first_at", "last_at")
+            .groupBy(*_SPAN)
             .agg(
                 F.count_distinct("obs_id").alias("n_readings"),
                 F.min("log_likelihood").alias("min_log_likelihood"),

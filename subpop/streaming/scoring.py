@@ -54,6 +54,6 @@ class ScoredReadings(StreamJob):
             readings, low=F.min("obs_id"), high=F.max("obs_id"), size=F.sum(row_bytes(readings))
         )
         nearby = F.col("obs_id").between(F.lit(found["low"]), F.lit(found["high"]))
-        history = self._scored.read().where(nearby).select(*_READING)
+        history = self._scored.read(only=nearby).select(*_READING)
         arrived = Measured(readings, found["size"] or 0)
         return readings.subtract(lookup(history, arrived, _READING, "left_semi", nulls_match=True))

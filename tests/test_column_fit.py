@@ -106,6 +106,13 @@ def test_a_fit_from_the_summary_equals_one_from_the_values(spark, column_of, nam
         assert_same_fit(spark, values.fit(start, FitOptions(max_iterations=150)), expected)
 
 
+def test_a_component_that_narrows_suddenly_gets_its_exact_spread(values_of):
+    needle = 54.752 + np.arange(50) * 1e-5
+    values = values_of([*needle, 900.0, 1000.0, 1200.0])
+    result = values.fit(Mixture([50, 1000], [10, 50], [1, 1]), FitOptions(0.1, 1, 1e-9))
+    assert result.model.stds[0] == pytest.approx(needle.std(), rel=1e-10, abs=0)
+
+
 def test_rows_take_over_when_no_summary_within_the_budget_is_fine_enough(spark, column_of):
     data = HARD_COLUMNS["needle_in_haystack"]
     start = [0, 30], [100, 2], [0.5, 0.5]
