@@ -13,7 +13,7 @@ The number of scans therefore depends neither on the number of groups nor on tha
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from subpop.fitting import status
 from subpop.fitting.summary import Focus, summarize
-from subpop.fitting.tasks import advance_fits
+from subpop.fitting.tasks import Rule, advance_fits
 from subpop.functions import models
 from subpop.functions.numbers import is_finite
 from subpop.model import FitOptions, Mixture, check_component_count
@@ -110,18 +110,23 @@ class GroupedValues:
             "threshold": F.lit(float(options.threshold)),
             "min_distinct": F.greatest(F.array_size("means"), F.lit(2)),
         }
-        fits = requests.withColumns(
-            {name: value for name, value in defaults.items() if name not in requests.columns}
-            | {name: F.expr(value) for name, value in _INITIAL_STATE.items()}
-        )
-        advance = partial(advance_fits, options=options, weights_only=weights_only)
+        missing = {name: value for name, value in defaults.items() if name not in requests.columns}
+        rule = Rule(options.max_iterations, options.min_std_ratio, weights_only)
+        return self._run(requests.withColumns(missing), rule)
+
+    def evaluate(self, requests: DataFrame) -> DataFrame:
+        """Like :meth:`fit`, but only find the ``log_likelihood`` of each model as it is."""
+        settings = {"threshold": F.lit(0.0), "min_distinct": F.lit(1)}
+        return self._run(requests.withColumns(settings), Rule(max_iterations=0))
 
+    def _run(self, requests: DataFrame, rule: Rule) -> DataFrame:
+        fits = requests.withColumns({name: F.expr(text) for name, text in _INITIAL_STATE.items()})
         work = fits.where(F.col("n") == 0)
         if self._sizes["small_rows"]:
-            work = work.unionByName(self._advance_on_values(fits, advance))
+            work = work.unionByName(self._advance_on_values(fits, rule))
         if self._sizes["large_groups"]:
             large = fits.where(self._is_large)
-            work = work.unionByName(self._advance_on_summaries(large, self._first_grids(), advance))
+            work = work.unionByName(self._advance_on_summaries(large, self._first_grids(), rule))
 
         ended, paused = [], F.col("status") == status.PAUSED
         while True:
@@ -131,9 +136,9 @@ class GroupedValues:
                 return reduce(DataFrame.union, ended).drop("_blur", "_blurs", "_paused_at")
             log.info("%d fits need a finer summary", measures["paused"])
             fits = _remember_blurs(fits.where(paused))
-            work = self._advance_on_summaries(fits, self._finer_grids(fits), advance)
+            work = self._advance_on_summaries(fits, self._finer_grids(fits), rule)
 
-    def _advance_on_values(self, fits: DataFrame, advance: Callable) -> DataFrame:
+    def _advance_on_values(self, fits: DataFrame, rule: Rule) -> DataFrame:
         values = self._values
         if self._sizes["large_groups"]:
             values = lookup(values, self._first_grids().facts, self.keys, "left_anti")
@@ -143,9 +148,9 @@ class GroupedValues:
             .agg(F.collect_list("x").alias("_data"))
         )
         distinct = F.array_size(F.array_distinct("_data"))
-        return self._advance(fits, lists, {"status": _readiness(distinct, F.lit(True))}, advance)
+        return self._advance(fits, lists, {"status": _readiness(distinct, F.lit(True))}, rule)
 
-    def _advance_on_summaries(self, fits: DataFrame, grids: _Grids, advance: Callable) -> DataFrame:
+    def _advance_on_summaries(self, fits: DataFrame, grids: _Grids, rule: Rule) -> DataFrame:
         foci = [F.get("_foci", position) for position in range(grids.most_foci)]
         cells = summarize(
             lookup(self._values, grids.facts, self.keys, "inner"),
@@ -170,15 +175,15 @@ class GroupedValues:
             "status": _readiness(F.array_size("_data") + mixed, mixed == 0),
             "_blur": F.col("_widest"),
         }
-        return self._advance(fits, summaries, updates, advance)
+        return self._advance(fits, summaries, updates, rule)
 
     def _advance(
-        self, fits: DataFrame, data: DataFrame, updates: dict[str, Column], advance: Callable
+        self, fits: DataFrame, data: DataFrame, updates: dict[str, Column], rule: Rule
     ) -> DataFrame:
         """Bring ``fits`` to their group's ``_data``, which stays in the tasks where it is."""
         work = data.join(fits.hint("shuffle_hash"), self.keys).withColumns(updates)
-        nullable = fits.schema.toNullable()
-        return work.select(*fits.columns, "_data").mapInArrow(advance, nullable)
+        work = work.select(*fits.columns, "_data")
+        return work.mapInArrow(partial(advance_fits, rule=rule), fits.schema.toNullable())
 
     def _first_grids(self) -> _Grids:
         foci = F.array(_whole_group()).alias("_foci")

@@ -10,11 +10,9 @@ from pyspark.sql import functions as F
 from subpop.fitting import status
 from subpop.fitting.column import ValueColumn
 from subpop.fitting.groups import GroupedValues
-from subpop.functions.models import bic, curves
+from subpop.functions.models import MODEL_COLUMNS, bic
 from subpop.model import FitOptions
-from subpop.operators.lookup import lookup
 from subpop.operators.profile import finite_values
-from subpop.operators.scoring import score_with_own_model
 from subpop.sources.tables import small_table
 
 
@@ -45,15 +43,14 @@ def cross_validate(
     fits = training.fit(training.spread_starts(F.explode(F.lit(list(ks)))), options)
     fits = fits.where(F.col("status") == status.FITTED)
 
-    tested = lookup(values, fits.select("fold", "k", curves().alias("curves")), ["fold"], "inner")
-    tests = (
-        score_with_own_model(tested, "x", "curves")
-        .groupBy("k", "fold")
-        .agg(F.count("*").alias("n_test"), F.sum("log_likelihood").alias("test_log_likelihood"))
-    )
+    testing = GroupedValues(values, ["fold"], "x")
+    tests = testing.evaluate(testing.profile.join(fits.select("fold", "k", *MODEL_COLUMNS), "fold"))
     # From here on there is one row per k and fold.
-    trained = fits.select("k", "fold", F.col("n").alias("n_train"))
-    judged = trained.join(tests, ["k", "fold"], "left")
+    judged = fits.selectExpr("k", "fold", "n AS n_train").join(
+        tests.selectExpr("k", "fold", "n AS n_test", "log_likelihood AS test_log_likelihood"),
+        ["k", "fold"],
+        "left",
+    )
     same_k = Window.partitionBy("k")
     total = F.when(F.count("*").over(same_k) == folds, F.sum("test_log_likelihood").over(same_k))
     place = F.rank().over(Window.orderBy(F.desc("total"), "k"))

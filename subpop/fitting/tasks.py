@@ -7,6 +7,7 @@ a large one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -14,8 +15,7 @@ import pyarrow.compute as pc
 
 from subpop.fitting import status
 from subpop.fitting.kernel import Parameters, Points, expectation, maximization, reweighting
-from subpop.fitting.summary import POINTS_PER_CELL, TOLERANCE, Cells
-from subpop.model import FitOptions
+from subpop.fitting.summary import POINTS_PER_CELL, TOLERANCE, Cells, Focus
 
 # Points times components that are worked on together.
 _TERMS_PER_CHUNK = 65_536
@@ -23,9 +23,15 @@ _TERMS_PER_CHUNK = 65_536
 _FIRST_STINT = 12
 
 
-def advance_fits(
-    batches: Iterator[pa.RecordBatch], options: FitOptions, weights_only: bool
-) -> Iterator[pa.RecordBatch]:
+class Rule(NamedTuple):
+    """What all fits of a run have in common."""
+
+    max_iterations: int
+    min_std_ratio: float = 0.0
+    weights_only: bool = False
+
+
+def advance_fits(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
     """Take every ready fit as far as its data allows, and pass the other rows on unchanged.
 
     Most fits end within a few iterations. The rest are regrouped after ever longer stints, so that
@@ -39,7 +45,7 @@ def advance_fits(
             if not ready.true_count:
                 break
             chunks = _chunks(fits.filter(ready))
-            fits = pa.concat_batches([_advance(c, stint, options, weights_only) for c in chunks])
+            fits = pa.concat_batches([_advance(chunk, stint, rule) for chunk in chunks])
             stint *= 4
 
 
@@ -58,65 +64,88 @@ def _chunks(fits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield from map(fits.take, np.split(rows, np.flatnonzero(np.diff(chunk_numbers)) + 1))
 
 
-def _advance(
-    fits: pa.RecordBatch, stint: int, options: FitOptions, weights_only: bool
-) -> pa.RecordBatch:
-    """Make up to ``stint`` iterations of a chunk; each fit drops out as it ends or has to pause."""
-    data, sizes = fits["_data"].flatten(), fits["_data"].value_lengths().to_numpy()
-    cells = Cells.from_arrow(data, sizes) if _is_summarized(fits) else None
-    points = cells.points() if cells else Points.of_values(data.to_numpy(), sizes)
-
-    lists = [fits[name].flatten().to_numpy().reshape(len(fits), -1) for name in Parameters._fields]
-    models = np.array(lists).transpose(0, 2, 1)
-    thresholds = fits["threshold"].to_numpy()
-    min_stds = fits["std"].to_numpy() * options.min_std_ratio
-    iterations = fits["iterations"].to_numpy().copy()
-    # Until a fit ends, this is the log-likelihood of the model before its current one.
-    totals = fits["log_likelihood"].fill_null(np.nan).to_numpy().copy()
-    converged = np.zeros(len(fits), bool)
-    blurs = np.full((2, len(fits)), np.nan)
-
-    running = np.arange(len(fits))
+def _advance(fits: pa.RecordBatch, stint: int, rule: Rule) -> pa.RecordBatch:
+    chunk = _Chunk(fits, rule)
     for _ in range(stint):
-        current = Parameters(*models[:, :, running])
-        statistics = expectation(points, current)
-        trusted = np.ones(len(running), bool)
-        if cells:
-            errors = cells.errors(current, statistics)
-            trusted = cells.fits.sum(errors) <= TOLERANCE
-            for fit in np.flatnonzero(~trusted):
-                blurs[:, running[fit]] = cells.focus_on(cells.fits.argmax(errors, fit))
-
-        judged, new_totals = running[trusted], statistics.log_likelihood[trusted]
-        converged[judged] = np.abs(new_totals - totals[judged]) <= thresholds[judged]
-        totals[judged] = new_totals
-
-        unfinished = ~converged & np.isfinite(totals) & (iterations < options.max_iterations)
-        go_on = trusted & unfinished[running]
-        if weights_only:
+        chunk.iterate()
+        if not len(chunk.running):
+            break
+    return chunk.rows()
+
+
+class _Chunk:
+    """The state of some fits as arrays. A fit leaves ``running`` as it ends or has to pause."""
+
+    def __init__(self, fits: pa.RecordBatch, rule: Rule) -> None:
+        self._fits, self._rule = fits, rule
+        self.running = np.arange(len(fits))
+
+        data, sizes = fits["_data"].flatten(), fits["_data"].value_lengths().to_numpy()
+        if _is_summarized(fits):
+            self._cells = Cells.from_arrow(data, sizes)
+            self._points = self._cells.points()
+        else:
+            self._cells, self._points = None, Points.of_values(data.to_numpy(), sizes)
+
+        lists = np.array([fits[name].flatten().to_numpy() for name in Parameters._fields])
+        self._models = lists.reshape(len(lists), len(fits), -1).transpose(0, 2, 1)
+        self._thresholds = fits["threshold"].to_numpy()
+        self._min_stds = fits["std"].to_numpy() * rule.min_std_ratio
+        self._iterations = fits["iterations"].to_numpy().copy()
+        # Until a fit ends, this is the log-likelihood of the model before its current one.
+        self._totals = fits["log_likelihood"].fill_null(np.nan).to_numpy().copy()
+        self._converged = np.zeros(len(fits), bool)
+        self._blurs = np.full((len(Focus._fields), len(fits)), np.nan)
+
+    def iterate(self) -> None:
+        """Judge the current model of every running fit, and improve it unless the fit stops."""
+        current = Parameters(*self._models[:, :, self.running])
+        statistics = expectation(self._points, current)
+        trusted = self._trusted(current, statistics)
+
+        judged, totals = self.running[trusted], statistics.log_likelihood[trusted]
+        self._converged[judged] = np.abs(totals - self._totals[judged]) <= self._thresholds[judged]
+        self._totals[judged] = totals
+        exhausted = self._iterations >= self._rule.max_iterations
+        go_on = trusted & ~(self._converged | exhausted | ~np.isfinite(self._totals))[self.running]
+
+        if self._rule.weights_only:
             improved = reweighting(statistics, current)
         else:
-            improved = maximization(statistics, current, min_stds[running])
-        running = running[go_on]
-        models[:, :, running] = np.array(improved)[:, :, go_on]
-        iterations[running] += 1
-        if not go_on.any():
-            break
+            improved = maximization(statistics, current, self._min_stds[self.running])
+        self.running = self.running[go_on]
+        self._models[:, :, self.running] = np.array(improved)[:, :, go_on]
+        self._iterations[self.running] += 1
         if not go_on.all():
-            points, cells = points.of_fits(go_on), cells and cells.of_fits(go_on)
-
-    statuses = np.where(np.isfinite(totals), status.FITTED, status.NOT_FINITE).astype(object)
-    statuses[~np.isnan(blurs[0])] = status.PAUSED
-    statuses[running] = status.READY
-    offsets = np.arange(len(fits) + 1) * models.shape[1]
-    updates = {
-        "status": statuses,
-        "iterations": iterations,
-        "converged": converged,
-        "log_likelihood": totals,
-        "_blur": pa.StructArray.from_arrays(list(blurs), ["centre", "radius"]),
-    }
-    for name, numbers in zip(Parameters._fields, models):
-        updates[name] = pa.ListArray.from_arrays(offsets, numbers.T.ravel())
-    columns = {name: updates.get(name, fits[name]) for name in fits.schema.names}
-    return pa.RecordBatch.from_pydict(columns).cast(fits.schema)
+            self._points = self._points.of_fits(go_on)
+            self._cells = self._cells and self._cells.of_fits(go_on)
+
+    def rows(self) -> pa.RecordBatch:
+        """The fits' rows with their present state."""
+        statuses = np.full(len(self._fits), status.FITTED, dtype=object)
+        statuses[~np.isfinite(self._totals)] = status.NOT_FINITE
+        statuses[~np.isnan(self._blurs[0])] = status.PAUSED
+        statuses[self.running] = status.READY
+        updates = {
+            "status": statuses,
+            "iterations": self._iterations,
+            "converged": self._converged,
+            "log_likelihood": self._totals,
+            "_blur": pa.StructArray.from_arrays(list(self._blurs), Focus._fields),
+        }
+        offsets = np.arange(len(self._fits) + 1) * self._models.shape[1]
+        for name, numbers in zip(Parameters._fields, self._models):
+            updates[name] = pa.ListArray.from_arrays(offsets, numbers.T.ravel())
+        columns = {name: updates.get(name, self._fits[name]) for name in self._fits.schema.names}
+        return pa.RecordBatch.from_pydict(columns).cast(self._fits.schema)
+
+    def _trusted(self, current: Parameters, statistics: Statistics) -> np.ndarray:
+        """Which running fits can rely on their statistics; the others note where to refine."""
+        if self._cells is None:
+            return np.ones(len(self.running), bool)
+        errors = self._cells.errors(current, statistics)
+        trusted = self._cells.fits.sum(errors) <= TOLERANCE
+        for fit in np.flatnonzero(~trusted):
+            worst = self._cells.fits.argmax(errors, fit)
+            self._blurs[:, self.running[fit]] = self._cells.focus_on(worst)
+        return trusted

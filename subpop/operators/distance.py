@@ -17,7 +17,7 @@ from subpop.operators.scoring import with_tail
 from subpop.sources.tables import small_table
 from subpop.sources.workspace import checkpoint_and_measure
 
-PARTS_PER_RANGE = 4096
+PARTS_PER_RANGE = 16_384
 
 # Beyond this many standard deviations from every mean, the model's probability no longer changes.
 _SUPPORT = 10

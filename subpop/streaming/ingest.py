@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subpop.functions.literals import NUMBER
 from subpop.operators.moments import MOMENTS_TYPE, moments_struct, pooled
 from subpop.operators.profile import profile
 from subpop.sources.text import bad_lines, good_values, parse_lines
@@ -28,7 +29,10 @@ class ValueIngest(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return parse_lines(stream)
+        # Only rejected lines need their text, which keeps the cached batch small.
+        rejected = F.col("kind") != NUMBER
+        texts = {name: F.when(rejected, F.col(name)) for name in ("file", "line")}
+        return parse_lines(stream).withColumns(texts)
 
     def store(self, batch: DataFrame, number: int) -> None:
         n, std = F.col("n"), F.col("std")

@@ -1,12 +1,13 @@
 """The fitting jobs that SQL cannot state, against plain EM on all values."""
 
 import math
+from dataclasses import astuple
 
 import numpy as np
 import pytest
 
-from subpop import FitError, FitOptions, Mixture, load_model
-from subpop.fitting import bootstrap, selection, variants
+from subpop import FitError, FitOptions, Mixture, ValueColumn, load_model
+from subpop.fitting import bootstrap, search, selection, variants
 from subpop.plans import fits, model_choice
 from subpop.sources.models import FIT_COLUMNS
 from tests import brute_force
@@ -199,11 +200,17 @@ def test_only_a_component_that_exists_is_justified(column_of, k, justified):
     assert (row.statistic > row.greatest_statistic_by_chance) == justified
 
 
-def test_the_ratio_statistic_comes_from_fits_of_all_readings(spark, data_dir):
-    values = values_of(data_dir)
-    totals = [brute_force.fit(values, spread_start(values, k), 200)[-1] for k in (4, 5)]
+def test_the_ratio_statistic_comes_from_fits_of_all_readings(spark, data_dir, column_of):
+    values, options = values_of(data_dir), FitOptions(max_iterations=200)
+    column = ValueColumn(column_of(values), "x")
+    start = search.split_and_merge(column, column.fit(column.spread_start(4), options), options)[-1]
+    smaller = brute_force.fit(values, astuple(start.start), 200)
+    starts = search.with_one_more(Mixture(*smaller.model))
+    larger = max(brute_force.fit(values, astuple(own), 200).log_likelihood for own in starts)
+
     row = model_choice.component_count_test(spark, data_dir).first()
-    assert [row.log_likelihood, row.log_likelihood_one_more] == pytest.approx(totals)
+    totals = [smaller.log_likelihood, larger, 2 * (larger - smaller.log_likelihood)]
+    assert [row.log_likelihood, row.log_likelihood_one_more, row.statistic] == pytest.approx(totals)
     assert 1 / 20 <= row.p_value <= 1
 
 
