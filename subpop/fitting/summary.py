@@ -187,7 +187,7 @@ class Cells(NamedTuple):
             errors /= expand(np.maximum(statistics.soft_counts, MIN_SOFT_COUNT))
             return np.where(self.low < self.high, self.sums[:, 0] * np.nansum(errors, axis=0), 0)
 
-    def focus_on(self, cell: int | np.ndarray) -> Focus:
+    def focus_on(self, cell: int) -> Focus:
         """The focus that would split the cell at this position."""
         return Focus((self.low[cell] + self.high[cell]) / 2, self.high[cell] - self.low[cell])
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from subpop.functions.numbers import log_or_minus_infinity
-from subpop.functions.vectors import all_finite
+from subpop.functions.vectors import all_finite, constant
 from subpop.model import LOG_SQRT_TWO_PI, Mixture
 
 MODEL_COLUMNS = ["means", "stds", "weights"]
@@ -30,7 +30,7 @@ def model_status() -> Column:
 
 def model_literal(model: Mixture) -> dict[str, Column]:
     """The columns that give every row the same ``model``."""
-    return {name: F.lit(list(getattr(model, name))) for name in MODEL_COLUMNS}
+    return {name: constant(getattr(model, name)) for name in MODEL_COLUMNS}
 
 
 def spread_start(k: Column, mean: Column, std: Column) -> dict[str, Column]:

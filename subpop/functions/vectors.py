@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +14,11 @@ from subpop.functions.numbers import log_or_minus_infinity
 _SHRINK = 2.0**-32
 
 
+def constant(numbers: Iterable[float]) -> Column:
+    """A constant array of doubles, sent to the JVM as one text rather than number by number."""
+    return F.split(F.lit(",".join(repr(float(n)) for n in numbers)), ",").cast("array<double>")
+
+
 def all_finite(vector: Column) -> Column:
     """True for a non-empty array without a null, NaN or infinite element; otherwise false."""
     # array_contains gives null instead of false when the array holds a null.

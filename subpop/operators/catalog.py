@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subpop.functions import vectors
-from subpop.functions.clock import wall_clock_seconds
 from subpop.functions.models import VALID, curves, model_status
-from subpop.operators.lookup import Measured, lookup, measure
+from subpop.operators.lookup import Measured, lookup, measure, row_bytes
 from subpop.operators.profile import finite_values
 from subpop.operators.scoring import score_with_own_model
+from subpop.sources.workspace import checkpoint_and_measure
 
 # A reading is compared with all versions of its series only if there are at most this many.
-# Longer histories are cut into periods of a few versions each.
+# Longer histories are cut into periods that hold equally many versions.
 MAX_UNDIVIDED_VERSIONS = 64
-_VERSIONS_PER_PERIOD = 4
-_MAX_PERIODS = 1_000_000
+MAX_PERIODS = 8192
 
 
 def with_status(models: DataFrame) -> DataFrame:
@@ -49,17 +48,19 @@ def newest_versions(catalog: DataFrame, count: int = 1) -> DataFrame:
 
 def score_as_of(readings: DataFrame, column: str, time: str, catalog: DataFrame) -> DataFrame:
     """Append the ``model_id`` in force for each reading's series at ``time``, and its scores."""
-    catalog = valid_models(catalog)
-    versions = catalog.groupBy("series_id", F.col("valid_from").alias("_from")).agg(
-        F.max_by(F.struct("model_id", curves().alias("curves")), "model_id").alias("_model")
+    model = F.struct("model_id", curves().alias("curves"))
+    versions = (
+        valid_models(catalog)
+        .groupBy("series_id", F.col("valid_from").alias("_from"))
+        .agg(F.max_by(model, "model_id").alias("_model"))
     )
-    calendars = _calendars(catalog)
     keys = ["series_id"]
-    if calendars.size:
-        keys.append("_period")
-        readings = _with_period(readings, time, calendars)
-        versions = _with_period(versions, "_from", calendars)
-        versions = versions.unionByName(_carried_forward(versions))
+    histories = catalog.groupBy("series_id").count()
+    long_histories = measure(histories.where(F.col("count") > MAX_UNDIVIDED_VERSIONS))
+    if long_histories.size:
+        periods = _Periods(lookup(versions, long_histories, keys, "left_semi"))
+        readings, versions = periods.assign(readings, time), periods.assign(versions, "_from")
+        keys = ["series_id", "_period"]
 
     moment, start, end = F.col(time), F.col("_from"), F.col("_until")
     successor_start = F.lead(start).over(Window.partitionBy(keys).orderBy(start))
@@ -71,35 +72,30 @@ def score_as_of(readings: DataFrame, column: str, time: str, catalog: DataFrame)
     return scored.drop("_period", "_from", "_until", "_model")
 
 
-def _calendars(catalog: DataFrame) -> Measured:
-    """For each series with a long history: the time it spans, and its number of periods."""
-    moment = wall_clock_seconds("valid_from")
-    histories = catalog.groupBy("series_id").agg(
-        F.min(moment).alias("_first"), F.max(moment).alias("_last"), F.count("*").alias("versions")
-    )
-    periods = F.least(F.ceil(F.col("versions") / _VERSIONS_PER_PERIOD), F.lit(_MAX_PERIODS))
-    long_histories = histories.where(F.col("versions") > MAX_UNDIVIDED_VERSIONS)
-    return measure(long_histories.withColumn("_periods", periods).drop("versions"))
-
-
-def _with_period(df: DataFrame, time: str, calendars: Measured) -> DataFrame:
-    calendar = ["_first", "_last", "_periods"]
-    moment = F.when(F.col("_periods").isNotNull(), wall_clock_seconds(time))
-    period = F.coalesce(F.width_bucket(moment, *calendar), F.lit(0))
-    return lookup(df, calendars, ["series_id"]).withColumn("_period", period).drop(*calendar)
-
-
-def _carried_forward(versions: DataFrame) -> DataFrame:
-    """Copies of each period's last version for the later periods that it reaches into."""
-    period = F.col("_period")
-    following = F.lead(period).over(Window.partitionBy("series_id").orderBy(period))
-    return (
-        versions.groupBy("series_id", period)
-        .agg(F.max("_from").alias("_from"), F.max_by("_model", "_from").alias("_model"))
-        .withColumn("_following", following)
-        .withColumn("_period", F.explode(F.sequence(period + 1, "_following")))
-        .drop("_following")
-    )
+class _Periods:
+    """The histories of ``versions``, cut at quantiles of their times.
+
+    Every period begins with a version, so the one in force at any time lies in that time's period.
+    """
+
+    def __init__(self, versions: DataFrame) -> None:
+        shares = vectors.constant(period / MAX_PERIODS for period in range(MAX_PERIODS))
+        quantiles = F.percentile_approx("_from", shares, 2 * MAX_PERIODS)
+        starts = versions.groupBy("series_id").agg(F.array_distinct(quantiles).alias("_starts"))
+        starts, measures = checkpoint_and_measure(
+            starts, size=F.sum(row_bytes(starts)), most=F.max(F.array_size("_starts"))
+        )
+        self._starts, self._most = Measured(starts, measures["size"] or 0), measures["most"] or 0
+
+    def assign(self, df: DataFrame, time: str) -> DataFrame:
+        """Add ``_period``: how many of its series' periods have begun, found by binary search."""
+        period = F.col("_period")
+        df = lookup(df, self._starts, ["series_id"]).withColumn("_period", F.lit(0))
+        for power in reversed(range(self._most.bit_length())):
+            later = period + 2**power
+            begun = F.get("_starts", later - 1) <= F.col(time)
+            df = df.withColumn("_period", F.when(begun, later).otherwise(period))
+        return df.drop("_starts")
 
 
 def migration_between_versions(readings: DataFrame, column: str, catalog: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ and right for values whose densities are all too small for a double.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +66,8 @@ def score_with_own_model(df: DataFrame, column: str, curves: str) -> DataFrame:
     k = f"array_size({curves})"
     further = f"if({k} > {len(unrolled)}, slice({curves}, {len(unrolled) + 1}, {k}), NULL)"
     scored = _score(df, column, unrolled, further)
-    return scored.withColumns({name: F.slice(name, 1, F.expr(k)) for name in SCORE_COLUMNS[:2]})
+    padded = ["densities", "responsibilities"]
+    return scored.withColumns({name: F.slice(name, 1, F.expr(k)) for name in padded})
 
 
 def total_log_likelihood(
@@ -134,43 +136,55 @@ def _score(df: DataFrame, column: str, unrolled: list[_Curve], further: str | No
     if taken := sorted({name.lower() for name in df.columns} & set(SCORE_COLUMNS)):
         raise ValueError(f"rename the columns {taken} first; scores would replace them")
 
-    positions = range(len(unrolled))
-    logs, odds = [f"_log{j}" for j in positions], [f"_odds{j}" for j in positions]
+    x = as_double(df, column)
+    near = F.greatest(F.least(x, F.lit(_FARTHEST)), F.lit(-_FARTHEST))
+    scored = df.withColumn("_x", F.when(is_finite(x), near))
+    *interim, final = _stages(unrolled, further)
+    for stage in [*interim, final]:
+        scored = scored.selectExpr("*", *(f"{text} AS {name}" for name, text in stage.items()))
+    return scored.drop("_x", *chain.from_iterable(interim))
+
+
+def _stages(unrolled: list[_Curve], further: str | None) -> list[dict[str, str]]:
+    """The SQL of the columns that lead from ``_x`` to the scores, stage by stage.
+
+    Component j has the log density ``_log{j}``; the array ``_logs`` has those of the further ones.
+    ``_odds{j}`` is its density relative to the ``_best`` one, and ``_total`` the sum of all odds.
+    """
+
+    def each(template: str, separator: str = ", ") -> str:
+        return separator.join(template.format(j=j) for j in range(len(unrolled)))
+
     distances = {f"_z{j}": f"(_x - {c.mean}) / {c.std}" for j, c in enumerate(unrolled)}
-    log_terms = {logs[j]: f"{c.log_peak} - _z{j} * _z{j} * 0.5D" for j, c in enumerate(unrolled)}
-    rivals, parts = [*logs, "NULL"], [odds[0], *(f"coalesce({name}, 0)" for name in odds[1:])]
-    winners = [f"WHEN {logs[j]} THEN {j}" for j in positions]
-    densities = f"array({', '.join(f'exp({log})' for log in logs)})"
-    shares = f"array({', '.join(f'{name} / _total' for name in odds)})"
+    logs = {f"_log{j}": f"{c.log_peak} - _z{j} * _z{j} * 0.5D" for j, c in enumerate(unrolled)}
+    odds = {f"_odds{j}": f"exp(_log{j} - _best)" for j in range(len(unrolled))}
+    best = f"greatest({each('_log{j}')}, {'array_max(_logs)' if further else 'NULL'})"
+    total = each("coalesce(_odds{j}, 0)", " + ")
+    winner = each("WHEN _log{j} THEN {j}", " ")
+    densities = f"array({each('exp(_log{j})')})"
+    shares = f"array({each('_odds{j} / _total')})"
     if further:
         z = "((_x - c.mean) / c.std)"
         distances["_logs"] = f"transform({further}, c -> c.log_peak - {z} * {z} * 0.5D)"
-        rivals.append("array_max(_logs)")
-        parts.append("coalesce(aggregate(_logs, 0D, (sum, log) -> sum + exp(log - _best)), 0)")
-        winners.append(f"ELSE int(array_position(_logs, _best)) + {len(unrolled) - 1}")
+        total += " + coalesce(aggregate(_logs, 0D, (sum, log) -> sum + exp(log - _best)), 0)"
+        winner += f" ELSE int(array_position(_logs, _best)) + {len(unrolled) - 1}"
         densities += " || coalesce(transform(_logs, log -> exp(log)), array())"
         shares += " || coalesce(transform(_logs, log -> exp(log - _best) / _total), array())"
 
-    stages = [
+    return [
         distances,
-        log_terms,
+        logs,
         # Spark pushes a filter on a score below projections by pasting their text into it, which
         # here would grow quadratically. It stops at a generator.
-        {"_best": f"explode(array(greatest({', '.join(rivals)})))"},
-        {odds[j]: f"exp({logs[j]} - _best)" for j in positions},
-        {"_total": " + ".join(parts)},
+        {"_best": f"explode(array({best}))"},
+        odds,
+        {"_total": f"if(_best IS NULL, NULL, {total})"},
         {
             "densities": f"if(_best IS NULL, NULL, {densities})",
             "responsibilities": f"if(_best IS NULL, NULL, {shares})",
             "density": "exp(_best) * _total",
             "log_likelihood": "_best + ln(_total)",
-            "component": f"CASE _best {' '.join(winners)} END",
+            "component": f"CASE _best {winner} END",
             "confidence": "1 / _total",
         },
     ]
-    x = as_double(df, column)
-    near = F.greatest(F.least(x, F.lit(_FARTHEST)), F.lit(-_FARTHEST))
-    scored = df.withColumn("_x", F.when(is_finite(x), near))
-    for stage in stages:
-        scored = scored.selectExpr("*", *(f"{text} AS {name}" for name, text in stage.items()))
-    return scored.drop("_x", *(name for stage in stages[:-1] for name in stage))

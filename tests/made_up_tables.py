@@ -174,6 +174,8 @@ def _series_models() -> list[tuple]:
     # Series 1 has a long history with ties in time, and its very last version is broken.
     versions = [(1, at(int(random.integers(130, 200))), _MODELS[i % 8]) for i in range(150)]
     versions += [(1, at(201), _MODELS[0]), (1, at(210), _MODELS[7])]
+    versions += [(-13, at(150 + i / 2), _MODELS[i % 2]) for i in range(70)]
+    versions += [(-13, datetime(1900, 1, 1), _MODELS[4])]
     versions += [(2, at(150), _MODELS[1]), (2, at(150), _MODELS[2]), (2, at(0), _MODELS[4])]
     versions += [(3, at(-500), _MODELS[0]), (3, at(9000), _MODELS[0])]
     versions += [(4, at(0), _MODELS[4]), (7, at(0), _MODELS[0]), (9, at(146.5), _MODELS[1])]

@@ -3,11 +3,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from subpop.operators import catalog
 from subpop.operators.intervals import decision_intervals
 from subpop.operators.quantiles import model_quantiles
-from subpop.plans import stored_models
+from subpop.plans import stored_models, stored_models_sql
 from tests import brute_force
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 
 TRICKY_MODELS = [
     ([5], [1], [1]),
@@ -69,6 +70,13 @@ def test_quantiles_of_models_with_gaps_and_extremes(tricky_and_random_models):
         assert brute_force.cdf(quantile, models[key]) == pytest.approx(pct / 100, abs=1e-7)
 
 
+def test_the_model_in_force_is_found_if_periods_hold_many_versions(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(catalog, "MAX_UNDIVIDED_VERSIONS", 1)
+    monkeypatch.setattr(catalog, "MAX_PERIODS", 5)
+    scored = stored_models.score_with_model_in_force(spark, awkward_dir)
+    assert_matches_sql(scored, stored_models_sql.SCORED_WITH_MODEL_IN_FORCE, awkward_dir)
+
+
 def test_no_models_give_no_intervals_or_quantiles(spark, empty_dir):
     assert stored_models.decision_intervals(spark, empty_dir).collect() == []
     assert stored_models.model_quantiles(spark, empty_dir).collect() == []
