@@ -12,6 +12,15 @@ from subpop.sources.records import RecordLog
 from subpop.sources.tables import small_table
 from tests import made_up_tables
 
+QUICK_SMALL_JOBS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -23,10 +32,9 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.ui.retainedExecutions", "10")
         .config("spark.checkpoint.dir", str(folder / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config(map=QUICK_SMALL_JOBS)
         # Clocks there jump forward on 9 March 2025, which must not affect times without a zone.
         .config("spark.sql.session.timeZone", "America/New_York")
         .getOrCreate()
