@@ -102,13 +102,13 @@ class ValueColumn(Fittable):
         self._summary = self._summary or self._summarize([])
         summary, blurs = self._summary, []
         while summary:
-            statistics, blur = summary.statistics(model)
-            if blur is None:
+            statistics, new_blurs = summary.statistics(model)
+            if not new_blurs:
                 self._summary, self._scans_in_a_row = summary, 0
                 return statistics
             if self._scans_in_a_row % _SCANS_PER_ATTEMPT:
                 break
-            blurs.append(blur)
+            blurs += new_blurs
             summary = self._summarize([*foci_of(model), *blurs])
         self._scans_in_a_row += 1
         return scan_statistics(self.values, model)

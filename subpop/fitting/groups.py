@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from subpop.fitting import status
 from subpop.fitting.summary import Focus, summarize
 from subpop.fitting.tasks import Rule, advance_fits
-from subpop.functions import models
+from subpop.functions import models, vectors
 from subpop.functions.numbers import is_finite
 from subpop.model import FitOptions, Mixture, check_component_count
 from subpop.operators.lookup import Measured, lookup, row_bytes
@@ -35,7 +35,10 @@ from subpop.sources.workspace import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
 
-_FOCUS = "struct<centre: double, radius: double>"
+# More foci would make the generated loop too long for the JVM to optimize.
+_MAX_UNROLLED_FOCI = 12
+
+_NO_FOCI = "cast(array() AS array<struct<centre: double, radius: double>>)"
 
 # Where a fit begins. The hidden columns tell where its summary has been too coarse, and when.
 _INITIAL_STATE = {
@@ -43,8 +46,8 @@ _INITIAL_STATE = {
     "iterations": "0",
     "converged": "false",
     "log_likelihood": "double(NULL)",
-    "_blur": f"cast(NULL AS {_FOCUS})",
-    "_blurs": f"cast(array() AS array<{_FOCUS}>)",
+    "_new_blurs": _NO_FOCI,
+    "_blurs": _NO_FOCI,
     "_paused_at": "0",
 }
 
@@ -133,7 +136,7 @@ class GroupedValues:
             fits, measures = checkpoint_and_measure(work, paused=F.count_if(paused))
             ended.append(fits.where(~paused))
             if not measures["paused"]:
-                return reduce(DataFrame.union, ended).drop("_blur", "_blurs", "_paused_at")
+                return reduce(DataFrame.union, ended).drop("_new_blurs", "_blurs", "_paused_at")
             log.info("%d fits need a finer summary", measures["paused"])
             fits = _remember_blurs(fits.where(paused))
             work = self._advance_on_summaries(fits, self._finer_grids(fits), rule)
@@ -151,12 +154,12 @@ class GroupedValues:
         return self._advance(fits, lists, {"status": _readiness(distinct, F.lit(True))}, rule)
 
     def _advance_on_summaries(self, fits: DataFrame, grids: _Grids, rule: Rule) -> DataFrame:
-        foci = [F.get("_foci", position) for position in range(grids.most_foci)]
-        cells = summarize(
-            lookup(self._values, grids.facts, self.keys, "inner"),
-            self.keys,
-            [Focus(focus.centre, focus.radius) for focus in foci],
-        )
+        values = lookup(self._values, grids.facts, self.keys, "inner")
+        if grids.most_foci <= _MAX_UNROLLED_FOCI:
+            foci = [F.get("_foci", position) for position in range(grids.most_foci)]
+        else:
+            values, foci = values.withColumn("_nearest", _nearest_focus()), [F.col("_nearest")]
+        cells = summarize(values, self.keys, [Focus(focus.centre, focus.radius) for focus in foci])
         low, high = F.col("cell.low"), F.col("cell.high")
         tasks = tasks_for(self._spark, grids.groups * self._small_group_rows)
         summaries = (
@@ -173,7 +176,7 @@ class GroupedValues:
         mixed = F.col("_mixed_cells")
         updates = {
             "status": _readiness(F.array_size("_data") + mixed, mixed == 0),
-            "_blur": F.col("_widest"),
+            "_new_blurs": F.array("_widest"),
         }
         return self._advance(fits, summaries, updates, rule)
 
@@ -212,10 +215,15 @@ def _whole_group() -> Column:
     return _focus(F.col("mean"), F.col("std"))
 
 
+def _nearest_focus() -> Column:
+    closeness = F.transform("_foci", lambda f: -Focus(f.centre, f.radius).reach(F.col("x")))
+    return F.get("_foci", vectors.argmax(closeness))
+
+
 def _remember_blurs(paused: DataFrame) -> DataFrame:
     """Blurred spots pile up only for as long as a fit makes no progress."""
     stalled = F.col("iterations") == F.col("_paused_at")
-    blurs = F.when(stalled, F.array_append("_blurs", F.col("_blur"))).otherwise(F.array("_blur"))
+    blurs = F.when(stalled, F.concat("_blurs", "_new_blurs")).otherwise(F.col("_new_blurs"))
     return paused.withColumns({"_blurs": blurs, "_paused_at": F.col("iterations")})
 
 

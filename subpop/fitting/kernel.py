@@ -56,9 +56,8 @@ class Segments:
     def sum(self, per_element: np.ndarray) -> np.ndarray:
         return np.add.reduceat(per_element, self.starts, axis=-1)
 
-    def argmax(self, per_element: np.ndarray, fit: int) -> int:
-        start = self.starts[fit]
-        return start + per_element[start : start + self.sizes[fit]].argmax()
+    def positions(self, fit: int) -> np.ndarray:
+        return self.starts[fit] + np.arange(self.sizes[fit])
 
 
 class Points(NamedTuple):

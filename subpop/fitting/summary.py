@@ -61,6 +61,10 @@ class Focus(NamedTuple):
     centre: Column | float
     radius: Column | float
 
+    def reach(self, x: Column) -> Column:
+        """The length of which a cell at ``x`` may span a fixed fraction."""
+        return F.greatest(F.abs(x - self.centre), F.lit(self.radius))
+
 
 def foci_of(model: Mixture) -> list[Focus]:
     return [Focus(mean, std) for mean, std, weight in model.components if weight > 0]
@@ -79,8 +83,7 @@ def summarize(
     :func:`most_cells`), so a group of any size is combined before the shuffle.
     """
     x = F.col("x")
-    reaches = [F.greatest(F.abs(x - focus.centre), F.lit(focus.radius)) for focus in foci]
-    wanted = F.least(*reaches, F.lit(1e290)) / resolution
+    wanted = F.least(*[focus.reach(x) for focus in foci], F.lit(1e290)) / resolution
     # Widths are powers of two, no finer than doubles are, so centres and offsets are exact.
     width = power_of_two_at_most(F.greatest(wanted, F.abs(x) * 2.0**-53, F.lit(math.ulp(0))))
     placed = (
@@ -187,9 +190,19 @@ class Cells(NamedTuple):
             errors /= expand(np.maximum(statistics.soft_counts, MIN_SOFT_COUNT))
             return np.where(self.low < self.high, self.sums[:, 0] * np.nansum(errors, axis=0), 0)
 
-    def focus_on(self, cell: int) -> Focus:
-        """The focus that would split the cell at this position."""
-        return Focus((self.low[cell] + self.high[cell]) / 2, self.high[cell] - self.low[cell])
+    def blurs(self, errors: np.ndarray, fit: int, k: int) -> list[Focus]:
+        """Foci that split the cells at which a fit's ``errors`` peak, the worst first.
+
+        Errors peak where one of the ``k`` components takes over from another, at under 2k places.
+        """
+        own = self.fits.positions(fit)
+        own = own[np.argsort(self.low[own])]
+        here, padded = errors[own], np.pad(errors[own], 1)
+        notable = here >= min(here.max(), TOLERANCE / (2 * k))
+        peaks = own[notable & (here >= padded[:-2]) & (here >= padded[2:])]
+        worst = peaks[np.argsort(-errors[peaks])[: 2 * k]]
+        ends = zip(self.low[worst].tolist(), self.high[worst].tolist())
+        return [Focus((low + high) / 2, high - low) for low, high in ends]
 
 
 class Summary:
@@ -207,14 +220,12 @@ class Summary:
             return None
         return cls(Cells.from_arrow(collected.sort(by="low"), np.array([len(collected)])))
 
-    def statistics(self, model: Mixture) -> tuple[Statistics, Focus | None]:
-        """The statistics under ``model`` and, unless they can be trusted, the spot to refine."""
+    def statistics(self, model: Mixture) -> tuple[Statistics, list[Focus]]:
+        """The statistics under ``model`` and, unless they can be trusted, the spots to refine."""
         parameters = Parameters.of(model)
         statistics = expectation(self._points, parameters)
         errors = self.cells.errors(parameters, statistics)
-        if errors.sum() <= TOLERANCE:
-            return statistics, None
-        return statistics, Focus(*map(float, self.cells.focus_on(errors.argmax())))
+        return statistics, self.cells.blurs(errors, 0, model.k) if errors.sum() > TOLERANCE else []
 
 
 def _quadrature(moments: np.ndarray, varied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

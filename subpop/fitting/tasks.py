@@ -95,7 +95,7 @@ class _Chunk:
         # Until a fit ends, this is the log-likelihood of the model before its current one.
         self._totals = fits["log_likelihood"].fill_null(np.nan).to_numpy().copy()
         self._converged = np.zeros(len(fits), bool)
-        self._blurs = np.full((len(Focus._fields), len(fits)), np.nan)
+        self._blurs: dict[int, list[Focus]] = {}
 
     def iterate(self) -> None:
         """Judge the current model of every running fit, and improve it unless the fit stops."""
@@ -124,14 +124,15 @@ class _Chunk:
         """The fits' rows with their present state."""
         statuses = np.full(len(self._fits), status.FITTED, dtype=object)
         statuses[~np.isfinite(self._totals)] = status.NOT_FINITE
-        statuses[~np.isnan(self._blurs[0])] = status.PAUSED
+        statuses[list(self._blurs)] = status.PAUSED
         statuses[self.running] = status.READY
+        blurs = [self._blurs.get(fit, []) for fit in range(len(self._fits))]
         updates = {
             "status": statuses,
             "iterations": self._iterations,
             "converged": self._converged,
             "log_likelihood": self._totals,
-            "_blur": pa.StructArray.from_arrays(list(self._blurs), Focus._fields),
+            "_new_blurs": pa.array(blurs, self._fits["_new_blurs"].type),
         }
         offsets = np.arange(len(self._fits) + 1) * self._models.shape[1]
         for name, numbers in zip(Parameters._fields, self._models):
@@ -146,6 +147,5 @@ class _Chunk:
         errors = self._cells.errors(current, statistics)
         trusted = self._cells.fits.sum(errors) <= TOLERANCE
         for fit in np.flatnonzero(~trusted):
-            worst = self._cells.fits.argmax(errors, fit)
-            self._blurs[:, self.running[fit]] = self._cells.focus_on(worst)
+            self._blurs[self.running[fit]] = self._cells.blurs(errors, fit, len(current.means))
         return trusted

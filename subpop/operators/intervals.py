@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subpop.functions.models import components
+from subpop.functions.models import curves
 from subpop.settings import on_all_cores
 
 
@@ -24,6 +24,7 @@ def decision_intervals(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     infinity. Of identical components the lowest wins.
     """
     contenders, reigns = F.col("_contenders"), F.col("_reigns")
+    numbered = F.transform(curves(), lambda curve, i: curve.withField("component", i))
 
     def end_of(position: Column) -> Column:
         return F.coalesce(F.get(reigns, position + 1).start, F.lit(math.inf))
@@ -41,7 +42,7 @@ def decision_intervals(models: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     return (
         on_all_cores(models)
-        .withColumn("_contenders", F.filter(components(), lambda c: c.weight > 0))
+        .withColumn("_contenders", F.filter(numbered, lambda c: c.log_peak > -math.inf))
         .withColumn("_reigns", _sweep(contenders))
         .withColumn("_reigns", F.filter(reigns, lambda reign, i: reign.start < end_of(i)))
         .withColumn("_reigns", F.filter(reigns, changes_winner))
@@ -57,8 +58,8 @@ def _reign(start: Column, rank: Column, winner: Column) -> Column:
 def _sweep(contenders: Column) -> Column:
     """The reigns from left to right. Where several parabolas meet in a point, some are empty."""
     # Far to the left the widest component wins, then the leftmost, then the heaviest.
-    order = F.transform(contenders, lambda c: F.struct(-c.std, c.mean, -c.weight, c.alias("whose")))
-    first = _reign(F.lit(-math.inf), F.lit(0.0), F.array_min(order).whose)
+    order = F.transform(contenders, lambda c: F.struct(-c.std, c.mean, -c.log_peak, c.alias("of")))
+    first = _reign(F.lit(-math.inf), F.lit(0.0), F.array_min(order).of)
 
     def extend(reigns: Column, step: Column) -> Column:
         successor = F.slice(F.sort_array(_challenges(contenders, reigns)), 1, 1)
@@ -76,7 +77,7 @@ def _challenges(contenders: Column, reigns: Column) -> Column:
     def lead(rival: Column) -> Column:
         # Twice the rival's lead is a t^2 + 2 b t + c, at t of the holder's stds from its mean.
         ratio, gap = holder.std / rival.std, (rival.mean - holder.mean) / rival.std
-        height = F.log((rival.weight / rival.std) / (holder.weight / holder.std)) * 2
+        height = (rival.log_peak - holder.log_peak) * 2
         a = (rival.std - holder.std) / rival.std * (ratio + 1)
         return F.struct(
             rival.alias("rival"),

@@ -9,6 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from subpop.sources.batch_table import BatchTable, Merge
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables all live under ``folder``.
@@ -20,6 +22,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The number of partitions of a small state, where the session's would mostly write empty files.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
 
@@ -43,7 +48,14 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self._folder}/_checkpoint")
             .foreachBatch(self.store)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        # A query copies the session's settings as it starts, so they can be put back at once.
+        settings = stream.sparkSession.conf
+        usual = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, self.state_partitions or usual)
+        try:
+            return (writer.trigger(**trigger) if trigger else writer).start()
+        finally:
+            settings.set(_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, then stop and return the result."""

@@ -126,8 +126,8 @@ class _History(Fittable):
         """A young stream is fitted however few values it has."""
 
     def statistics(self, model: Mixture) -> Statistics:
-        statistics, blur = self._summary.statistics(model)
-        self._trusted = blur is None
+        statistics, blurs = self._summary.statistics(model)
+        self._trusted = not blurs
         return statistics
 
     def fit_while_trusted(self, start: Mixture, options: FitOptions) -> Fit:

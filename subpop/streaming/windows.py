@@ -16,6 +16,7 @@ class HourlyComponents(StreamJob):
     """The count and mean of the readings that each component wins, per clock hour."""
 
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str, model: Mixture) -> None:
         super().__init__(spark, folder)
@@ -49,6 +50,7 @@ class DriftAlerts(StreamJob):
     """
 
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(
         self,

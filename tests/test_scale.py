@@ -4,16 +4,19 @@ import itertools
 import re
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from subpop import FitOptions, Mixture, ValueColumn, fit_groups, fit_table, score, settings
+from subpop.fitting.groups import GroupedValues, fitted_components
 from subpop.operators.lookup import lookup, measure
 from subpop.operators.scoring import MAX_UNROLLED_COMPONENTS
 from subpop.plans import diagnostics, group_fits, scores, steps, stored_models
 from subpop.sources.tables import read_table
 from subpop.sources.workspace import shared_folder
+from tests import brute_force
 from tests.brute_force import STANDARD
 from tests.compare import assert_same_rows
 from tests.made_up_tables import draw
@@ -53,6 +56,16 @@ def test_large_and_small_groups_are_fitted_in_three_scans(table, counted, config
     assert counted.rows.value == 3 * 6000
 
 
+def test_many_sharp_borders_between_components_are_refined_together(table, counted, configure):
+    configure(settings.SMALL_GROUP_ROWS.key, 500)
+    values, start = draw(20_000), (np.linspace(70, 380, 12), [0.03] * 12, [1] * 12)
+    df = counted.wrap(table([(1, x) for x in values.tolist()], "key int, x double"))
+    groups = GroupedValues(df, ["key"], "x")
+    fits = groups.fit(groups.given_starts(Mixture(*start)), FitOptions(max_iterations=5))
+    assert_same_rows(fitted_components(fits, []), brute_force.fit(values, start, 5).rows())
+    assert counted.rows.value <= 4 * len(values)
+
+
 @pytest.mark.parametrize(
     "job",
     [
