@@ -1,13 +1,17 @@
 """The command line: ``python -m subpop COMMAND``, or the same through ``spark-submit``.
 
-Master, memory and ``spark.checkpoint.dir`` come from Spark's own configuration.
+Master, memory and ``spark.checkpoint.dir`` come from Spark's own configuration. Spark's web page
+stays off.
 """
 
 from __future__ import annotations
 
 import argparse
+import importlib
+import inspect
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,6 +88,24 @@ def _score(spark: SparkSession, arguments: argparse.Namespace) -> None:
     write_table(score(_read(spark, arguments), arguments.column, model), arguments.output)
 
 
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """run a ready-made job on a data folder, and store its result"""
+    job, output = arguments.job, arguments.output
+    stores = {"output": output} if "output" in inspect.signature(job).parameters else {}
+    # A stream is run again with the same output, so every run's result gets its own folder.
+    result = f"{output}/result-{datetime.now(UTC):%Y%m%dT%H%M%S}"
+    write_table(job(spark, arguments.data_dir, **stores), result)
+    print(result)
+
+
+def _job(name: str) -> Callable[..., DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(importlib.import_module(f"subpop.plans.{module}"), function)
+    except (ImportError, AttributeError):
+        raise argparse.ArgumentTypeError(f"subpop.plans has no job {name}") from None
+
+
 def _read(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
     if arguments.format == "table":
         return spark.table(arguments.input)
@@ -116,6 +138,10 @@ def _parser() -> argparse.ArgumentParser:
     seeded = argparse.ArgumentParser(add_help=False)
     seeded.add_argument("--seed", type=int, default=0, help="seed of the random start")
 
+    job = argparse.ArgumentParser(add_help=False)
+    job.add_argument("job", type=_job, help="module and name, such as group_fits.fit_per_series")
+    job.add_argument("data_dir", help="folder of Parquet tables")
+
     parser = argparse.ArgumentParser(prog="subpop", description="Find normal subpopulations.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -137,4 +163,5 @@ def _parser() -> argparse.ArgumentParser:
         "--by", nargs="+", required=True, help="columns that form the groups"
     )
     command("score", _score, table).add_argument("--model", required=True, help="stored model")
+    command("run", _run_job, job)
     return parser

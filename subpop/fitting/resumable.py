@@ -56,7 +56,7 @@ def _fingerprint(values: DataFrame) -> str:
 
 
 def _restore(saves: RecordLog, identity: dict) -> Fit | None:
-    save = saves.latest()
+    save = saves.latest(skip_damaged=True)
     if save is None:
         return None
     if save["identity"] != identity:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from subpop.functions.models import components, model_literal
 from subpop.functions.numbers import floor_to, shortest_text
 from subpop.model import Fit
+from subpop.sources.models import COMPONENT_COLUMNS, fit_table
 
 # The layout of a report: a header for the fit, then one line for each component.
 HEADER = "cycle count: %s\ndatasize: %s\nthreshold: %s\nloglikelihood: %s\n"
@@ -35,6 +36,11 @@ def report_lines(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def fit_table_with_lines(spark: SparkSession, fit: Fit) -> DataFrame:
+    """The summary of a fit, with each component's report ``line``."""
+    return fit_table(spark, fit).withColumn("line", report_line(*map(F.col, COMPONENT_COLUMNS)))
+
+
 def report_text(heading: Column) -> Column:
     """A ``heading`` and the lines of the row's model as one value, so nothing can come between."""
     lines = F.transform(components(), lambda c: report_line(c.component, c.mean, c.std, c.weight))

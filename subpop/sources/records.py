@@ -12,6 +12,10 @@ from pyspark.sql import SparkSession
 _DAMAGE = {"org.apache.hadoop.fs.ChecksumException", "java.io.EOFException"}
 
 
+class DamagedRecord(OSError):
+    """A record exists but is cut short or garbled."""
+
+
 class RecordLog:
     """Records are written under a temporary name and then renamed, so each appears whole."""
 
@@ -22,8 +26,8 @@ class RecordLog:
         self._files = self._folder.getFileSystem(configuration)
         self.length = 0
 
-    def latest(self) -> Any | None:
-        """Catch up with the folder, and return its newest undamaged record."""
+    def latest(self, skip_damaged: bool = False) -> Any | None:
+        """Catch up with the folder, and return its newest record, if it has any."""
         # Numbers have no gaps, so galloping finds the end without listing a long folder.
         stride = 1
         while stride:
@@ -32,8 +36,13 @@ class RecordLog:
                 stride *= 2
             else:
                 stride //= 2
-        records = map(self._read, reversed(range(self.length)))
-        return next((record for record in records if record is not None), None)
+        for number in reversed(range(self.length)):
+            try:
+                return self._read(number)
+            except DamagedRecord:
+                if not skip_damaged:
+                    raise
+        return None
 
     def append(self, record: Any) -> None:
         """Add a record after those seen so far; fail if another writer has been quicker."""
@@ -49,15 +58,16 @@ class RecordLog:
             raise FileExistsError(f"another writer has added {target.toString()}")
         self.length += 1
 
-    def _read(self, number: int) -> Any | None:
-        stream = self._files.open(self._record(number))
+    def _read(self, number: int) -> Any:
+        path = self._record(number)
+        stream = self._files.open(path)
         try:
             return json.loads(bytes(stream.readAllBytes()))
-        except ValueError:
-            return None
+        except ValueError as error:
+            raise DamagedRecord(path.toString()) from error
         except Py4JJavaError as error:
             if error.java_exception.getClass().getName() in _DAMAGE:
-                return None
+                raise DamagedRecord(path.toString()) from error
             raise
         finally:
             stream.close()

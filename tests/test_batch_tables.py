@@ -6,7 +6,7 @@ from subpop import Mixture
 from subpop.operators.incremental import CurrentScores, DailyStatistics
 from subpop.sources import batch_table
 from subpop.sources.batch_table import BatchTable, newest_rows
-from subpop.sources.records import RecordLog
+from subpop.sources.records import DamagedRecord, RecordLog
 from subpop.sources.tables import SCHEMAS
 from tests import brute_force, made_up_tables
 from tests.brute_force import STANDARD, is_finite
@@ -69,6 +69,15 @@ def test_folding_and_compacting_keep_the_rows(spark, table, tmp_path, monkeypatc
     assert folders() == 1 and stored.has(10)
 
 
+def test_a_damaged_commit_is_an_error_and_not_a_silently_lost_batch(spark, table, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), COLUMNS)
+    stored.apply(table([(1, 1)], COLUMNS))
+    [commit] = (tmp_path / "_commits").glob("*.json")
+    commit.write_bytes(commit.read_bytes()[:20])
+    with pytest.raises(DamagedRecord):
+        stored.read()
+
+
 def test_the_slower_of_two_writers_fails(spark, tmp_path):
     first, second = (RecordLog(spark, str(tmp_path)) for _ in range(2))
     first.append({"by": "first"})

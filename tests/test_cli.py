@@ -53,3 +53,11 @@ def test_groups_of_a_named_table_are_fitted(spark, awkward_dir, tmp_path):
     table = ["some_events", "value", str(tmp_path / "out"), "--format", "table"]
     assert main(["fit-groups", *table, "--k", "3", "--by", "event_type"]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).count() == 9
+
+
+def test_a_ready_made_job_is_run_by_name(spark, awkward_dir, tmp_path, capsys):
+    assert main(["run", "stored_models.validate_models", awkward_dir, str(tmp_path)]) == 0
+    assert "status" in spark.read.parquet(capsys.readouterr().out.strip()).columns
+    assert (tmp_path / "quarantine").exists()
+    with pytest.raises(SystemExit):
+        main(["run", "fits.no_such_job", awkward_dir, str(tmp_path)])
