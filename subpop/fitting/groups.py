@@ -161,7 +161,7 @@ class GroupedValues:
             values, foci = values.withColumn("_nearest", _nearest_focus()), [F.col("_nearest")]
         cells = summarize(values, self.keys, [Focus(focus.centre, focus.radius) for focus in foci])
         low, high = F.col("cell.low"), F.col("cell.high")
-        tasks = tasks_for(self._spark, grids.groups * self._small_group_rows)
+        tasks = min(tasks_for(self._spark, grids.groups * self._small_group_rows), grids.groups)
         summaries = (
             cells.repartition(tasks, *self.keys)
             .groupBy(*self.keys)

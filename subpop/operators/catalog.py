@@ -95,7 +95,9 @@ class _Periods:
             later = period + 2**power
             begun = F.get("_starts", later - 1) <= F.col(time)
             df = df.withColumn("_period", F.when(begun, later).otherwise(period))
-        return df.drop("_starts")
+        # Spark traces a join key back by pasting in each step's text, three times per step here.
+        # It stops at a generator.
+        return df.drop("_starts").withColumn("_period", F.explode(F.array(period)))
 
 
 def migration_between_versions(readings: DataFrame, column: str, catalog: DataFrame) -> DataFrame:

@@ -77,6 +77,17 @@ def test_the_model_in_force_is_found_if_periods_hold_many_versions(spark, awkwar
     assert_matches_sql(scored, stored_models_sql.SCORED_WITH_MODEL_IN_FORCE, awkward_dir)
 
 
+def test_the_model_in_force_is_found_among_very_many_versions(spark):
+    minute = "timestamp_ntz'2025-03-03' + id * INTERVAL 1 MINUTE"
+    model = ["array(0D) AS means", "array(1D) AS stds", "array(1D) AS weights"]
+    versions = spark.range(0, 60_000, 3).selectExpr(
+        "id AS model_id", "1L AS series_id", f"{minute} AS valid_from", *model
+    )
+    readings = spark.range(60_000).selectExpr("id", "1L AS series_id", f"{minute} AS at", "0D AS x")
+    scored = catalog.score_as_of(readings, "x", "at", versions).select("id", "model_id")
+    assert_same_rows(scored, [(i, i - i % 3) for i in range(60_000)])
+
+
 def test_no_models_give_no_intervals_or_quantiles(spark, empty_dir):
     assert stored_models.decision_intervals(spark, empty_dir).collect() == []
     assert stored_models.model_quantiles(spark, empty_dir).collect() == []
