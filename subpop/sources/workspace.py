@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from subpop.sources.tables import write_table
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -27,6 +29,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Compute ``df`` now, as a table: smaller than a checkpoint, and readable column by column."""
+    return write_table(df, new_folder(df.sparkSession, purpose))
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage."""
     shared_folder(df.sparkSession)
