@@ -6,6 +6,8 @@ Each can be set like any Spark setting, for example ``--conf spark.subpop.rowsPe
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,3 +42,16 @@ def on_all_cores(df: DataFrame) -> DataFrame:
     """Spread costly rows that lie in too few partitions. A large table is left where it is."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session, and put them back afterwards."""
+    before = {key: spark.conf.get(key) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from subpop.settings import overridden
 from subpop.sources.tables import write_table
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -29,6 +31,11 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark release each query's shuffle files as it ends, for steps that store their result."""
+    return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` now, as a table: smaller than a checkpoint, and readable column by column."""
     return write_table(df, new_folder(df.sparkSession, purpose))
