@@ -39,3 +39,29 @@ def running_totals(numbers: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), last_level), values, widen)
 
     return let(numbers, scan)
+
+
+def span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
+def merge_spans(spans: Column) -> Column:
+    """The longest runs that ``(start, end)`` spans cover, in order."""
+
+    # With starts and ends sorted apart, a run breaks wherever a start follows the previous end.
+    def merge(bounds: Column) -> Column:
+        starts, ends = bounds[0], bounds[1]
+        return F.zip_with(
+            F.filter(starts, lambda at, i: F.coalesce(at > F.get(ends, i - 1), F.lit(True))),
+            F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True))),
+            span,
+        )
+
+    return let(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), merge)
+
+
+def around(runs: Column, size: Column, piece: Callable[[Column, Column], Column]) -> Column:
+    """``piece(position from 1, length)`` for what lies before, between and after ordered runs."""
+    firsts = F.concat(F.array(F.lit(0)), runs["end"])
+    lasts = F.concat(runs["start"], F.array(size))
+    return F.zip_with(firsts, lasts, lambda first, last: piece(first + 1, last - first))

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subpop.llm.expressions import let, positions, running_totals
+from subpop.llm.expressions import around, let, merge_spans, positions, running_totals
 from subpop.llm.texts import valid_text
 
 
@@ -100,7 +100,13 @@ def mask_secrets(
     """
 
     def masked(spans: Column) -> Column:
-        kept = let(F.split(valid_text(text), ""), lambda characters: _outside(characters, spans))
+        def outside(characters: Column) -> Column:
+            def piece(position: Column, length: Column) -> Column:
+                return F.array_join(F.slice(characters, position, length), "")
+
+            return let(merge_spans(spans), lambda runs: around(runs, F.size(characters), piece))
+
+        kept = let(F.split(valid_text(text), ""), outside)
         return F.when(F.size(spans) > 0, F.array_join(kept, mask)).otherwise(F.col(text))
 
     return docs.withColumn(text, let(_secrets(valid_text(text), classes, allow_list), masked))
@@ -182,15 +188,3 @@ def _spans(text: Column, rank: int, pattern: str, accepts: Callable[[Column], Co
         return F.struct(F.length(match).alias("length"), accepts(match).alias("accepted"))
 
     return let(F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), judged), locate)
-
-
-def _outside(characters: Column, spans: Column) -> Column:
-    """The text before, between and after the runs of overlapping or touching spans."""
-    # With starts and ends sorted apart, a gap lies wherever a start follows the previous end.
-    firsts = F.concat(F.array(F.lit(0)), F.sort_array(spans["end"]))
-    lasts = F.concat(spans["start"], F.array(F.size(characters)))
-    gaps = F.filter(
-        F.zip_with(firsts, lasts, lambda first, last: F.array(first + 1, last - first)),
-        lambda gap, index: (gap[1] > 0) | (index == 0) | (index == F.size(spans)),
-    )
-    return F.transform(gaps, lambda gap: F.array_join(F.slice(characters, gap[0], gap[1]), ""))

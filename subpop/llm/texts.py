@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from subpop.llm.arrays import GOLDEN, mix, offsets_of, owners, portions, sums
+from subpop.llm.arrays import GOLDEN, mix, offsets_of, owners, portions, ranges, sums
 
 CHUNK_BYTES = 1 << 19
 
@@ -62,6 +62,10 @@ class Texts:
         offsets = self.offsets[first : last + 1]
         return Texts(self.data[offsets[0] : offsets[-1]], offsets - offsets[0])
 
+    def cut(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
+        """Copies of the given ranges of ``data``."""
+        return Texts(self.data[ranges(starts, lengths)], offsets_of(lengths))
+
     def chunks(self, size: int = CHUNK_BYTES, row_bytes: int = ROW_BYTES) -> Iterator[Texts]:
         return (self.part(*rows) for rows in portions(self.lengths + row_bytes, size))
 
