@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpop.llm import bpe, language, packing, quality, secret_scan, sharding, warc
+from subpop.llm import bpe, language, packing, quality, repeats, secret_scan, sharding, warc
+from subpop.llm.near_duplicates import Similarity, group_near_duplicates
 from subpop.llm.tables import read_documents, read_pages
 from subpop.llm.token_ids import ID, tokenizer_file
 from subpop.llm.tokenizing import tokenize
@@ -62,6 +63,11 @@ def pack_documents(
     )
 
 
+def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, by four-word shingles, and whether it is the first."""
+    return group_near_duplicates(_documents(spark, data_dir), Similarity(words=4))
+
+
 def judge_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the quality ledger in ``output`` and apply the current policy to it."""
     docs = _documents(spark, data_dir)
@@ -102,6 +108,19 @@ def archive_and_list_pages(
     return warc.archived_pages(spark, path).drop("url", "payload")
 
 
+def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier one, and a digest of the bytes that remain."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
+    marked = repeats.find_repeats(_documents(spark, data_dir))
+    return marked.withColumn("kept", repeats.without_spans(content, F.col("repeats"))).select(
+        "doc_id",
+        F.length(content).cast("bigint").alias("n_bytes"),
+        (F.length(content) - F.length("kept")).cast("bigint").alias("n_removed"),
+        F.size("repeats").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def encode_and_decode(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
