@@ -19,16 +19,17 @@ def least_likely(
 ) -> DataFrame:
     """Each group's ``count`` least likely readings, with ``anomaly_rank`` from 1.
 
-    Copies of a reading count once. Spark applies the limit inside each task before the group is
-    brought together, so a huge group sends only a few rows per task.
+    Copies of a reading share a rank and count once. Spark applies the limit inside each task before
+    the only shuffle, so a huge group sends just a few readings per task.
     """
-    readings = finite_values(df, column, [*keys, id_column]).distinct()
+    readings = finite_values(df, column, [*keys, id_column])
     worst_first = Window.partitionBy(*keys).orderBy("log_likelihood", id_column, "x")
     return (
         score(readings, "x", model)
-        .withColumn("anomaly_rank", F.row_number().over(worst_first))
+        .withColumn("anomaly_rank", F.dense_rank().over(worst_first))
         .where(F.col("anomaly_rank") <= count)
         .select(*keys, "anomaly_rank", id_column, "x", "log_likelihood")
+        .distinct()
     )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from subpop.functions import vectors
 from subpop.functions.normal import normal_cdf, weighted_density
-from subpop.functions.numbers import finite_or_null, is_finite, sql_double
+from subpop.functions.numbers import finite_or_null, sql_double
 from subpop.model import Mixture
 from subpop.operators.lookup import Measured, lookup, row_bytes
 from subpop.operators.profile import as_double, finite_values, spread_aggregates
@@ -36,8 +36,9 @@ MAX_UNROLLED_COMPONENTS = 12
 UNROLLED_OWN_COMPONENTS = 5
 MAX_UNROLLED_TAILS = 5
 
-# Values are scored as if they lay within this distance of 0, so that their squares stay finite.
-_FARTHEST = 1e140
+# Stands in for a log density in a row where all of them overflow. It orders the components that have
+# weight by their distance in standard deviations, so steeply that only the nearest get a share.
+_FAR_MERIT = "{log_peak} - 1e30 * coalesce(ln(abs(_x / 2 - {mean} / 2)) - ln({std}), 0)"
 
 
 def score(df: DataFrame, column: str, model: Mixture) -> DataFrame:
@@ -47,6 +48,9 @@ def score(df: DataFrame, column: str, model: Mixture) -> DataFrame:
     their sum, ``density``, whose natural log is ``log_likelihood``. ``component`` has the greatest
     share (ties go to the lowest), which is ``confidence``. Spark drops the work for any of them
     that is not selected.
+
+    Beyond about 1e154 standard deviations from every mean, the log-likelihood is too low for a
+    double and is minus infinity. The value then goes to the component that is nearest by that measure.
     """
     curves = [_Curve(*map(sql_double, c)) for c in zip(model.means, model.stds, model.log_peaks)]
     unrolled, further = curves[:MAX_UNROLLED_COMPONENTS], curves[MAX_UNROLLED_COMPONENTS:]
@@ -136,9 +140,7 @@ def _score(df: DataFrame, column: str, unrolled: list[_Curve], further: str | No
     if taken := sorted({name.lower() for name in df.columns} & set(SCORE_COLUMNS)):
         raise ValueError(f"rename the columns {taken} first; scores would replace them")
 
-    x = as_double(df, column)
-    near = F.greatest(F.least(x, F.lit(_FARTHEST)), F.lit(-_FARTHEST))
-    scored = df.withColumn("_x", F.when(is_finite(x), near))
+    scored = df.withColumn("_x", finite_or_null(as_double(df, column)))
     *interim, final = _stages(unrolled, further)
     for stage in [*interim, final]:
         scored = scored.selectExpr("*", *(f"{text} AS {name}" for name, text in stage.items()))
@@ -149,34 +151,48 @@ def _stages(unrolled: list[_Curve], further: str | None) -> list[dict[str, str]]
     """The SQL of the columns that lead from ``_x`` to the scores, stage by stage.
 
     Component j has the log density ``_log{j}``; the array ``_logs`` has those of the further ones.
-    ``_odds{j}`` is its density relative to the ``_best`` one, and ``_total`` the sum of all odds.
+    ``_merit{j}`` equals it unless even the ``_best`` has overflowed. ``_odds{j}`` is the component's
+    density relative to the ``_greatest`` one, and ``_total`` the sum of all odds.
     """
 
     def each(template: str, separator: str = ", ") -> str:
         return separator.join(template.format(j=j) for j in range(len(unrolled)))
 
+    def greatest(name: str) -> str:
+        return f"greatest({each(name + '{j}')}, {f'array_max({name}s)' if further else 'NULL'})"
+
+    def unless_far(usual: str, far: str) -> str:
+        return f"if(_best = double('-inf'), {far}, {usual})"
+
     distances = {f"_z{j}": f"(_x - {c.mean}) / {c.std}" for j, c in enumerate(unrolled)}
-    logs = {f"_log{j}": f"{c.log_peak} - _z{j} * _z{j} * 0.5D" for j, c in enumerate(unrolled)}
-    odds = {f"_odds{j}": f"exp(_log{j} - _best)" for j in range(len(unrolled))}
-    best = f"greatest({each('_log{j}')}, {'array_max(_logs)' if further else 'NULL'})"
+    logs = {f"_log{j}": f"{c.log_peak} - _z{j} * 0.5D * _z{j}" for j, c in enumerate(unrolled)}
+    merits = {
+        f"_merit{j}": unless_far(f"_log{j}", _FAR_MERIT.format(**c._asdict()))
+        for j, c in enumerate(unrolled)
+    }
+    odds = {f"_odds{j}": f"exp(_merit{j} - _greatest)" for j in range(len(unrolled))}
     total = each("coalesce(_odds{j}, 0)", " + ")
-    winner = each("WHEN _log{j} THEN {j}", " ")
+    winner = each("WHEN _merit{j} THEN {j}", " ")
     densities = f"array({each('exp(_log{j})')})"
     shares = f"array({each('_odds{j} / _total')})"
     if further:
         z = "((_x - c.mean) / c.std)"
-        distances["_logs"] = f"transform({further}, c -> c.log_peak - {z} * {z} * 0.5D)"
-        total += " + coalesce(aggregate(_logs, 0D, (sum, log) -> sum + exp(log - _best)), 0)"
-        winner += f" ELSE int(array_position(_logs, _best)) + {len(unrolled) - 1}"
+        far = _FAR_MERIT.format(mean="c.mean", std="c.std", log_peak="c.log_peak")
+        distances["_logs"] = f"transform({further}, c -> c.log_peak - {z} * 0.5D * {z})"
+        merits["_merits"] = unless_far("_logs", f"transform({further}, c -> {far})")
+        total += " + coalesce(aggregate(_merits, 0D, (sum, m) -> sum + exp(m - _greatest)), 0)"
+        winner += f" ELSE int(array_position(_merits, _greatest)) + {len(unrolled) - 1}"
         densities += " || coalesce(transform(_logs, log -> exp(log)), array())"
-        shares += " || coalesce(transform(_logs, log -> exp(log - _best) / _total), array())"
+        shares += " || coalesce(transform(_merits, m -> exp(m - _greatest) / _total), array())"
 
     return [
         distances,
         logs,
+        {"_best": greatest("_log")},
+        merits,
         # Spark pushes a filter on a score below projections by pasting their text into it, which
         # here would grow quadratically. It stops at a generator.
-        {"_best": f"explode(array({best}))"},
+        {"_greatest": f"explode(array({greatest('_merit')}))"},
         odds,
         {"_total": f"if(_best IS NULL, NULL, {total})"},
         {
@@ -184,7 +200,7 @@ def _stages(unrolled: list[_Curve], further: str | None) -> list[dict[str, str]]
             "responsibilities": f"if(_best IS NULL, NULL, {shares})",
             "density": "exp(_best) * _total",
             "log_likelihood": "_best + ln(_total)",
-            "component": f"CASE _best {winner} END",
+            "component": f"CASE _greatest {winner} END",
             "confidence": "1 / _total",
         },
     ]

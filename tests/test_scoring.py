@@ -6,7 +6,7 @@ import pytest
 
 from subpop import Mixture, score, total_log_likelihood
 from subpop.functions.models import curves, model_literal
-from subpop.operators import candidates, labels, scoring
+from subpop.operators import anomalies, candidates, labels, scoring
 from subpop.plans import model_choice, model_choice_sql, scores, scores_sql
 from tests import brute_force
 from tests.compare import assert_matches_sql
@@ -48,11 +48,25 @@ def test_densities_and_responsibilities_of_known_values(scores_of):
     assert five.log_likelihood == pytest.approx(math.log(five.density))
 
 
-@pytest.mark.parametrize("value", [1e6, -1e100, 1.7e308])
-def test_a_value_far_from_every_mean_goes_to_the_widest_component(scores_of, value):
-    [far] = scores_of([value])
-    assert (far.density, far.responsibilities, far.component) == (0, [0, 1, 0], 1)
-    assert math.isfinite(far.log_likelihood)
+def test_values_far_from_every_mean_get_their_true_log_likelihood(scores_of):
+    values = [1e6, -1e100, 1e141, -1e141, 1e150, 1e153, 5e154]
+    for value, far in zip(values, scores_of(values), strict=True):
+        assert (far.density, far.responsibilities, far.component) == (0, [0, 1, 0], 1)
+        z = (value - 10) / 3
+        assert far.log_likelihood == pytest.approx(MODEL.log_peaks[1] - z / 2 * z, rel=1e-14)
+
+
+def test_where_every_log_density_overflows_the_nearest_weighted_component_wins(scores_of):
+    model = Mixture([0, 0, 0, 1e200], [0.1, 0.3, 0.2, 5], [1, 1e-9, 1, 0])
+    for far in scores_of([1e200, -1.7e308], model):
+        assert far[1:] == ([0] * 4, [0, 1, 0, 0], 0, -inf, 1, 1)
+
+
+def test_the_farthest_readings_are_the_least_likely(table):
+    rows = [(7, number, x) for number, x in enumerate([1e141, 1e145, 1e150, 1e153])] * 2
+    readings = table(rows, "series int, id int, x double")
+    worst = anomalies.least_likely(readings, "x", MODEL, ["series"], "id", 3)
+    assert sorted(worst.select("anomaly_rank", "x").collect()) == [(1, 1e153), (2, 1e150), (3, 1e145)]
 
 
 def test_unusable_values_get_null_scores(scores_of):
