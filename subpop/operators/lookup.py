@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, DataType, StringType, StructType
 
 from subpop.settings import BROADCAST_BYTES, ROWS_PER_TASK
+from subpop.sources.tables import small_table
 from subpop.sources.workspace import checkpoint_and_measure
 
 # A key outside the busiest this many holds under a ten-thousandth of the rows and needs no salt.
@@ -31,6 +32,11 @@ def measure(table: DataFrame) -> Measured:
     return Measured(table, measures["size"] or 0)
 
 
+def measure_in_place(table: DataFrame) -> Measured:
+    """Like :func:`measure`, without a checkpoint, for a table that is stored or cached already."""
+    return Measured(table, table.agg(F.sum(row_bytes(table))).first()[0] or 0)
+
+
 def row_bytes(table: DataFrame) -> Column:
     """About how many bytes a row of ``table`` takes in a hash join."""
     columns = [_bytes(F.col(f"`{field.name}`"), field.dataType) for field in table.schema]
@@ -66,26 +72,44 @@ def lookup(
     facts = facts if isinstance(facts, Measured) else measure(facts)
     if facts.fits_broadcast():
         return _join(rows, F.broadcast(facts.table), keys, how, nulls_match, condition)
+    return shuffled_lookup(rows, facts.table, keys, how, condition, nulls_match)
+
+
+def shuffled_lookup(
+    rows: DataFrame,
+    facts: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    condition: Column | None = None,
+    nulls_match: bool = False,
+) -> DataFrame:
+    """:func:`lookup` for facts that grow in step with the rows, and so are never worth measuring."""
+    hashed_key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    if (busy := _busy_keys(rows, hashed_key)) is None:
+        return _join(rows, facts.hint("merge"), keys, how, nulls_match, condition)
+
+    def with_salts(table: DataFrame) -> DataFrame:
+        return table.join(busy, hashed_key == F.col("_key"), "left").drop("_key")
 
-    busy = _busy_keys(rows, keys)
     salts = F.coalesce("_salts", F.lit(1))
     # The salt depends on content and input partition, not on row order, so a retried task sends
     # each row to the same place; the partition spreads rows that are exact copies.
     hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    rows = rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable))
-    rows = _join(rows, busy, keys, "left", nulls_match=True)
-    rows = rows.withColumn("_salt", F.pmod("_salt", salts)).drop("_salts")
-    copies = _join(facts.table, busy, keys, "left", nulls_match=True)
+    salted = with_salts(rows.withColumn("_salt", F.xxhash64(F.spark_partition_id(), *hashable)))
+    salted = salted.withColumn("_salt", F.pmod("_salt", salts)).drop("_salts")
+    copies = with_salts(facts)
     copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
-    joined = _join(rows, copies.hint("merge"), [*keys, "_salt"], how, nulls_match, condition)
+    joined = _join(salted, copies.hint("merge"), [*keys, "_salt"], how, nulls_match, condition)
     return joined.drop("_salt")
 
 
-def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and over how many tasks to spread each."""
+def _busy_keys(rows: DataFrame, hashed_key: Column) -> DataFrame | None:
+    """Any keys with more rows than one task should take, and over how many tasks to spread each."""
     salts = F.ceil(F.count("*") / ROWS_PER_TASK.get(rows.sparkSession)).alias("_salts")
-    counted = rows.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
-    busy = measure(counted.orderBy(F.desc("_salts")).limit(MAX_SALTED_KEYS))
+    counted = rows.groupBy(hashed_key).agg(salts).where(F.col("_salts") > 1)
+    if not (busiest := counted.orderBy(F.desc("_salts")).take(MAX_SALTED_KEYS)):
+        return None
+    busy = measure_in_place(small_table(rows.sparkSession, busiest, "_key bigint, _salts bigint"))
     return F.broadcast(busy.table) if busy.fits_broadcast() else busy.table
 
 

@@ -33,9 +33,7 @@ SMALL_GROUP_ROWS = Limit("spark.subpop.smallGroupRows", 8192)
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share ``rows`` that each cost far more than reading them."""
-    cores = spark.sparkContext.defaultParallelism
-    most = max(8 * cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return max(cores, min(math.ceil(rows / ROWS_PER_TASK.get(spark)), most))
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK.get(spark)))
 
 
 def on_all_cores(df: DataFrame) -> DataFrame:
@@ -47,11 +45,14 @@ def on_all_cores(df: DataFrame) -> DataFrame:
 @contextmanager
 def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session, and put them back afterwards."""
-    before = {key: spark.conf.get(key) for key in values}
+    before = {key: spark.conf.get(key, None) for key in values}
     try:
         for key, value in values.items():
             spark.conf.set(key, value)
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

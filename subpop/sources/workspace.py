@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -52,3 +53,12 @@ def checkpoint_and_measure(df: DataFrame, **aggregates: Column) -> tuple[DataFra
     measures = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     return checkpoint(df.observe(measures, *named)), measures.get
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for a while. Lost parts are recomputed, and nothing is left."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()
