@@ -8,6 +8,7 @@ lists can be left to the storage's retention rules.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable
 
@@ -56,7 +57,9 @@ class BatchTable:
     def has(self, batch: str | int) -> bool:
         """Whether a batch is in the table. Numbered batches are taken to come in rising order."""
         head = self._head()
-        return batch <= head["last_number"] if isinstance(batch, int) else batch in head["names"]
+        if isinstance(batch, int):
+            return batch <= head["last_number"]
+        return batch in head["names"] or self._receipt(batch).latest() is not None
 
     def apply(self, rows: DataFrame, batch: str | int | None = None) -> None:
         """Commit ``rows``, already merged among themselves, unless ``batch`` is in the table."""
@@ -100,9 +103,17 @@ class BatchTable:
         if isinstance(batch, int):
             head["last_number"] = batch
         elif batch is not None:
-            head["names"].append(batch)
+            # Earlier names leave the record for receipts of their own, so that it stays small.
+            for name in head["names"]:
+                if (receipt := self._receipt(name)).latest() is None:
+                    receipt.append(name)
+            head["names"] = [batch]
         return head
 
+    def _receipt(self, name: str) -> RecordLog:
+        digest = hashlib.sha256(name.encode()).hexdigest()
+        return RecordLog(self._spark, f"{self._path}/_batches/{digest}")
+
     def _load(self, parts: list[dict]) -> DataFrame:
         if not parts:
             return small_table(self._spark, [], self._stored_columns)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from subpop.functions.literals import BLANK, MALFORMED, NON_FINITE, NUMBER, line_kind, parse_number
 from subpop.sources.tables import write_table
+from subpop.sources.workspace import cached
 
 _COUNTED_KINDS = {
     "n_numbers": NUMBER,
@@ -68,9 +69,15 @@ def load_value_files(
 ) -> LoadedValues:
     """Write the finite numbers to ``output/values``, and all other lines to ``output/quarantine``.
 
-    A ``strict`` load fails, before it writes any value, if a line is blank or malformed.
+    A ``strict`` load fails, before it writes any value, if a line is blank or malformed. The text is
+    read and parsed once; of a good line only the number is held until it is written.
     """
-    parsed = parse_lines(read_lines(spark, path))
+    only_if_bad = {name: F.when(F.col("kind") != NUMBER, F.col(name)) for name in ("file", "line")}
+    with cached(parse_lines(read_lines(spark, path)).withColumns(only_if_bad)) as parsed:
+        return _store_parsed(parsed, output, strict)
+
+
+def _store_parsed(parsed: DataFrame, output: str, strict: bool) -> LoadedValues:
     unreadable = F.col("kind") != NON_FINITE
     counts = Observation()
     rejected = bad_lines(parsed).observe(

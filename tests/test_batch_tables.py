@@ -49,6 +49,15 @@ def test_a_batch_counts_once_also_after_a_stop(spark, table, tmp_path, stop_at_c
     assert [offer(batch) for batch in ("a", "b", "b")] == [3, 4, 4]
 
 
+def test_commit_records_do_not_grow_with_the_named_batches(spark, table, tmp_path):
+    stored = BatchTable(spark, str(tmp_path), COLUMNS)
+    names = [f"batch-{number}" for number in range(5)]
+    for name in names:
+        stored.replace(table([(1, 1)], COLUMNS), name)
+    assert len({path.stat().st_size for path in tmp_path.glob("_commits/*.json")}) == 1
+    assert all(map(stored.has, names)) and not stored.has("batch-5")
+
+
 @pytest.mark.parametrize(
     ("merge", "expected"),
     [(add_up, [(0, 30), (1, 25)]), (newest_rows("key"), [(0, 10), (1, 9)])],
