@@ -1,4 +1,4 @@
-"""Uncertainty by refitting. Every replicate is a group, so all of them share the same few scans.
+"""Uncertainty by refitting. Every replicate is a group, so all of them share one scan.
 
 Replicates are generated while scanning and never stored. Their randomness is a hash of the row and
 the replicate, so a task that is run again produces the same rows.
@@ -10,17 +10,19 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from subpop.fitting import status
 from subpop.fitting.column import ValueColumn
-from subpop.fitting.groups import GroupedValues, fitted_components
+from subpop.fitting.groups import Replicates, fitted_components
 from subpop.fitting.search import split_and_merge, with_one_more
-from subpop.model import FitOptions, Mixture
+from subpop.functions.numbers import hashed_uniform
+from subpop.model import FitError, FitOptions, Mixture
 from subpop.operators.profile import finite_values
 from subpop.settings import on_all_cores, tasks_for
 from subpop.sources.models import model_table
+from subpop.sources.tables import small_table
 
 # The Poisson distribution with mean 1, as far as a double can tell its tail from nothing.
 _POISSON_ONE = [math.exp(-1) / math.factorial(count) for count in range(19)]
@@ -40,13 +42,15 @@ def standard_errors(
     A resample takes every row a Poisson(1) number of times, which is drawing with replacement
     without any coordination between tasks. Rows with equal ``id_column`` are drawn together.
     """
-    model = ValueColumn(df, column).fit(start, options).model
+    values = ValueColumn(df, column)
+    model = values.fit(start, options).model
     rows = on_all_cores(finite_values(df, column, [F.col(id_column).alias("row")]))
     rows = rows.withColumn("replicate", F.explode(F.sequence(F.lit(1), F.lit(replicates))))
-    times = _pick(_uniform(seed, "replicate", "row"), _POISSON_ONE)
-    resamples = rows.select("replicate", F.explode(F.array_repeat("x", times)).alias("x"))
+    # Exploding keeps the filter from being pushed below the hash, which would repeat it.
+    rows = rows.withColumn("lot", F.explode(F.array(hashed_uniform(seed, "replicate", "row"))))
+    resamples = rows.withColumn("count", _pick(F.col("lot"), _POISSON_ONE)).where("count > 0")
 
-    groups = GroupedValues(resamples, ["replicate"], "x")
+    groups = Replicates(resamples, replicates, values)
     requests = groups.given_starts(model).withColumn("min_distinct", F.lit(2))
     errors = (
         fitted_components(groups.fit(requests, options), [])
@@ -71,33 +75,50 @@ def likelihood_ratio_test(
     distribution, so data sets of the same size are drawn from the ``k``-component fit and fitted
     from the same starts. ``p_value`` is the share of data sets, the real one included, that gain
     at least as much; ``justified`` says that it is at most ``level``.
+
+    One start of the larger fit equals the smaller fit, so it cannot end less likely. ``converged``
+    tells whether all fits of the real data met the threshold, and ``replicates_converged`` for how
+    many drawn sets they did. A drawn set that cannot be fitted is an error.
     """
+    if level * (replicates + 1) < 1:
+        raise ValueError(f"{replicates} replicates cannot give a p-value as low as {level}")
     values = ValueColumn(df, column)
     # A poor local optimum would make any extra component look justified.
     smaller = split_and_merge(values, values.fit(values.spread_start(k), options), options)[-1]
     starts = list(with_one_more(smaller.model))
-    larger_total = max(values.fit(start, options).log_likelihood for start in starts)
-    statistic = max(2 * (larger_total - smaller.log_likelihood), 0.0)
+    larger = [values.fit(start, options) for start in starts]
+    larger_total = max(fit.log_likelihood for fit in larger)
+    statistic = 2 * (larger_total - smaller.log_likelihood)
 
     draws = _draw_from(df.sparkSession, smaller.model, values.n, replicates, seed)
-    groups = GroupedValues(draws, ["replicate"], "x")
+    groups = Replicates(draws, replicates, values)
     fits = groups.fit(groups.given_starts(smaller.model, *starts), options)
-    gain = 2 * (F.max("log_likelihood") - F.min_by("log_likelihood", F.array_size("means")))
-    by_chance = (
-        fits.where(F.col("status") == status.FITTED).groupBy("replicate").agg(gain.alias("gain"))
+    fitted, converged, greatest, as_great = _by_chance(fits, statistic)
+    if fitted < replicates:
+        raise FitError(f"{replicates - fitted} of {replicates} drawn data sets could not be fitted")
+
+    p_value = (as_great + 1) / (replicates + 1)
+    real = k, values.n, smaller.log_likelihood, larger_total, statistic
+    verdict = replicates, greatest, p_value, p_value <= level
+    return small_table(
+        df.sparkSession,
+        [(*real, *verdict, all(fit.converged for fit in (smaller, *larger)), converged)],
+        "k int, n bigint, log_likelihood double, log_likelihood_one_more double, statistic double, "
+        "replicates int, greatest_statistic_by_chance double, p_value double, justified boolean, "
+        "converged boolean, replicates_converged int",
     )
-    p_value = (F.count_if(F.col("gain") >= statistic) + 1) / (F.count("*") + 1)
-    return by_chance.agg(
-        F.lit(k).alias("k"),
-        F.lit(values.n).cast("bigint").alias("n"),
-        F.lit(smaller.log_likelihood).alias("log_likelihood"),
-        F.lit(larger_total).alias("log_likelihood_one_more"),
-        F.lit(statistic).alias("statistic"),
-        F.count("*").cast("int").alias("replicates"),
-        F.max("gain").alias("greatest_statistic_by_chance"),
-        p_value.alias("p_value"),
-        (p_value <= level).alias("justified"),
+
+
+def _by_chance(fits: DataFrame, statistic: float) -> Row:
+    """How many replicates were fitted and converged, their greatest gain, and how many reach ours."""
+    gain = 2 * (F.max("log_likelihood") - F.min_by("log_likelihood", F.array_size("means")))
+    replicates = fits.groupBy("replicate").agg(
+        F.bool_and(F.col("status") == status.FITTED).alias("fitted"),
+        F.bool_and("converged").alias("converged"),
+        gain.alias("gain"),
     )
+    counts = F.count_if("fitted"), F.count_if("converged")
+    return replicates.agg(*counts, F.max("gain"), F.count_if(F.col("gain") >= statistic)).first()
 
 
 def _draw_from(
@@ -106,16 +127,12 @@ def _draw_from(
     """``n`` values ``x`` from ``model`` for each ``replicate``."""
     # A range always has the same rows in the same order, so seeded generators repeat exactly.
     rows = spark.range(n * replicates, numPartitions=tasks_for(spark, n * replicates)).select(
-        F.expr(f"id div {n}").alias("replicate"),
-        _pick(_uniform(seed, "id"), model.normalized().weights).alias("component"),
+        F.expr(f"int(id div {n}) + 1").alias("replicate"),
+        _pick(hashed_uniform(seed, "id"), model.normalized().weights).alias("component"),
         F.randn(seed).alias("z"),
     )
     mean, std = (F.get(F.lit(list(numbers)), "component") for numbers in (model.means, model.stds))
-    return rows.select("replicate", (mean + std * F.col("z")).alias("x"))
-
-
-def _uniform(seed: int, *columns: str) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) * 2.0**-53
+    return rows.select("replicate", (mean + std * F.col("z")).alias("x"), F.lit(1).alias("count"))
 
 
 def _pick(uniform: Column, probabilities: Sequence[float]) -> Column:

@@ -4,20 +4,22 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from subpop.fitting.iteration import Fittable, check_values
-from subpop.fitting.kernel import Statistics
+from subpop.fitting.kernel import Points, Statistics
 from subpop.fitting.scan import scan_statistics
 from subpop.fitting.summary import RESOLUTION, Focus, Summary, foci_of, most_cells, summarize
 from subpop.functions.numbers import is_finite
 from subpop.model import Fit, FitOptions, Mixture, check_component_count
 from subpop.operators.profile import as_double, finite_values, spread_aggregates
 from subpop.operators.sampling import draw_distinct_values
+from subpop.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +39,8 @@ class ValueColumn(Fittable):
     ``max_cells=0`` every iteration is. Either way the results agree up to rounding.
 
     With ``count_column`` each row stands for that many equal values; rows whose count is not
-    finite and positive are left out. ``total_count`` is the sum of the counts.
+    finite and positive are left out. ``total_count`` is the sum of the counts. ``profile`` and
+    ``summary`` spare the scans where they are known already, as in :meth:`of_subsets`.
     """
 
     def __init__(
@@ -46,6 +49,9 @@ class ValueColumn(Fittable):
         column: str,
         count_column: str | None = None,
         max_cells: int = MAX_CELLS,
+        *,
+        profile: Row | None = None,
+        summary: Summary | None = None,
     ) -> None:
         count = F.lit(1.0)
         if count_column:
@@ -53,12 +59,10 @@ class ValueColumn(Fittable):
             df = df.where(is_finite(count) & (count > 0))
         self.values = finite_values(df, column, [count.alias("count")])
         self._max_cells = max_cells
-        self._summary: Summary | None = None
+        self._summary = summary
         self._scans_in_a_row = 0
 
-        # Values that set different bits differ: a lower bound that needs no shuffle of values.
-        different = F.expr("bit_count(bit_or(shiftleft(1L, hash(x) & 63)))").alias("different")
-        self._profile = self.values.agg(*spread_aggregates(F.col("x")), different).first()
+        self._profile = profile or self.values.agg(_profile_of(F.col("x"))).first()[0]
         self.n, self.mean, self.std, self.low, self.high, _ = self._profile
         self.total_count = float(self.n)
         if count_column and self.std and math.isfinite(self.std):
@@ -66,14 +70,30 @@ class ValueColumn(Fittable):
             self.total_count = whole.soft_counts.item()
             self.mean, self.std = whole.means.item(), math.sqrt(whole.variances.item())
 
-    @contextmanager
-    def cached(self) -> Iterator[None]:
+    @classmethod
+    def of_subsets(
+        cls, df: DataFrame, column: str, part: Column, subsets: Sequence[list[int]]
+    ) -> list[ValueColumn]:
+        """A column for each subset of a few numbered parts, such as folds, from two scans in all."""
+        values, x = finite_values(df, column, [part.alias("part")]), F.col("x")
+        chosen = [F.col("part").isin(subset) for subset in subsets]
+        whole, *profiles = values.agg(
+            _profile_of(x), *(_profile_of(F.when(rows, x)) for rows in chosen)
+        ).first()
+
+        summaries, foci = [None] * len(subsets), [Focus(whole.mean, whole.std or 1.0)]
+        cells_per_part = MAX_CELLS // len(set().union(*subsets))
+        if whole.n and (resolution := _finest_resolution(foci, whole, cells_per_part)):
+            cells = summarize(values, ["part"], foci, resolution=resolution).toArrow()
+            summaries = [Summary.of(cells.filter(pc.field("part").isin(own))) for own in subsets]
+        return [
+            cls(values.where(rows), "x", profile=profile, summary=summary)
+            for rows, profile, summary in zip(chosen, profiles, summaries)
+        ]
+
+    def cached(self) -> AbstractContextManager:
         """Cache the values on the executors for a while, which pays if they are read often."""
-        self.values.persist()
-        try:
-            yield
-        finally:
-            self.values.unpersist()
+        return cached(self.values)
 
     def check(self, k: int) -> None:
         check_values(self.n, self.std, self.has_distinct, k)
@@ -113,14 +133,29 @@ class ValueColumn(Fittable):
         self._scans_in_a_row += 1
         return scan_statistics(self.values, model)
 
+    def points(self) -> Points | None:
+        return None if self._scans_in_a_row else self._summary and self._summary.points
+
     def _summarize(self, extra_foci: Sequence[Focus]) -> Summary | None:
         """The finest summary that is sure to stay within ``max_cells``, if there is one."""
         foci = [Focus(self._profile.mean, self._profile.std or 1.0), *extra_foci]
-        for resolution in (RESOLUTION, RESOLUTION // 2, RESOLUTION // 4):
-            if most_cells(foci, self.low, self.high, resolution) <= self._max_cells:
-                log.info("summarizing %d values around %d foci", self.n, len(foci))
-                return Summary.collect(summarize(self.values, [], foci, F.col("count"), resolution))
-        return None
+        if not (resolution := _finest_resolution(foci, self._profile, self._max_cells)):
+            return None
+        log.info("summarizing %d values around %d foci", self.n, len(foci))
+        return Summary.collect(summarize(self.values, [], foci, F.col("count"), resolution))
+
+
+def _profile_of(x: Column) -> Column:
+    # Values that set different bits differ: a lower bound that needs no shuffle of values.
+    bit = F.call_function("shiftleft", x.isNotNull().cast("bigint"), F.hash(x).bitwiseAND(63))
+    return F.struct(*spread_aggregates(x), F.bit_count(F.bit_or(bit)).alias("different"))
+
+
+def _finest_resolution(foci: Sequence[Focus], profile: Row, max_cells: int) -> int | None:
+    for resolution in (RESOLUTION, RESOLUTION // 2, RESOLUTION // 4):
+        if most_cells(foci, profile.min_x, profile.max_x, resolution) <= max_cells:
+            return resolution
+    return None
 
 
 def fit(

@@ -21,16 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subpop.fitting import status
+from subpop.fitting.column import ValueColumn
 from subpop.fitting.summary import Focus, summarize
 from subpop.fitting.tasks import Rule, advance_fits
 from subpop.functions import models, vectors
 from subpop.functions.numbers import is_finite
 from subpop.model import FitOptions, Mixture, check_component_count
-from subpop.operators.lookup import Measured, lookup, row_bytes
+from subpop.operators.lookup import Measured, lookup, measure_in_place, row_bytes
 from subpop.operators.profile import as_double, finite_values, profile
 from subpop.settings import SMALL_GROUP_ROWS, tasks_for
 from subpop.sources.models import FIT_COLUMNS
-from subpop.sources.tables import write_table
+from subpop.sources.tables import small_table, write_table
 from subpop.sources.workspace import checkpoint_and_measure
 
 log = logging.getLogger(__name__)
@@ -51,6 +52,12 @@ _INITIAL_STATE = {
     "_paused_at": "0",
 }
 
+# The columns that profiles, requests and fits have beside their keys.
+_OWN_COLUMNS = {
+    *("x", "n_rows", "n_null", "n_non_finite", "min_x", "max_x", "k", "threshold", "min_distinct"),
+    *("cell", "reason", *models.MODEL_COLUMNS, *FIT_COLUMNS, *_INITIAL_STATE),
+}
+
 
 class _Grids(NamedTuple):
     """The ``_foci`` around which each of some large groups is to be summarized."""
@@ -60,30 +67,24 @@ class _Grids(NamedTuple):
     most_foci: int
 
 
-class GroupedValues:
-    """The finite values of ``column`` in each group of ``keys``; a null key makes no group.
+class _Sizes(NamedTuple):
+    """The most rows that a small group may have, and what was measured of both kinds."""
 
-    ``profile`` describes every group, also one without a finite value, with the columns of
-    :func:`subpop.operators.profile.profile`.
-    """
+    small_group_rows: int
+    small_rows: int | None
+    large_groups: int
+    large_bytes: int | None
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], column: str) -> None:
-        self.keys = list(keys)
-        self._spark = df.sparkSession
-        for key in keys:
-            df = df.where(F.col(key).isNotNull())
-        # Adding 0 turns -0 into 0, so that the two count as one value.
-        self._values = finite_values(df, column, keys).withColumn("x", F.col("x") + 0.0)
-        self._small_group_rows = SMALL_GROUP_ROWS.get(self._spark)
-        self._is_large = F.col("n") > self._small_group_rows
 
-        groups = profile(df, column, keys)
-        self.profile, self._sizes = checkpoint_and_measure(
-            groups,
-            small_rows=F.sum(F.when(~self._is_large, F.col("n"))),
-            large_groups=F.count_if(self._is_large),
-            large_bytes=F.sum(F.when(self._is_large, row_bytes(groups))),
-        )
+class Groups:
+    """Rows of ``keys``, a finite ``x`` and its ``_count``, with a ``profile`` row for each group."""
+
+    def __init__(
+        self, values: DataFrame, keys: Sequence[str], profile: DataFrame, sizes: _Sizes
+    ) -> None:
+        self.keys, self.profile = list(keys), profile
+        self._spark, self._values, self._sizes = values.sparkSession, values, sizes
+        self._is_large = F.col("n") > sizes.small_group_rows
 
     def spread_starts(self, k: Column | int) -> DataFrame:
         """A request per group, or several if ``k`` explodes, that starts spread over its values."""
@@ -114,20 +115,15 @@ class GroupedValues:
             "min_distinct": F.greatest(F.array_size("means"), F.lit(2)),
         }
         missing = {name: value for name, value in defaults.items() if name not in requests.columns}
-        rule = Rule(options.max_iterations, options.min_std_ratio, weights_only)
+        rule = Rule(options.max_iterations, options.min_std_ratio, weights_only, options.accelerated)
         return self._run(requests.withColumns(missing), rule)
 
-    def evaluate(self, requests: DataFrame) -> DataFrame:
-        """Like :meth:`fit`, but only find the ``log_likelihood`` of each model as it is."""
-        settings = {"threshold": F.lit(0.0), "min_distinct": F.lit(1)}
-        return self._run(requests.withColumns(settings), Rule(max_iterations=0))
-
     def _run(self, requests: DataFrame, rule: Rule) -> DataFrame:
         fits = requests.withColumns({name: F.expr(text) for name, text in _INITIAL_STATE.items()})
         work = fits.where(F.col("n") == 0)
-        if self._sizes["small_rows"]:
+        if self._sizes.small_rows:
             work = work.unionByName(self._advance_on_values(fits, rule))
-        if self._sizes["large_groups"]:
+        if self._sizes.large_groups:
             large = fits.where(self._is_large)
             work = work.unionByName(self._advance_on_summaries(large, self._first_grids(), rule))
 
@@ -143,10 +139,10 @@ class GroupedValues:
 
     def _advance_on_values(self, fits: DataFrame, rule: Rule) -> DataFrame:
         values = self._values
-        if self._sizes["large_groups"]:
+        if self._sizes.large_groups:
             values = lookup(values, self._first_grids().facts, self.keys, "left_anti")
         lists = (
-            values.repartition(tasks_for(self._spark, self._sizes["small_rows"]), *self.keys)
+            values.repartition(tasks_for(self._spark, self._sizes.small_rows), *self.keys)
             .groupBy(*self.keys)
             .agg(F.collect_list("x").alias("_data"))
         )
@@ -159,9 +155,11 @@ class GroupedValues:
             foci = [F.get("_foci", position) for position in range(grids.most_foci)]
         else:
             values, foci = values.withColumn("_nearest", _nearest_focus()), [F.col("_nearest")]
-        cells = summarize(values, self.keys, [Focus(focus.centre, focus.radius) for focus in foci])
+        foci = [Focus(focus.centre, focus.radius) for focus in foci]
+        cells = summarize(values, self.keys, foci, F.col("_count"))
         low, high = F.col("cell.low"), F.col("cell.high")
-        tasks = min(tasks_for(self._spark, grids.groups * self._small_group_rows), grids.groups)
+        points = grids.groups * SMALL_GROUP_ROWS.get(self._spark)
+        tasks = min(tasks_for(self._spark, points), grids.groups)
         summaries = (
             cells.repartition(tasks, *self.keys)
             .groupBy(*self.keys)
@@ -184,14 +182,14 @@ class GroupedValues:
         self, fits: DataFrame, data: DataFrame, updates: dict[str, Column], rule: Rule
     ) -> DataFrame:
         """Bring ``fits`` to their group's ``_data``, which stays in the tasks where it is."""
-        work = data.join(fits.hint("shuffle_hash"), self.keys).withColumns(updates)
+        work = data.join(fits.hint("merge"), self.keys).withColumns(updates)
         work = work.select(*fits.columns, "_data")
         return work.mapInArrow(partial(advance_fits, rule=rule), fits.schema.toNullable())
 
     def _first_grids(self) -> _Grids:
         foci = F.array(_whole_group()).alias("_foci")
         table = self.profile.where(self._is_large).select(*self.keys, foci)
-        return _Grids(Measured(table, self._sizes["large_bytes"]), self._sizes["large_groups"], 1)
+        return _Grids(Measured(table, self._sizes.large_bytes), self._sizes.large_groups, 1)
 
     def _finer_grids(self, paused: DataFrame) -> _Grids:
         foci = F.concat(F.array(_whole_group()), F.zip_with("means", "stds", _focus), "_blurs")
@@ -207,6 +205,53 @@ class GroupedValues:
         return _Grids(Measured(table, measures["size"]), measures["groups"], measures["foci"])
 
 
+class GroupedValues(Groups):
+    """The finite values of ``column`` in each group of ``keys``; a null key makes no group.
+
+    ``profile`` describes every group, also one without a finite value, with the columns of
+    :func:`subpop.operators.profile.profile`. A key is refused if it begins with an underscore or is
+    named like a column that a fit adds; :func:`fit_groups` takes keys of any name.
+    """
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], column: str) -> None:
+        if taken := [key for key in keys if key.lower() in _OWN_COLUMNS or key.startswith("_")]:
+            raise ValueError(f"rename the keys {taken} first; a fit's columns would replace them")
+        for key in keys:
+            df = df.where(F.col(key).isNotNull())
+        values = finite_values(df, column, [*keys, F.lit(1.0).alias("_count")])
+
+        small_group_rows = SMALL_GROUP_ROWS.get(df.sparkSession)
+        groups, is_large = profile(df, column, keys), F.col("n") > small_group_rows
+        groups, sizes = checkpoint_and_measure(
+            groups,
+            small_rows=F.sum(F.when(~is_large, F.col("n"))),
+            large_groups=F.count_if(is_large),
+            large_bytes=F.sum(F.when(is_large, row_bytes(groups))),
+        )
+        # Adding 0 turns -0 into 0, so that the two count as one value.
+        values = values.withColumn("x", F.col("x") + 0.0)
+        super().__init__(values, keys, groups, _Sizes(small_group_rows, **sizes))
+
+
+class Replicates(Groups):
+    """Data sets like a known one, in rows of ``replicate`` (from 1), ``x`` and its ``count``.
+
+    They are too costly to generate twice, so they are not profiled. Each is summarized, on the grid
+    that suits the ``original``, and takes over its size, spread and range.
+    """
+
+    def __init__(self, rows: DataFrame, replicates: int, original: ValueColumn) -> None:
+        known = original.n, original.mean, original.std, original.low, original.high
+        groups = small_table(
+            rows.sparkSession,
+            [(number, *known) for number in range(1, replicates + 1)],
+            "replicate int, n bigint, mean double, std double, min_x double, max_x double",
+        )
+        values = rows.select("replicate", "x", F.col("count").cast("double").alias("_count"))
+        sizes = _Sizes(0, 0, replicates, measure_in_place(groups).size)
+        super().__init__(values, ["replicate"], groups, sizes)
+
+
 def _focus(centre: Column, radius: Column) -> Column:
     return F.struct(centre.alias("centre"), radius.alias("radius"))
 
@@ -268,7 +313,7 @@ def fit_groups(
     """Fit ``k`` components to each group that has enough different values; a row per component."""
     check_component_count(k)
     # Under neutral names, keys cannot clash with the columns that a fit adds.
-    neutral = {f"_key{position}": key for position, key in enumerate(keys)}
+    neutral = {f"key{position}": key for position, key in enumerate(keys)}
     renamed = [F.col(key).alias(name) for name, key in neutral.items()]
     groups = GroupedValues(df.select(*renamed, as_double(df, column).alias("x")), neutral, "x")
     fits = groups.fit(groups.spread_starts(k), options)

@@ -9,7 +9,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from subpop.fitting.kernel import Parameters, Statistics, maximization
+from subpop.fitting.kernel import Parameters, Points, Statistics, maximization
+from subpop.fitting.newton import leap
 from subpop.model import Fit, FitError, FitOptions, Mixture
 
 
@@ -30,12 +31,13 @@ class Fittable(ABC):
     def statistics(self, model: Mixture) -> Statistics:
         """The expectation step."""
 
+    def points(self) -> Points | None:
+        """Weighted points that stand in for the data, if there are any; Newton steps need them."""
+        return None
+
     def improve(self, model: Mixture, statistics: Statistics, min_std: float) -> Mixture:
         """The maximization step."""
-        parameters = np.array(maximization(statistics, Parameters.of(model), min_std))
-        if not np.isfinite(parameters).all():
-            raise FitError("the fit reached parameters that are not finite")
-        return Mixture(*parameters[:, :, 0].tolist())
+        return _mixture(maximization(statistics, Parameters.of(model), min_std))
 
     def fit(self, start: Mixture, options: FitOptions = FitOptions()) -> Fit:
         """Iterate from ``start`` until ``options`` say to stop."""
@@ -56,8 +58,9 @@ class Fittable(ABC):
 
     def _iterate(self, fit: Fit, statistics: Statistics, options: FitOptions) -> Iterator[Fit]:
         # One expectation step serves twice: it judges this model and leads to the next.
+        improve = self._leap if options.accelerated else self.improve
         while not options.ends(fit):
-            model = self.improve(fit.model, statistics, self.std * options.min_std_ratio)
+            model = improve(fit.model, statistics, self.std * options.min_std_ratio)
             statistics = self.statistics(model)
             total = _finite_total(statistics)
             converged = abs(total - fit.log_likelihood) <= options.threshold
@@ -66,6 +69,12 @@ class Fittable(ABC):
             )
             yield fit
 
+    def _leap(self, model: Mixture, statistics: Statistics, min_std: float) -> Mixture:
+        improved = self.improve(model, statistics, min_std)
+        if (points := self.points()) is None:
+            return improved
+        return _mixture(leap(points, Parameters.of(improved), np.array([min_std])))
+
 
 def check_values(n: int, std: float, has_distinct: Callable[[int], bool], k: int) -> None:
     """Raise :class:`FitError` unless ``k`` components can be fitted to such values."""
@@ -79,6 +88,12 @@ def check_values(n: int, std: float, has_distinct: Callable[[int], bool], k: int
         raise FitError(f"the data holds fewer than {k} distinct values")
 
 
+def _mixture(parameters: Parameters) -> Mixture:
+    if not np.isfinite(parameters).all():
+        raise FitError("the fit reached parameters that are not finite")
+    return Mixture(*np.array(parameters)[:, :, 0].tolist())
+
+
 def _finite_total(statistics: Statistics) -> float:
     total = statistics.log_likelihood.item()
     if not math.isfinite(total):

@@ -74,29 +74,63 @@ class Points(NamedTuple):
         return Points(self.values[kept], self.counts[kept], Segments(self.fits.sizes[wanted]))
 
 
-def expectation(points: Points, parameters: Parameters) -> Statistics:
-    """Share every point among the components, in log space, and add up the shares."""
+def expectation(
+    points: Points, parameters: Parameters, variances: np.ndarray | None = None
+) -> Statistics:
+    """Share every point among the components, in log space, and add up the shares.
+
+    A point with a variance stands for values around it, shared out by their mean log densities.
+    """
     fits = points.fits
     with np.errstate(all="ignore"):
         deviations = points.values - fits.expand(parameters.means)
-        shares = np.square(deviations * fits.expand(np.sqrt(0.5) / parameters.stds))
-        np.subtract(fits.expand(parameters.log_peaks()), shares, out=shares)
-        best = shares.max(axis=0)
-        shares -= best
-        np.exp(shares, out=shares)
-        total = shares.sum(axis=0)
-        shares *= points.counts / total
-
-        soft_counts = fits.sum(shares)
-        shifts = fits.sum(shares * deviations) / soft_counts
-        deviations -= fits.expand(shifts)
-        shares *= np.square(deviations, out=deviations)
-        return Statistics(
-            log_likelihood=fits.sum(points.counts * (best + np.log(total))),
-            soft_counts=soft_counts,
-            means=parameters.means + shifts,
-            variances=fits.sum(shares) / soft_counts,
-        )
+        logs = np.square(deviations * fits.expand(np.sqrt(0.5) / parameters.stds))
+        if variances is not None:
+            logs += np.square(np.sqrt(variances / 2) / fits.expand(parameters.stds))
+        np.subtract(fits.expand(parameters.log_peaks()), logs, out=logs)
+        return share_out(points, parameters, logs, deviations, variances)
+
+
+def share_out(
+    points: Points,
+    parameters: Parameters,
+    logs: np.ndarray,
+    deviations: np.ndarray,
+    variances: np.ndarray | None,
+) -> Statistics:
+    """The statistics that follow from each component's log claim on each point.
+
+    ``deviations`` are taken from the components' means. Both they and ``logs`` are overwritten.
+    """
+    fits, best = points.fits, logs.max(axis=0)
+    logs -= best
+    shares = np.exp(logs, out=logs)
+    total = shares.sum(axis=0)
+    shares *= points.counts / total
+
+    soft_counts = fits.sum(shares)
+    shifts = fits.sum(shares * deviations) / soft_counts
+    deviations -= fits.expand(shifts)
+    squares = np.square(deviations, out=deviations)
+    shares *= squares if variances is None else squares + variances
+    return Statistics(
+        log_likelihood=fits.sum(points.counts * (best + np.log(total))),
+        soft_counts=soft_counts,
+        means=parameters.means + shifts,
+        variances=fits.sum(shares) / soft_counts,
+    )
+
+
+def pool(
+    counts: np.ndarray, means: np.ndarray, variances: np.ndarray, runs: Segments
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The count, mean and variance of each run of parts. Parts with a count of 0 are ignored."""
+    totals, origins = runs.sum(counts), np.fmin.reduceat(means, runs.starts, axis=-1)
+    with np.errstate(all="ignore"):
+        shares, gaps = counts / runs.expand(totals), means - runs.expand(origins)
+        shifts = runs.sum(np.where(counts > 0, shares * gaps, 0))
+        squares = variances + (gaps - runs.expand(shifts)) ** 2
+        return totals, origins + shifts, runs.sum(np.where(counts > 0, shares * squares, 0))
 
 
 def maximization(statistics: Statistics, old: Parameters, min_std: np.ndarray) -> Parameters:

@@ -39,14 +39,13 @@ def fit_from_random_starts(
     return table.withColumn("best", F.col("start_no") == best)
 
 
-def split_and_merge(
-    data: Fittable, fit: Fit, options: FitOptions = FitOptions(), max_moves: int = 20
-) -> list[Fit]:
+def split_and_merge(data: Fittable, fit: Fit, options: FitOptions = FitOptions()) -> list[Fit]:
     """Improve ``fit`` by the moves of Ueda, Nakano, Ghahramani and Hinton (2000).
 
     A move merges two neighbouring components, splits another and refits. Every possible move gets
     a short trial, the most promising ones run to the end, and the best is kept if it is clearly
-    more likely. The result is ``fit`` followed by the fit after each kept move.
+    more likely. The result is ``fit`` followed by the fit after each kept move. The search ends only
+    when no move gains; it must, since the floor on standard deviations bounds the likelihood.
     """
     trial_options = replace(options, max_iterations=_TRIAL_ITERATIONS)
 
@@ -54,7 +53,7 @@ def split_and_merge(
         return sum(std <= data.std * options.min_std_ratio for std in candidate.model.stds)
 
     history = [fit]
-    while len(history) <= max_moves:
+    while True:
         current = history[-1]
         trials = [data.fit(start, trial_options) for start in _moves(current.model)]
         finalists = sorted(trials, key=_likelihood, reverse=True)[:_FINALISTS]
@@ -64,14 +63,15 @@ def split_and_merge(
         best = max(honest, key=_likelihood, default=current)
         gain = best.log_likelihood - current.log_likelihood
         if gain <= max(_MIN_GAIN * data.n, 10 * options.threshold):
-            break
+            return history
         history.append(best)
-    return history
 
 
 def with_one_more(model: Mixture) -> Iterator[Mixture]:
-    """Starts with an extra component: each one split in turn, and a light, wide one added."""
+    """Starts with an extra component: the same density, each one split, a light, wide one added."""
     parts = model.normalized().components
+    half = (*parts[0][:2], parts[0][2] / 2)
+    yield Mixture(*zip(half, half, *parts[1:]))
     for position, part in enumerate(parts):
         yield Mixture(*zip(*parts[:position], *_split(part), *parts[position + 1 :]))
     mean, std, _ = reduce(_merge, parts)

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import suppress
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,9 +12,8 @@ from pyspark.sql import functions as F
 from subpop.fitting import status
 from subpop.fitting.column import ValueColumn
 from subpop.fitting.groups import GroupedValues
-from subpop.functions.models import MODEL_COLUMNS, bic
-from subpop.model import FitOptions
-from subpop.operators.profile import finite_values
+from subpop.functions.models import bic
+from subpop.model import FitError, FitOptions
 from subpop.sources.tables import small_table
 
 
@@ -36,27 +37,29 @@ def cross_validate(
 
     A row's fold is its id modulo ``folds``, so copies of a reading never straddle the divide.
     ``best`` marks the ``k`` with the greatest sum among those that could be fitted for every fold.
+    Each fold is summarized once, and all fits and judgements share those summaries.
     """
-    values = finite_values(df, column, [F.pmod(id_column, F.lit(folds)).cast("int").alias("fold")])
-    held_out = F.explode(F.array_remove(F.lit(list(range(folds))), F.col("fold")))
-    training = GroupedValues(values.withColumn("fold", held_out), ["fold"], "x")
-    fits = training.fit(training.spread_starts(F.explode(F.lit(list(ks)))), options)
-    fits = fits.where(F.col("status") == status.FITTED)
+    alone = [[fold] for fold in range(folds)]
+    without = [[other for other in range(folds) if other != fold] for fold in range(folds)]
+    columns = ValueColumn.of_subsets(df, column, F.pmod(id_column, F.lit(folds)), alone + without)
+    rows = []
+    for k, fold in product(ks, range(folds)):
+        testing, training = columns[fold], columns[folds + fold]
+        with suppress(FitError):
+            model = training.fit(training.spread_start(k), options).model
+            total = testing.statistics(model).log_likelihood.item() if testing.n else 0.0
+            rows.append((k, fold, training.n, testing.n, total))
 
-    testing = GroupedValues(values, ["fold"], "x")
-    tests = testing.evaluate(testing.profile.join(fits.select("fold", "k", *MODEL_COLUMNS), "fold"))
-    # From here on there is one row per k and fold.
-    judged = fits.selectExpr("k", "fold", "n AS n_train").join(
-        tests.selectExpr("k", "fold", "n AS n_test", "log_likelihood AS test_log_likelihood"),
-        ["k", "fold"],
-        "left",
+    judged = small_table(
+        df.sparkSession,
+        rows,
+        "k int, fold int, n_train bigint, n_test bigint, test_log_likelihood double",
     )
     same_k = Window.partitionBy("k")
     total = F.when(F.count("*").over(same_k) == folds, F.sum("test_log_likelihood").over(same_k))
     place = F.rank().over(Window.orderBy(F.desc("total"), "k"))
     return (
-        judged.fillna(0)
-        .coalesce(1)
+        judged.coalesce(1)
         .withColumn("total", total)
         .withColumn("best", F.col("total").isNotNull() & (place == 1))
         .drop("total")

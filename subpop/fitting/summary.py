@@ -33,6 +33,7 @@ from subpop.fitting.kernel import (
 )
 from subpop.functions.numbers import power_of_two_at_most
 from subpop.model import Mixture
+from subpop.sources.tables import small_table
 
 POINTS_PER_CELL = 6
 POWERS = 2 * POINTS_PER_CELL
@@ -91,27 +92,36 @@ def summarize(
         .withColumn("_index", F.expr("bigint(rint(x / _width))"))
         .withColumn("_offset", F.expr("(x / _width - _index) * 2"))
     )
-    terms = ["_count" + " * _offset" * power for power in range(POWERS)]
-    return _add_up_cells(placed, keys, "x", "x", terms)
+    cell = _cell("_index * _width", "_width")
+    return placed.groupBy(*keys, "_width", "_index").agg(cell).drop("_width", "_index")
 
 
-def merge_summaries(summaries: DataFrame) -> DataFrame:
-    """Combine summaries that were made with the same foci into that of all their values."""
-    placed = summaries.selectExpr(
-        "cell.*", "cell.width AS _width", "bigint(cell.centre / cell.width) AS _index"
+def summarize_between(values: DataFrame, cuts: np.ndarray) -> DataFrame:
+    """Like :func:`summarize`, with a cell from each of the ascending ``cuts`` up to the next."""
+    strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
+    bounds = small_table(values.sparkSession, [(cuts,)], "cuts array<double>").scalar()
+    index, start = F.col("_index"), F.col("_start")
+    placed = values.select("x", F.lit(1.0).alias("_count"), F.lit(0).alias("_index"))
+    for stride in strides:
+        further = F.when(F.get(bounds, index + stride) <= F.col("x"), index + stride)
+        placed = placed.withColumn("_index", further.otherwise(index))
+    return (
+        placed.withColumn("_start", F.get(bounds, index))
+        .withColumn("_half", F.greatest(F.get(bounds, index + 1) / 2 - start / 2, F.lit(math.ulp(0))))
+        .withColumn("_centre", start + F.col("_half"))
+        .withColumn("_offset", F.expr("(x - _centre) / _half"))
+        .groupBy(index)
+        .agg(_cell("first(_centre)", "2 * first(_half)"))
+        .drop(index)
     )
-    return _add_up_cells(placed, [], "low", "high", [f"sums[{power}]" for power in range(POWERS)])
 
 
-def _add_up_cells(
-    placed: DataFrame, keys: Sequence[str], low: str, high: str, terms: list[str]
-) -> DataFrame:
-    sums = ", ".join(f"sum({term})" for term in terms)
-    cell = F.expr(
-        f"struct(_index * _width AS centre, _width AS width, min({low}) AS low, "
-        f"max({high}) AS high, array({sums}) AS sums) AS cell"
+def _cell(centre: str, width: str) -> Column:
+    sums = ", ".join(f"sum(_count{' * _offset' * power})" for power in range(POWERS))
+    return F.expr(
+        f"struct({centre} AS centre, {width} AS width, min(x) AS low, max(x) AS high, "
+        f"array({sums}) AS sums) AS cell"
     )
-    return placed.groupBy(*keys, "_width", "_index").agg(cell).drop("_width", "_index")
 
 
 def most_cells(foci: Sequence[Focus], low: float, high: float, resolution: int) -> float:
@@ -210,20 +220,25 @@ class Summary:
 
     def __init__(self, cells: Cells) -> None:
         self.cells = cells
-        self._points = cells.points()
+        self.points = cells.points()
 
     @classmethod
     def collect(cls, cells: DataFrame) -> Summary | None:
         """The summary in a table of ``cell`` structs, or None if it is empty."""
-        collected = cells.toArrow()["cell"].combine_chunks()
-        if not len(collected):
+        return cls.of(cells.toArrow())
+
+    @classmethod
+    def of(cls, table: pa.Table) -> Summary | None:
+        """Like :meth:`collect`. Cells may overlap, as those of several summaries do."""
+        cells = table["cell"].combine_chunks()
+        if not len(cells):
             return None
-        return cls(Cells.from_arrow(collected.sort(by="low"), np.array([len(collected)])))
+        return cls(Cells.from_arrow(cells.sort(by="low"), np.array([len(cells)])))
 
     def statistics(self, model: Mixture) -> tuple[Statistics, list[Focus]]:
         """The statistics under ``model`` and, unless they can be trusted, the spots to refine."""
         parameters = Parameters.of(model)
-        statistics = expectation(self._points, parameters)
+        statistics = expectation(self.points, parameters)
         errors = self.cells.errors(parameters, statistics)
         return statistics, self.cells.blurs(errors, 0, model.k) if errors.sum() > TOLERANCE else []
 

@@ -14,7 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from subpop.fitting import status
-from subpop.fitting.kernel import Parameters, Points, expectation, maximization, reweighting
+from subpop.fitting.kernel import (
+    Parameters,
+    Points,
+    Statistics,
+    expectation,
+    maximization,
+    reweighting,
+)
+from subpop.fitting.newton import leap
 from subpop.fitting.summary import POINTS_PER_CELL, TOLERANCE, Cells, Focus
 
 # Points times components that are worked on together.
@@ -29,6 +37,7 @@ class Rule(NamedTuple):
     max_iterations: int
     min_std_ratio: float = 0.0
     weights_only: bool = False
+    accelerated: bool = False
 
 
 def advance_fits(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.RecordBatch]:
@@ -44,7 +53,7 @@ def advance_fits(batches: Iterator[pa.RecordBatch], rule: Rule) -> Iterator[pa.R
             yield fits.drop_columns("_data").filter(pc.invert(ready))
             if not ready.true_count:
                 break
-            chunks = _chunks(fits.filter(ready))
+            chunks = cache_sized_chunks(fits.filter(ready))
             fits = pa.concat_batches([_advance(chunk, stint, rule) for chunk in chunks])
             stint *= 4
 
@@ -53,7 +62,7 @@ def _is_summarized(fits: pa.RecordBatch) -> bool:
     return pa.types.is_struct(fits["_data"].type.value_type)
 
 
-def _chunks(fits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def cache_sized_chunks(fits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Split fits into chunks that have one number of components and fit a processor's cache."""
     component_counts = fits["means"].value_lengths().to_numpy()
     points = fits["_data"].value_lengths().to_numpy().astype(np.int64)
@@ -114,11 +123,14 @@ class _Chunk:
         else:
             improved = maximization(statistics, current, self._min_stds[self.running])
         self.running = self.running[go_on]
-        self._models[:, :, self.running] = np.array(improved)[:, :, go_on]
+        improved = Parameters(*np.array(improved)[:, :, go_on])
         self._iterations[self.running] += 1
         if not go_on.all():
             self._points = self._points.of_fits(go_on)
             self._cells = self._cells and self._cells.of_fits(go_on)
+        if self._rule.accelerated and not self._rule.weights_only:
+            improved = leap(self._points, improved, self._min_stds[self.running])
+        self._models[:, :, self.running] = improved
 
     def rows(self) -> pa.RecordBatch:
         """The fits' rows with their present state."""

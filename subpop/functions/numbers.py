@@ -34,6 +34,11 @@ def log_or_minus_infinity(value: Column) -> Column:
     return F.when(value == 0, -math.inf).otherwise(F.log(value))
 
 
+def hashed_uniform(seed: int, *columns: str | Column) -> Column:
+    """A random number strictly between 0 and 1 that the seed and the columns' values decide."""
+    return (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 12) + 0.5) * 2.0**-52
+
+
 def power_of_two_at_most(value: Column) -> Column:
     """The greatest power of two not above a positive ``value`` (which must be below 1e290).
 

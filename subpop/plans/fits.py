@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from subpop.fitting import variants
 from subpop.fitting.column import ValueColumn, fit
+from subpop.fitting.condensed import CondensedColumn
 from subpop.fitting.resumable import fit_resumably
 from subpop.functions.models import components, model_literal
 from subpop.model import FitOptions
@@ -92,9 +93,9 @@ def fit_on_sample(spark: SparkSession, data_dir: str, sample_size: int = 20_000)
 
 
 def fit_from_summary(spark: SparkSession, data_dir: str, max_cells: int = 4096) -> DataFrame:
-    """Fit from a summary of at most ``max_cells`` cells, then judge the model on the rows."""
+    """Fit from one summary of at most ``max_cells`` cells, then judge the model on the rows."""
     readings = read_table(spark, data_dir, "observations")
-    model = ValueColumn(readings, "x", max_cells=max_cells).fit(STANDARD_MODEL).model
+    model = CondensedColumn(readings, "x", max_cells).fit(STANDARD_MODEL).model
     judged = total_log_likelihood(readings, "x", model).withColumns(model_literal(model))
     return judged.select(F.inline(components()), "n", "log_likelihood")
 

@@ -58,10 +58,10 @@ def select_k_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.best_k_per_group(readings, ["series_id"], "x", K, 20, options)
 
 
-def component_count_test(spark: SparkSession, data_dir: str, replicates: int = 19) -> DataFrame:
+def component_count_test(spark: SparkSession, data_dir: str, replicates: int = 99) -> DataFrame:
     """Whether a fifth subpopulation gains more likelihood than chance would give it."""
     readings = read_table(spark, data_dir, "observations")
-    options = FitOptions(max_iterations=200)
+    options = FitOptions(threshold=0.01, accelerated=True)
     return bootstrap.likelihood_ratio_test(readings, "x", K, replicates, options)
 
 

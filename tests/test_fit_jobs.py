@@ -6,13 +6,15 @@ from dataclasses import astuple
 import numpy as np
 import pytest
 
-from subpop import FitError, FitOptions, Mixture, ValueColumn, load_model
+from subpop import FitError, FitOptions, Mixture, ValueColumn, fit_groups, load_model
 from subpop.fitting import bootstrap, search, selection, variants
+from subpop.fitting.condensed import Blocks, CondensedColumn, condense
 from subpop.plans import fits, model_choice
 from subpop.sources.models import FIT_COLUMNS
 from tests import brute_force
 from tests.brute_force import STANDARD, is_finite, records, spread_start, values_of
 from tests.compare import assert_same_rows
+from tests.hard_columns import HARD_COLUMNS
 from tests.made_up_tables import draw
 
 
@@ -104,6 +106,49 @@ def test_a_fit_from_a_small_summary_loses_nothing(spark, data_dir):
     assert_same_rows(fits.fit_from_summary(spark, data_dir), expected)
 
 
+@pytest.mark.parametrize("name", HARD_COLUMNS)
+def test_one_fixed_summary_is_good_enough_for_hard_columns(column_of, name):
+    values = HARD_COLUMNS[name]
+    start = spread_start(values, 4)
+    model = CondensedColumn(column_of(values), "x").fit(Mixture(*start)).model
+    total = brute_force.log_likelihoods(values, astuple(model)).sum()
+    assert total >= brute_force.fit(values, start).log_likelihood - 1e-3 * len(values)
+
+
+def test_summary_and_row_scans_agree_on_a_column_with_a_huge_value(column_of):
+    values = np.r_[draw(2000), 1e150]
+    expected = brute_force.fit(values, STANDARD)
+    for max_cells in (65_536, 0):
+        result = ValueColumn(column_of(values), "x", max_cells=max_cells).fit(Mixture(*STANDARD))
+        assert result.iterations == expected.iterations
+        assert result.log_likelihood == pytest.approx(expected.log_likelihood, rel=1e-12)
+        assert np.array(astuple(result.model)) == pytest.approx(np.array(expected.model), rel=1e-9)
+
+
+@pytest.mark.parametrize("max_blocks", [16, 256])
+def test_pooled_blocks_keep_the_moments_and_bound_the_likelihood_from_below(column_of, max_blocks):
+    values = HARD_COLUMNS["a_third_equal"]
+    first, second = (Blocks.of(condense(column_of(half))) for half in (values[::2], values[1::2]))
+    blocks = first.pooled_with(second, max_blocks)
+    assert len(blocks.rows) <= max_blocks
+    assert (blocks.n, blocks.std) == (len(values), pytest.approx(values.std()))
+    trace = list(blocks.trace(Mixture(*STANDARD)))
+    bounds = [fit.log_likelihood for fit in trace]
+    totals = [brute_force.log_likelihoods(values, astuple(fit.model)).sum() for fit in trace]
+    assert bounds == sorted(bounds) and np.all(np.array(bounds) <= totals)
+
+
+def test_newton_steps_reach_the_top_that_plain_iterations_creep_towards(table):
+    values, options = draw(3000), FitOptions(threshold=1e-6, accelerated=True)
+    df = table([(1, x) for x in values.tolist()], "key int, x double")
+    top = brute_force.fit(values, spread_start(values, 4), 20_000, threshold=1e-7)
+    column = ValueColumn(df, "x")
+    totals = [fit.log_likelihood for fit in column.trace(column.spread_start(4), options)]
+    assert np.diff(totals).min() > -1e-9 and len(totals) < top.iterations / 100
+    in_tasks = fit_groups(df, ["key"], "x", 4, options).first().log_likelihood
+    assert [totals[-1], in_tasks] == pytest.approx([top.log_likelihood] * 2, abs=1e-3)
+
+
 def test_a_fit_on_a_sample_comes_close_and_is_judged_on_everything(spark, data_dir):
     rows, values = fits.fit_on_sample(spark, data_dir).collect(), values_of(data_dir)
     model = model_in(rows)
@@ -200,7 +245,7 @@ def test_only_a_component_that_exists_is_justified(column_of, k, justified):
     assert (row.statistic > row.greatest_statistic_by_chance) == justified
 
 
-def test_the_ratio_statistic_comes_from_fits_of_all_readings(spark, data_dir, column_of):
+def test_the_ratio_statistic_comes_from_fits_of_all_readings(data_dir, column_of):
     values, options = values_of(data_dir), FitOptions(max_iterations=200)
     column = ValueColumn(column_of(values), "x")
     start = search.split_and_merge(column, column.fit(column.spread_start(4), options), options)[-1]
@@ -208,12 +253,34 @@ def test_the_ratio_statistic_comes_from_fits_of_all_readings(spark, data_dir, co
     starts = search.with_one_more(Mixture(*smaller.model))
     larger = max(brute_force.fit(values, astuple(own), 200).log_likelihood for own in starts)
 
-    row = model_choice.component_count_test(spark, data_dir).first()
+    row = bootstrap.likelihood_ratio_test(column_of(values), "x", 4, 19, options).first()
     totals = [smaller.log_likelihood, larger, 2 * (larger - smaller.log_likelihood)]
     assert [row.log_likelihood, row.log_likelihood_one_more, row.statistic] == pytest.approx(totals)
     assert 1 / 20 <= row.p_value <= 1
 
 
+def test_spikes_among_the_readings_justify_a_fifth_component_clearly(spark, sample_dir):
+    row = model_choice.component_count_test(spark, sample_dir).first()
+    assert (row.n, row.p_value, row.justified) == (len(values_of(sample_dir)), 0.01, True)
+    assert (row.converged, row.replicates, row.replicates_converged) == (True, 99, 99)
+
+
+@pytest.mark.parametrize("seed", [0, 1])
+def test_one_more_component_is_never_less_likely_on_a_large_sample(column_of, seed):
+    options = FitOptions(threshold=0.01, accelerated=True)
+    df = column_of(draw(300_000, seed))
+    row = bootstrap.likelihood_ratio_test(df, "x", 4, 4, options, level=0.2).first()
+    assert row.converged and 0 < row.statistic < 20
+
+
+def test_a_ratio_test_says_when_it_ran_out_of_iterations_or_cannot_decide(column_of):
+    df, hasty = column_of(draw(2000)), FitOptions(threshold=0, max_iterations=2)
+    row = bootstrap.likelihood_ratio_test(df, "x", 2, 19, hasty).first()
+    assert (row.converged, row.replicates_converged) == (False, 0)
+    with pytest.raises(ValueError, match="cannot give a p-value"):
+        bootstrap.likelihood_ratio_test(df, "x", 2, 18, hasty)
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -2,6 +2,7 @@
 
 import itertools
 import re
+from dataclasses import astuple
 from types import SimpleNamespace
 
 import numpy as np
@@ -10,10 +11,13 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from subpop import FitOptions, Mixture, ValueColumn, fit_groups, fit_table, score, settings
+from subpop.fitting import bootstrap, selection
+from subpop.fitting.condensed import CondensedColumn
 from subpop.fitting.groups import GroupedValues, fitted_components
 from subpop.operators.lookup import lookup, measure
 from subpop.operators.scoring import MAX_UNROLLED_COMPONENTS
 from subpop.plans import diagnostics, group_fits, scores, steps, stored_models
+from subpop.sources import text
 from subpop.sources.tables import read_table
 from subpop.sources.workspace import shared_folder
 from tests import brute_force
@@ -48,6 +52,62 @@ def test_iterations_share_two_scans_or_take_one_each(
     assert (result.iterations, counted.rows.value) == (iterations, scans * 3000)
 
 
+@pytest.mark.parametrize("oddity", [[], [1e6], [3.4e38], [1e150, -1e150], [171.25] * 10_000])
+def test_a_fit_from_one_summary_takes_two_scans_whatever_the_values(column_of, counted, oddity):
+    values = np.r_[draw(20_000), oddity]
+    condensed = CondensedColumn(counted.wrap(column_of(values)), "x")
+    model = astuple(condensed.fit(Mixture(*STANDARD)).model)
+    assert counted.rows.value == 2 * len(values) and len(condensed.cells.low) <= 4096
+    total = brute_force.log_likelihoods(values, model).sum()
+    assert total >= brute_force.fit(values, STANDARD).log_likelihood - 1e-3 * len(values)
+
+
+def test_cross_validation_takes_two_scans(table, counted):
+    df = counted.wrap(table(list(enumerate(draw(3000).tolist())), "id int, x double"))
+    judged = selection.cross_validate(df, "x", "id", range(2, 6), 3, FitOptions(max_iterations=30))
+    assert (judged.count(), counted.rows.value) == (12, 2 * 3000)
+
+
+def test_replicates_are_generated_once_and_resampled_rows_are_weighted(table, counted, monkeypatch):
+    replicates, options = bootstrap.Replicates, FitOptions(max_iterations=10)
+    monkeypatch.setattr(
+        bootstrap, "Replicates", lambda rows, *rest: replicates(counted.wrap(rows), *rest)
+    )
+    df = table(list(enumerate(draw(1000).tolist())), "id int, x double")
+    bootstrap.likelihood_ratio_test(df, "x", 2, 19, options)
+    assert counted.rows.value == 19 * 1000
+    bootstrap.standard_errors(df, "x", "id", Mixture(*STANDARD), 20, options).collect()
+    assert counted.rows.value - 19 * 1000 == pytest.approx(20 * 1000 * (1 - 1 / np.e), rel=0.03)
+
+
+def test_text_is_read_once(spark, text_files, tmp_path, counted, monkeypatch):
+    read_lines = text.read_lines
+    monkeypatch.setattr(text, "read_lines", lambda *given: counted.wrap(read_lines(*given)))
+    loaded = text.load_value_files(spark, text_files({"a": b"1\n\n2\n"}), str(tmp_path / "output"))
+    assert (loaded.values.count(), loaded.n_rejected, counted.rows.value) == (2, 1, 3)
+
+
+def test_the_number_of_tasks_follows_the_rows(spark):
+    assert settings.tasks_for(spark, 10**12) == 10**12 // settings.ROWS_PER_TASK.default
+
+
+def test_group_fits_build_no_hash_table_of_unmeasured_size(table, monkeypatch):
+    groups = GroupedValues(table([(1, 1.0), (1, 2.0)], "key int, x double"), ["key"], "x")
+    frame, plans = type(groups.profile), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df: plans.append(plan_of(df)) or checkpoint(df))
+    groups.fit(groups.spread_starts(1), FitOptions())
+    assert "SortMergeJoin" in plans[0] and "HashJoin" not in plans[0]
+
+
+@pytest.mark.parametrize("name", ["status", "n", "Mean", "_data"])
+def test_keys_named_like_the_columns_of_a_fit_are_refused_or_renamed(table, name):
+    df = table([("a", 1.0), ("a", 2.0)], f"{name} string, value double")
+    with pytest.raises(ValueError, match="rename"):
+        GroupedValues(df, [name], "value")
+    assert fit_groups(df, [name], "value", 1).first()[:3] == ("a", 0, 1.5)
+
+
 def test_large_and_small_groups_are_fitted_in_three_scans(table, counted, configure):
     configure(settings.SMALL_GROUP_ROWS.key, 500)
     rows = [(0 if i % 3 == 0 else i % 40, x) for i, x in enumerate(draw(6000).tolist())]
@@ -109,6 +169,7 @@ def test_a_series_is_cut_to_its_worst_readings_before_it_is_brought_together(spa
     plan = plan_of(diagnostics.least_likely_per_series(spark, awkward_dir))
     shuffle_by_series = r"Exchange hashpartitioning\(series_id#\d+L, \d+\)"
     assert re.search(rf"{shuffle_by_series}.*\n.*WindowGroupLimit", plan)
+    assert plan.count("Exchange") == 1
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
