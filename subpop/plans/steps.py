@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from subpop.fitting.column import ValueColumn
 from subpop.model import FitOptions, Mixture
 from subpop.operators import supplied
-from subpop.operators.incremental import DailyStatistics
 from subpop.operators.profile import finite_values, profile
 from subpop.operators.sampling import sample_exactly
 from subpop.plans.defaults import STANDARD_MODEL, K
 from subpop.sources.models import model_table
-from subpop.sources.tables import read_table
+from subpop.sources.tables import read_table, stream_table
 from subpop.sources.workspace import new_folder
+from subpop.streaming.learning import TrailingModels
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +94,8 @@ def trailing_week_models(
 ) -> DataFrame:
     """For every day, the standard model after one iteration on the seven days that end with it.
 
-    The data folder is merged into stored daily statistics as one batch, and the models come from
-    those alone. A further folder of readings can be added by running again with the same output.
+    Each file of readings is merged into stored daily statistics once, and the models come from
+    those alone. Run again with the same ``output``, it adds only the files that are new.
     """
-    folder = f"{output or new_folder(spark, 'statistics')}/daily_statistics"
-    statistics = DailyStatistics(spark, folder, STANDARD_MODEL)
-    statistics.merge(read_table(spark, data_dir, "observations"), batch=data_dir)
-    return statistics.trailing_models(days=7)
+    job = TrailingModels(spark, output or new_folder(spark, "statistics"), STANDARD_MODEL, days=7)
+    return job.catch_up(stream_table(spark, data_dir, "observations"))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 
 from subpop.functions.clock import wall_clock_seconds
 from subpop.model import Mixture
-from subpop.operators.lookup import lookup
+from subpop.operators.lookup import lookup, measure_in_place
 from subpop.operators.profile import finite_values
 from subpop.operators.scoring import score
 from subpop.sources.batch_table import newest_rows
-from subpop.sources.workspace import checkpoint_and_measure
+from subpop.sources.workspace import cached
 from subpop.streaming.job import StreamJob
 
 _SPAN = ["series_id", "first_at", "last_at"]
@@ -71,26 +71,27 @@ class AnomalyBursts(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if self._chains.has(number):
             return
-        batch, slots = checkpoint_and_measure(batch, first=F.min("slot"), last=F.max("slot"))
-        if slots["first"] is None:
-            return
-        self._unlikely.apply(batch, number)
-        pieces, slots = checkpoint_and_measure(
-            self._chained(self._pieces(batch, slots["first"], slots["last"])),
-            first=F.min(self._slot("first_at")),
-            last=F.max(self._slot("last_at")),
-        )
-        readings = self._unlikely.read(only=F.col("slot").between(slots["first"], slots["last"]))
-        absorbed = pieces.where(~F.col("is_new") & (F.col("first_at") > F.col("chain_start")))
-        changes = self._recount(pieces, readings).unionByName(
-            absorbed.select(*_SPAN), allowMissingColumns=True
-        )
-        self._chains.apply(changes.withColumn("last_slot", self._slot("last_at")), number)
+        with cached(batch):
+            first, last = batch.agg(F.min("slot"), F.max("slot")).first()
+            if first is None:
+                return
+            self._unlikely.apply(batch, number)
+            with cached(self._chained(self._pieces(batch, first, last))) as pieces:
+                self._chains.apply(self._changes(pieces), number)
 
     def result(self) -> DataFrame:
         bursts = self._chains.read().where(F.col("n_readings") >= self._min_readings)
         return bursts.drop("last_slot")
 
+    def _changes(self, pieces: DataFrame) -> DataFrame:
+        slots = pieces.agg(F.min(self._slot("first_at")), F.max(self._slot("last_at"))).first()
+        readings = self._unlikely.read(only=F.col("slot").between(*slots))
+        absorbed = pieces.where(~F.col("is_new") & (F.col("first_at") > F.col("chain_start")))
+        changes = self._recount(pieces, readings).unionByName(
+            absorbed.select(*_SPAN), allowMissingColumns=True
+        )
+        return changes.withColumn("last_slot", self._slot("last_at"))
+
     def _slot(self, time: str) -> Column:
         return F.floor(wall_clock_seconds(time) / self._gap_seconds).cast("bigint")
 
@@ -130,7 +131,7 @@ class AnomalyBursts(StreamJob):
             F.col("chain_end").alias("last_at"),
         )
         return (
-            lookup(readings, chain_of_slot, ["series_id", "slot"], "inner")
+            lookup(readings, measure_in_place(chain_of_slot), ["series_id", "slot"], "inner")
             .groupBy(*_SPAN)
             .agg(
                 F.count_distinct("obs_id").alias("n_readings"),

@@ -7,10 +7,18 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from subpop.settings import overridden
 from subpop.sources.batch_table import BatchTable, Merge
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and tables all live under ``folder``.
@@ -25,6 +33,9 @@ class StreamJob(ABC):
     # The number of partitions of a small state, where the session's would mostly write empty files.
     state_partitions: int | None = None
 
+    # Whether the state may outgrow the executors' memory.
+    state_on_disk = False
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark, self._folder = spark, folder
 
@@ -48,14 +59,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self._folder}/_checkpoint")
             .foreachBatch(self.store)
         )
+        settings = dict(_STATE_ON_DISK) if self.state_on_disk else {}
+        if self.state_partitions:
+            settings[_PARTITIONS] = str(self.state_partitions)
         # A query copies the session's settings as it starts, so they can be put back at once.
-        settings = stream.sparkSession.conf
-        usual = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.state_partitions or usual)
-        try:
+        with overridden(stream.sparkSession, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
-        finally:
-            settings.set(_PARTITIONS, usual)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all that has arrived since the last run, then stop and return the result."""

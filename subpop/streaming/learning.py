@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import math
+from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subpop.fitting.iteration import Fittable
-from subpop.fitting.kernel import Statistics
-from subpop.fitting.summary import CELL_TYPE, Summary, foci_of, merge_summaries, summarize
-from subpop.model import Fit, FitOptions, Mixture
+from subpop.fitting.condensed import Blocks, condense
+from subpop.fitting.search import split_and_merge
+from subpop.model import FitOptions, Mixture
+from subpop.operators.incremental import DailyStatistics
 from subpop.operators.profile import finite_values
 from subpop.operators.scoring import score
 from subpop.sources.batch_table import newest_rows
-from subpop.sources.models import fit_table, model_from_table, model_table
+from subpop.sources.models import model_from_table, model_table
+from subpop.sources.tables import small_table
 from subpop.streaming.job import StreamJob
 
 _MODEL_COLUMNS = "component int, mean double, std double, weight double, n bigint"
@@ -72,9 +74,10 @@ class AdaptedModels(StreamJob):
 class OnlineFit(StreamJob):
     """One mixture for the whole stream, published after every batch.
 
-    The state is a summary of all values so far (see :mod:`subpop.fitting.summary`), to which each
-    batch adds its own. EM then carries the published model on over that summary. It also runs
-    afresh from ``start``, so that an untypical first batch cannot trap the model for good.
+    The state is a fixed number of blocks that hold all values so far (see
+    :mod:`subpop.fitting.condensed`), to which each batch adds blocks cut at its own quantiles. EM
+    carries the last published model on over them. Split-and-merge moves from there revive idle
+    components, so that an untypical first batch cannot trap the model for good.
     """
 
     def __init__(
@@ -86,7 +89,7 @@ class OnlineFit(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self._start, self._options = start.normalized(), options
-        self._cells = self._table("summary", f"cell {CELL_TYPE}", merge_summaries)
+        self._blocks = self._table("blocks", Blocks.COLUMNS)
         self._model = self._table("model", _MODEL_COLUMNS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -95,44 +98,43 @@ class OnlineFit(StreamJob):
     def store(self, batch: DataFrame, number: int) -> None:
         if self._model.has(number):
             return
-        self._cells.apply(summarize(batch, [], foci_of(self._start)), number)
-        summary = Summary.collect(self._cells.read())
-        if summary is None:
-            return
-        history = _History(summary)
-        starts = dict.fromkeys([model_from_table(self.result()), self._start])
-        fits = [history.fit_while_trusted(start, self._options) for start in starts]
-        best = max(fits, key=lambda fit: fit.log_likelihood)
-        self._model.replace(fit_table(self._spark, best).coalesce(1), number)
+        history = Blocks(np.column_stack(self._blocks.read().toArrow().columns))
+        if not self._blocks.has(number):
+            history = history.pooled_with(Blocks.of(condense(batch)))
+            rows = small_table(self._spark, history.rows.tolist(), Blocks.COLUMNS)
+            self._blocks.replace(rows.coalesce(1), number)
+        model = self._carried_on(model_from_table(self.result()), history)
+        self._model.replace(self._published(model, history.n).coalesce(1), number)
 
     def result(self) -> DataFrame:
         """The published model and the count ``n`` of values behind it; at first, the start."""
-        if self._model.is_new():
-            return model_table(self._spark, self._start).withColumn("n", F.lit(0).cast("bigint"))
-        return self._model.read()
-
-
-class _History(Fittable):
-    """Values of which only a summary is left, so it cannot be refined."""
-
-    def __init__(self, summary: Summary) -> None:
-        self._summary = summary
-        self._trusted = True
-        whole = self.statistics(Mixture([summary.cells.low[0]], [1.0], [1.0]))
-        self.n = int(summary.cells.sums[:, 0].sum())
-        self.std = math.sqrt(whole.variances.item()) or 1.0
-
-    def check(self, k: int) -> None:
-        """A young stream is fitted however few values it has."""
-
-    def statistics(self, model: Mixture) -> Statistics:
-        statistics, blurs = self._summary.statistics(model)
-        self._trusted = not blurs
-        return statistics
-
-    def fit_while_trusted(self, start: Mixture, options: FitOptions) -> Fit:
-        """Iterate at least once, and stop early at a model that is finer than the summary."""
-        for fit in self.trace(start, options):
-            if fit.iterations and not self._trusted:
-                break
-        return fit
+        return self._published(self._start, 0) if self._model.is_new() else self._model.read()
+
+    def _published(self, model: Mixture, n: int) -> DataFrame:
+        return model_table(self._spark, model).withColumn("n", F.lit(n).cast("bigint"))
+
+    def _carried_on(self, model: Mixture, history: Blocks) -> Mixture:
+        if len(history.rows) < model.k or history.std == 0:
+            return model
+        # While values are few, a component would shrink onto one of them and never leave it.
+        min_std_ratio = max(self._options.min_std_ratio, 1 / history.n)
+        options = replace(self._options, min_std_ratio=min_std_ratio)
+        return split_and_merge(history, history.fit(model, options), options)[-1].model
+
+
+class TrailingModels(StreamJob):
+    """For every day, ``model`` after one iteration on the ``days`` days that end with it."""
+
+    def __init__(self, spark: SparkSession, folder: str, model: Mixture, days: int) -> None:
+        super().__init__(spark, folder)
+        self._statistics = DailyStatistics(spark, f"{folder}/daily_statistics", model)
+        self._days = days
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select("observed_at", "x")
+
+    def store(self, batch: DataFrame, number: int) -> None:
+        self._statistics.merge(batch, number)
+
+    def result(self) -> DataFrame:
+        return self._statistics.trailing_models(self._days)

@@ -3,27 +3,25 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from subpop.functions.models import curves
 from subpop.operators.catalog import newest_versions
-from subpop.operators.lookup import Measured, lookup, measure, row_bytes
+from subpop.operators.lookup import lookup, measure
 from subpop.operators.profile import finite_values
 from subpop.operators.scoring import score_with_own_model
-from subpop.sources.workspace import checkpoint_and_measure
 from subpop.streaming.job import StreamJob
 
-_READING = ["obs_id", "series_id", "x"]
-
 
 class ScoredReadings(StreamJob):
     """Appends each distinct reading once, classified by its series' newest model in ``catalog``.
 
-    A copy may come at any time, so streaming state would have to hold every reading forever. The
-    scored table is that memory already: each batch is checked against the part of it that covers
-    the batch's ids. The catalog is read when the job is created.
+    A copy may come at any time, so the state remembers every reading. It lies on the executors'
+    disks, and a batch only looks up and saves its own rows. The catalog is read when the job is
+    created.
     """
 
+    state_on_disk = True
+
     def __init__(self, spark: SparkSession, folder: str, catalog: DataFrame) -> None:
         super().__init__(spark, folder)
         newest = newest_versions(catalog)
@@ -35,25 +33,15 @@ class ScoredReadings(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return finite_values(stream, "x", ["obs_id", "series_id"])
+        return finite_values(stream, "x", ["obs_id", "series_id"]).dropDuplicates()
 
     def store(self, batch: DataFrame, number: int) -> None:
         if self._scored.has(number):
+            # The rows are stored already, but only reading them brings the state up to date.
+            batch.write.format("noop").mode("append").save()
             return
-        readings = batch.distinct()
-        if not self._scored.is_new():
-            readings = self._unseen(readings)
-        matched = lookup(readings, self._models, ["series_id"])
+        matched = lookup(batch, self._models, ["series_id"])
         self._scored.apply(score_with_own_model(matched, "x", "curves"), number)
 
     def result(self) -> DataFrame:
         return self._scored.read()
-
-    def _unseen(self, readings: DataFrame) -> DataFrame:
-        readings, found = checkpoint_and_measure(
-            readings, low=F.min("obs_id"), high=F.max("obs_id"), size=F.sum(row_bytes(readings))
-        )
-        nearby = F.col("obs_id").between(F.lit(found["low"]), F.lit(found["high"]))
-        history = self._scored.read(only=nearby).select(*_READING)
-        arrived = Measured(readings, found["size"] or 0)
-        return readings.subtract(lookup(history, arrived, _READING, "left_semi", nulls_match=True))

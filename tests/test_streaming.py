@@ -1,13 +1,21 @@
 """Streams that get their rows in several batches, out of order, and are stopped on the way."""
 
 import itertools
+from pathlib import Path
 
 import numpy as np
 import pytest
 
-from subpop.plans import streams, streams_sql
+from subpop import Mixture
+from subpop.fitting.condensed import Blocks
+from subpop.plans import steps, steps_sql, streams, streams_sql
+from subpop.sources.batch_table import BatchTable
+from subpop.sources.models import model_from_table
+from subpop.sources.tables import read_table, stream_table
 from subpop.sources.text import stream_lines
 from subpop.streaming.ingest import ValueIngest
+from subpop.streaming.learning import OnlineFit
+from subpop.streaming.scoring import ScoredReadings
 from tests import brute_force, made_up_tables
 from tests.brute_force import STANDARD, is_finite
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -22,6 +30,7 @@ JOBS = {
     streams.stream_drift_alerts: (streams_sql.DRIFT_ALERTS, 1),
     streams.stream_series_model_update: (streams_sql.ADAPTED_MODELS, 1),
     streams.stream_anomaly_bursts: (streams_sql.ANOMALY_BURSTS, 2),
+    steps.trailing_week_models: (steps_sql.TRAILING_WEEK_MODELS, 1),
 }
 
 
@@ -59,6 +68,45 @@ def test_a_stored_batch_that_is_offered_again_counts_once(feed, awkward_dir, sto
     assert_matches_sql(feed(job, READINGS[1::2]), statement, awkward_dir)
 
 
+def test_daily_statistics_take_each_file_once_however_its_folder_is_spelled(
+    spark, feed, tmp_path, awkward_dir
+):
+    feed(steps.trailing_week_models, READINGS[0::2])
+    feed(steps.trailing_week_models, READINGS[1::2])
+    again = steps.trailing_week_models(spark, f"{tmp_path}/./", str(tmp_path / "output"))
+    assert_matches_sql(again, steps_sql.TRAILING_WEEK_MODELS, awkward_dir)
+
+
+def test_scoring_a_batch_reads_no_earlier_rows_however_old_its_ids(
+    spark, feed, tmp_path, monkeypatch
+):
+    def work_of(spark, data_dir, output):
+        job = ScoredReadings(spark, output, read_table(spark, data_dir, "series_models"))
+        query = job.start(stream_table(spark, data_dir, "observations", 1), availableNow=True)
+        query.awaitTermination()
+        return [(p.numInputRows, p.stateOperators[0].numRowsUpdated) for p in query.recentProgress]
+
+    def batch(number):
+        return [(i, 1, at(), at(), 200.0) for i in (0, *range(100 * number, 100 * number + 50))]
+
+    monkeypatch.delattr(BatchTable, "read")
+    feed(work_of, batch(1))
+    assert feed(work_of, *map(batch, range(2, 6))) == [(51, 50)] * 4
+
+
+@pytest.mark.parametrize("job", [streams.stream_score_observations, streams.stream_anomaly_bursts])
+def test_batches_leave_no_checkpoint_and_nothing_cached(spark, feed, awkward_dir, as_if_huge, job):
+    def checkpoints():
+        return set(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/rdd-*"))
+
+    feed(job, READINGS[0::2])
+    before = checkpoints()
+    assert_matches_sql(feed(job, READINGS[1::2]), JOBS[job][0], awkward_dir)
+    of_the_catalog = job is streams.stream_score_observations
+    assert len(checkpoints() - before) == of_the_catalog
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_late_readings_join_and_extend_bursts(feed):
     def bursts_after(*minutes):
         rows = [(minute, 1, at(minutes=minute), at(), 900.0) for minute in minutes]
@@ -103,6 +151,26 @@ def test_the_online_fit_stays_sound_on_data_finer_than_its_summary(feed, values)
     assert_good_model_of(published.collect(), values)
 
 
+def test_over_many_batches_each_model_descends_from_the_last_and_stays_alive(
+    spark, column_of, tmp_path, monkeypatch
+):
+    starts, fit = [], Blocks.fit
+    monkeypatch.setattr(Blocks, "fit", lambda *given: starts.append(given[1]) or fit(*given))
+    values, job = 200 + draw(3000) / 1e4, OnlineFit(spark, str(tmp_path), Mixture(*STANDARD))
+    for number, batch in enumerate(np.split(values, 20)):
+        previous = model_from_table(job.result())
+        starts.clear()
+        job.store(column_of(batch), number)
+        assert starts[0] == previous
+
+    model = model_from_table(job.result())
+    assert sum(weight > 0.05 for weight in model.weights) >= 3
+    truth = 200 + np.array(STANDARD[0]) / 1e4, np.array(STANDARD[1]) / 1e4, STANDARD[2]
+    found = model.means, model.stds, model.weights
+    gaps = brute_force.log_likelihoods(values, found) - brute_force.log_likelihoods(values, truth)
+    assert gaps.mean() > -0.005
+
+
 def test_each_text_file_is_ingested_once(spark, text_files, tmp_path, stop_at_commit):
     job = ValueIngest(spark, str(tmp_path / "output"))
 
