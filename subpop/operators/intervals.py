@@ -8,12 +8,14 @@ rises above it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subpop.functions import vectors
 from subpop.functions.models import curves
+from subpop.functions.normal import normal_cdf
 from subpop.settings import on_all_cores
 
 
@@ -50,6 +52,37 @@ def decision_intervals(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def component_overlap(models: DataFrame, keys: Sequence[str], least: float = 1e-9) -> DataFrame:
+    """How the cut points of each valid model share out the values of each of its components.
+
+    ``share`` is the probability that a value of ``component`` falls where ``assigned_component``
+    wins, and ``lost_share`` that it falls where any other one does. Both are 0 if below ``least``.
+    """
+    z_from, z_to = ((F.col(end) - F.col("mean")) / F.col("std") for end in ("x_from", "x_to"))
+    own = F.arrays_zip("means", "stds")
+    claims = F.collect_list(F.struct("winner", (F.col("to") - F.col("from")).alias("share")))
+
+    def share_of(is_counted: Callable[[Column], Column]) -> Column:
+        total = vectors.total(F.filter("claims", lambda claim: is_counted(claim.winner)).share)
+        return F.when(total >= least, total).otherwise(0.0)
+
+    return (
+        decision_intervals(models, [*keys, "means", "stds"])
+        .withColumnRenamed("component", "winner")
+        .select("*", F.array_size("means").alias("k"), F.posexplode(own).alias("component", "own"))
+        .withColumns({"mean": F.col("own.means"), "std": F.col("own.stds")})
+        # An interval is mirrored into the lower tail, where small probabilities keep their digits.
+        .withColumns({"low": F.least(z_from, -z_to), "high": F.least(z_to, -z_from)})
+        .withColumns({"from": normal_cdf("low"), "to": normal_cdf("high")})
+        .groupBy(*keys, "k", "component")
+        .agg(claims.alias("claims"))
+        .withColumn("lost_share", share_of(lambda winner: winner != F.col("component")))
+        .withColumn("assigned_component", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
+        .withColumn("share", share_of(lambda winner: winner == F.col("assigned_component")))
+        .select(*keys, "component", "assigned_component", "share", "lost_share")
+    )
+
+
 def _reign(start: Column, rank: Column, winner: Column) -> Column:
     """A claim to win from ``start`` on. Of several claims, the least in field order prevails."""
     return F.struct(start.alias("start"), rank.alias("rank"), winner.alias("winner"))
@@ -66,7 +99,13 @@ def _sweep(contenders: Column) -> Column:
         return F.when(F.array_size(reigns) == step, F.concat(reigns, successor)).otherwise(reigns)
 
     # Parabolas cross at most twice, so k of them have fewer than 2k reigns that are not empty.
-    return F.aggregate(F.sequence(F.lit(1), F.array_size(contenders) * 4), F.array(first), extend)
+    steps = F.array_size(contenders) * 4
+
+    def finished(reigns: Column) -> Column:
+        unfinished = F.raise_error("the sweep for decision intervals did not reach the end")
+        return F.when(F.array_size(reigns) > steps, unfinished).otherwise(reigns)
+
+    return F.aggregate(F.sequence(F.lit(1), steps), F.array(first), extend, finished)
 
 
 def _challenges(contenders: Column, reigns: Column) -> Column:

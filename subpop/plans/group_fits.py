@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from subpop.fitting import series
 from subpop.fitting.files import fit_files_separately
 from subpop.fitting.groups import fit_columns, fit_groups
+from subpop.fitting.rounded import fit_rounded_groups
 from subpop.model import FitOptions
 from subpop.operators.quantiles import quantile_starts
 from subpop.plans.defaults import STANDARD_MODEL, K
@@ -43,6 +44,11 @@ def fit_weights_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights.select("series_id", "component", "weight", "n", "iterations", "log_likelihood")
 
 
+def fit_rounded_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the gauges that round to 1 or 10, taking each reading as an interval."""
+    return fit_rounded_groups(read_table(spark, data_dir, "observations"), "series_id", "x", K)
+
+
 def refit_and_upsert_models(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

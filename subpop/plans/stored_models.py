@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from subpop.functions.models import VALID, components
 from subpop.operators import catalog, intervals, quantiles, report
+from subpop.operators.profile import finite_values
+from subpop.operators.simulation import draw_from_models
 from subpop.sources.tables import read_table, write_table
 from subpop.sources.text import write_text
 from subpop.sources.workspace import new_folder
@@ -36,6 +38,29 @@ def decision_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.decision_intervals(_valid_versions(spark, data_dir), ["model_id"])
 
 
+def component_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every valid version, the share of each component's values that goes to each other one."""
+    return intervals.component_overlap(_valid_versions(spark, data_dir), ["model_id"])
+
+
+def simulate_from_models(
+    spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0
+) -> DataFrame:
+    """A synthetic twin of the feed: a draw from its series' newest version for each finite reading.
+
+    ``output`` receives the table ``draws`` and, in ``values``, the numbers alone as text.
+    """
+    output = output or new_folder(spark, "simulation")
+    readings = finite_values(read_table(spark, data_dir, "observations"), "x", ["series_id"])
+    models = catalog.newest_versions(read_table(spark, data_dir, "series_models"))
+    wanted = models.join(readings.groupBy("series_id").count(), "series_id")
+    draws = draw_from_models(wanted, "series_id", "count", seed)
+    draws = draws.select("series_id", "draw_no", "model_id", "component", "x")
+    draws = write_table(draws, f"{output}/draws")
+    write_text(draws.select(F.col("x").cast("string")), f"{output}/values")
+    return draws
+
+
 def model_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and control limits of every valid version."""
     models = _valid_versions(spark, data_dir)
