@@ -20,7 +20,7 @@ GONE = -1
 
 
 class Merges(NamedTuple):
-    """``rules`` has a row ``(left, right, result)`` for each rank; ``keys`` are the sorted pairs."""
+    """``rules`` has ``(left, right, result)`` for each rank; ``keys`` are the sorted pairs."""
 
     rules: np.ndarray
     keys: np.ndarray

@@ -25,12 +25,16 @@ class Vocabulary(NamedTuple):
         if not _is_plain_byte_level(spec):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
         ids, alphabet = spec["model"]["vocab"], _byte_alphabet()
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in spec["model"]["merges"])
+        merges = spec["model"]["merges"]
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in merges)
         rules = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
         added = {token["content"].encode(): token["id"] for token in spec["added_tokens"]}
 
         as_latin = {ord(letter): byte for byte, letter in enumerate(alphabet)}
-        spelled = {n: token.translate(as_latin).encode("latin-1", "replace") for token, n in ids.items()}
+        spelled = {
+            number: token.translate(as_latin).encode("latin-1", "replace")
+            for token, number in ids.items()
+        }
         spelled |= {number: content for content, number in added.items()}
         return cls(
             np.array([ids[letter] for letter in alphabet], np.int32),

@@ -72,8 +72,8 @@ def compare_versions(
     """Add a struct that tells how the paragraphs of two text columns differ.
 
     It is the :func:`difference` of their sketches, made four times larger for as long as peeling
-    gets stuck, and ``likeness``: shared paragraphs over all paragraphs. Null and empty texts have no
-    paragraphs, and two such have likeness 1. Rows are independent, so repeated rows get equal
+    gets stuck, and ``likeness``: shared paragraphs over all paragraphs. Null and empty texts have
+    no paragraphs, and two such have likeness 1. Rows are independent, so repeated rows get equal
     results and no rows give no rows. Work grows about as n log n in a text's paragraphs.
     """
     if not CELLS_PER_DIGEST <= cells <= _MOST_CELLS:

@@ -2,7 +2,8 @@
 
 Every letter has a random vector of +1 and -1. A trigram binds its letters' vectors, each rotated by
 its distance from the end, by multiplying them; a text bundles its trigrams by adding them, and a
-language's prototype bundles its texts. A text gets the language whose prototype is nearest by cosine.
+language's prototype bundles its texts. A text gets the language whose prototype is nearest by
+cosine.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ _CHUNK_BYTES, _ROW_BYTES = 768 * 1024, 1024
 _TRIGRAMS_AT_ONCE = 512
 _PARTIAL_SUMS = 64
 _BUNDLES = "lang string, vector binary"
+_PREDICTION = "lang string, score double"
 
 
 class Space(NamedTuple):
@@ -88,12 +90,12 @@ def learn_profiles(
 def identify_language(docs: DataFrame, profiles: Profiles, text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score``, the cosine with that language's prototype or else 0.
 
-    Only the text decides, and all of it. One that is null, empty or without a letter is ``und`` with
-    score 0, as is every text if no language was learned. Ties go to the first language by name.
-    Repeated rows get equal results, and no rows give no rows.
+    Only the text decides, and all of it. One that is null, empty or without a letter is ``und``
+    with score 0, as is every text if no language was learned. Ties go to the first language by
+    name. Repeated rows get equal results, and no rows give no rows.
     """
     nearest = partial(_nearest, profiles=profiles)
-    found = map_texts(valid_text(text), nearest, "lang string, score double", _CHUNK_BYTES, _ROW_BYTES)
+    found = map_texts(valid_text(text), nearest, _PREDICTION, _CHUNK_BYTES, _ROW_BYTES)
     fields = {"lang_pred": F.col("lang_pred")["lang"], "score": F.col("lang_pred")["score"]}
     return docs.withColumn("lang_pred", found).withColumns(fields)
 
@@ -116,7 +118,8 @@ def bundle(texts: Texts, groups: np.ndarray, space: Space) -> np.ndarray:
         block = offsets[first : first + _TRIGRAMS_AT_ONCE + 1]
         width, pairs = len(block) - 1, slice(block[0], block[-1])
         a, b, c = np.unravel_index(codes[block[:-1]], (len(alphabet),) * 3)
-        signs = 1 - 2 * np.unpackbits(rotated[0][a] ^ rotated[1][b] ^ rotated[2][c], 1).view(np.int8)
+        bound = rotated[0][a] ^ rotated[1][b] ^ rotated[2][c]
+        signs = 1 - 2 * np.unpackbits(bound, axis=1).view(np.int8)
         cells = rows[pairs] * width + columns[pairs] - first
         table = np.bincount(cells, weights[pairs], len(vectors) * width).reshape(-1, width)
         vectors += table.astype(np.float32) @ signs.astype(np.float32)

@@ -67,8 +67,8 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _is_settled(links: DataFrame) -> bool:
     """Whether the links are stars: a node with a link down has no other link."""
     ends = links.selectExpr("stack(2, doc, true, other, false) AS (node, is_upper)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_upper").alias("upper"))
-    return degrees.where("upper AND links > 1").isEmpty()
+    degrees = ends.groupBy("node").agg(F.count("*").alias("n"), F.max("is_upper").alias("upper"))
+    return degrees.where("upper AND n > 1").isEmpty()
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:

@@ -17,11 +17,11 @@ def group_near_duplicates(
 ) -> DataFrame:
     """For each row its integer ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    Words are stretches without ASCII white space, with A to Z in lower case. ``component_id`` is the
-    smallest key that links lead to, and the row with that key is kept. A null or wordless text has
-    no shingles and no links. Rows with one key are one document, linked if any of its texts is. A
-    row with a null key is linked with nothing, has a null component and is kept. Other columns are
-    left out, and no rows give no rows. The input is read twice and must not change meanwhile.
+    Words are stretches without ASCII white space, with A to Z in lower case. ``component_id`` is
+    the smallest key that links lead to, and the row with that key is kept. A null or wordless text
+    has no shingles and no links. Rows with one key are one document, linked if any of its texts is.
+    A row with a null key is linked with nothing, has a null component and is kept. Other columns
+    are left out, and no rows give no rows. The input is read twice and must not change meanwhile.
     """
     texts = docs.select(F.col(key).cast("bigint").alias("doc"), F.col(text).alias("text"))
     with freeing_shuffles(docs.sparkSession):
@@ -43,7 +43,7 @@ def drop_near_duplicates(
 
     Of rows that are equal in both key and text, one stays.
     """
-    rows = docs.select(F.struct("*").alias("given"), F.col(key).alias("doc"), F.col(text).alias("text"))
+    rows = docs.select(F.struct("*"), key, text).toDF("given", "doc", "text")
     verdicts = group_near_duplicates(rows, similarity, "doc").groupBy("doc", "kept").count()
     affected = measure(verdicts.where("NOT kept OR count > 1").drop("count"))
     kept = lookup(rows, affected, ["doc"], "left_anti", nulls_match=True)
@@ -70,6 +70,6 @@ def _link(texts: DataFrame, signed: DataFrame, similarity: Similarity) -> Measur
 
 
 def _shared(rows: DataFrame, key: str) -> DataFrame:
-    """The values of ``key`` that several rows have, with their count and their smallest document."""
+    """The values of ``key`` that several rows have, with their count and smallest document."""
     counted = rows.groupBy(key).agg(F.min("doc").alias("other"), F.count("*").alias("size"))
     return counted.where("size > 1")

@@ -75,9 +75,10 @@ def superminhash(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.nda
     """A row of ``size`` values for each set.
 
     Every element shuffles the slots in its own way, and offers the slot of rank ``j`` the value
-    ``j`` plus a random fraction; a slot keeps the least offer. As no element can win many slots, the
-    share of equal slots varies less than with independent hashes. All elements take one step of
-    their shuffles together, and a set stops once every slot has an offer, since later ones are higher.
+    ``j`` plus a random fraction; a slot keeps the least offer. As no element can win many slots,
+    the share of equal slots varies less than with independent hashes. All elements take one step of
+    their shuffles together, and a set stops once every slot has an offer, since later ones are
+    higher.
     """
     unset = np.iinfo(np.uint64).max
     rank_bits = size.bit_length()

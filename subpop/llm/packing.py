@@ -135,7 +135,8 @@ def _pack_task(
             for rank, (window, sequence_id) in enumerate(zip(group, sequence_ids)):
                 offset = 0
                 for length, doc, start in window.pieces:
-                    places.append((doc, start, length, sequence_id, offset, window.tier, step, rank))
+                    place = sequence_id, offset, window.tier, step, rank
+                    places.append((doc, start, length, *place))
                     offset += length
         yield _piece_rows(pool["key"], ids, places)
 

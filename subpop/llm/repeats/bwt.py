@@ -1,8 +1,8 @@
 """Which suffixes of a block agree on a minimum length, from its Burrows-Wheeler transform.
 
 Extending all suffix-array intervals backwards, breadth first, meets the common prefixes of
-neighbouring suffixes by increasing value (Beller, Gog, Ohlebusch and Schnattinger, 2013). Stopped at
-the minimum length, it leaves open exactly the neighbours that share at least that much.
+neighbouring suffixes by increasing value (Beller, Gog, Ohlebusch and Schnattinger, 2013). Stopped
+at the minimum length, it leaves open exactly the neighbours that share at least that much.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from subpop.llm.arrays import changes, offsets_of
 
 
 def prefix_classes(data: np.ndarray, length: int) -> np.ndarray:
-    """A number for each position, equal for two exactly if the same ``length`` bytes start there."""
+    """A number for each position; two are equal if the same ``length`` bytes start there."""
     alphabet = np.cumsum(np.bincount(data, minlength=256) > 0, dtype=np.uint16)
     symbols = np.append(alphabet.take(data), np.uint16(0))
     suffixes = suffix_array(symbols, length)

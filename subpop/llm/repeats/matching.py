@@ -1,8 +1,9 @@
 """Bring the segments of each group together and find their repeated windows in a transform.
 
 A window that is repeated within its group is settled. One that comes first in a *partial* group may
-still be in an earlier document of another part, so it is dealt once more, by its own hash, and meets
-its equals in a second transform. However common a passage is, each part sends it on only once.
+still be in an earlier document of another part, so it is dealt once more, by its own hash, and
+meets its equals in a second transform. However common a passage is, each part sends it on only
+once.
 """
 
 from __future__ import annotations
@@ -21,9 +22,8 @@ from subpop.llm.repeats.routing import STRETCH, is_partial, substring_hashes
 from subpop.llm.texts import Texts, rebatch
 
 # Where a piece of content lies in its text. A row without content holds settled spans.
-_SEGMENTS = (
-    "`group` bigint, doc bigint, row bigint, spans array<struct<start: int, end: int>>, content binary"
-)
+_SPANS = "array<struct<start: int, end: int>>"
+_SEGMENTS = f"`group` bigint, doc bigint, row bigint, spans {_SPANS}, content binary"
 
 # A block this small stays in a processor's cache, and its suffixes are sorted in three passes.
 _BLOCK_BYTES = 52 << 10
@@ -38,7 +38,8 @@ def repeated_spans(routed: DataFrame, length: int, tasks: int) -> DataFrame:
         return ordered.mapInArrow(partial(match, length=length), _SEGMENTS)
 
     segments = routed.mapInArrow(partial(_cut_segments, length=length), _SEGMENTS)
-    return by_group(by_group(segments, _match_segments), _match_windows).select("doc", "row", "spans")
+    matched = by_group(by_group(segments, _match_segments), _match_windows)
+    return matched.select("doc", "row", "spans")
 
 
 def _cut_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -100,7 +101,7 @@ class _Windows:
         return _segment_rows(rows, self._block, segment, spans, pa.nulls(len(rows), pa.binary()))
 
     def unsettled(self, in_part: np.ndarray) -> pa.RecordBatch:
-        """The other windows of the flagged segments, in a row for each distinct window of a text."""
+        """The flagged segments' other windows, in a row for each distinct window of a text."""
         chosen = np.flatnonzero(~self.repeated & in_part[self._segment])
         rows = self._block["row"].to_numpy()[self._segment[chosen]]
         order = np.lexsort((self._starts(chosen), rows, self._classes[chosen]))

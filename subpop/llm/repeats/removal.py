@@ -21,7 +21,7 @@ TEXT_BYTES_PER_TASK = Limit("spark.subpop.llm.textBytesPerTask", 16 << 20)
 def find_repeats(
     docs: DataFrame, search: Search = Search(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """Add ``repeats``: the longest runs ``(start, end)`` of UTF-8 bytes that lie in repeated windows.
+    """Add ``repeats``: the longest runs ``(start, end)`` of UTF-8 bytes in repeated windows.
 
     A window of ``search.length`` bytes is repeated if it also lies in a text with a smaller integer
     ``key``. So a text's own repetitions do not count, nor do those between rows with one key, and a
@@ -35,7 +35,8 @@ def find_repeats(
         F.col("doc").isNotNull() & (F.length("content") >= search.length)
     )
     size = searched.agg(F.sum(F.length("content"))).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / TEXT_BYTES_PER_TASK.get(spark)))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(size / TEXT_BYTES_PER_TASK.get(spark)))
 
     with freeing_shuffles(spark):
         routed = lookup(searched, route(searched, search, tasks), ["row"], "inner")
@@ -57,7 +58,7 @@ def remove_repeats(
 
     All rows and columns stay, though a text may become empty. A null text stays null.
     """
-    packed = docs.select(F.struct("*").alias("given"), F.col(key).alias("key"), F.col(text).alias("text"))
+    packed = docs.select(F.struct("*"), key, text).toDF("given", "key", "text")
 
     def shortened(content: Column) -> Column:
         def whole_characters(run: Column) -> Column:
@@ -65,7 +66,8 @@ def remove_repeats(
 
         return without_spans(content, let(F.transform("repeats", whole_characters), merge_spans))
 
-    given = F.col("given").withField(text, let(F.col("text").cast("binary"), shortened).cast("string"))
+    kept = let(F.col("text").cast("binary"), shortened).cast("string")
+    given = F.col("given").withField(text, kept)
     return find_repeats(packed, search, "key").select(given.alias("given")).select("given.*")
 
 

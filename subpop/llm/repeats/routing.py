@@ -2,8 +2,8 @@
 
 A window's *anchor* is the least hash among its shorter substrings, so equal windows have equal
 anchors and neighbouring windows mostly share one. Windows whose anchor is in no other text cannot
-repeat. The others are grouped by where the anchor lies in one chosen text, its owner. All anchors of
-a copied passage have the same owner, so the passage travels in one piece.
+repeat. The others are grouped by where the anchor lies in one chosen text, its owner. All anchors
+of a copied passage have the same owner, so the passage travels in one piece.
 
 The occurrences of a very common anchor are split over several groups, which are marked *partial*.
 """
@@ -25,6 +25,13 @@ from subpop.llm.texts import Texts, rebatch
 STRETCH = np.dtype([("key", "<u8"), ("row", "<u8"), ("start", "<i4"), ("windows", "<u2")])
 
 _MOST_WINDOWS = 1024
+
+# Anchors with up to so many occurrences are grouped alike, which keeps their passages whole.
+_FEW_OCCURRENCES = 64
+
+# Long texts are salted, and their stretches joined, in sections of two to this power bytes.
+_SECTION_BITS = 15
+
 _BATCH_BYTES, _PILE_BYTES = 16 << 20, 48 << 20
 
 
@@ -144,7 +151,7 @@ def _shed(stretches: np.ndarray, most: int, search: Search) -> tuple[np.ndarray,
 
 
 def _group(stretches: np.ndarray, search: Search, complete: bool) -> np.ndarray:
-    """Replace anchors by groups. If these are all occurrences, drop the anchors of a single text."""
+    """Replace anchors by groups. Given all occurrences, drop the anchors of a single text."""
     stretches = stretches.take(np.argsort(stretches["key"]))
     if complete:
         offsets = runs(stretches["key"])
@@ -158,9 +165,10 @@ def _group(stretches: np.ndarray, search: Search, complete: bool) -> np.ndarray:
     load = sums(stretches["windows"].astype(np.int64) + search.length, offsets)
     salt_bits = _bit_length(load // search.group_bytes)
     # The more occurrences share a group, the shorter the part of the owner that it may cover.
-    region_bits = _bit_length(search.group_bytes // np.maximum(np.diff(offsets) >> salt_bits, 64) // 2)
+    sharers = np.maximum(np.diff(offsets) >> salt_bits, _FEW_OCCURRENCES)
+    region_bits = _bit_length(search.group_bytes // sharers // 2)
 
-    section = mix(stretches["row"] + (stretches["start"] >> 16).astype(np.uint64))
+    section = mix(stretches["row"] + (stretches["start"] >> _SECTION_BITS).astype(np.uint64))
     salt = section >> (64 - salt_bits[anchor]).astype(np.uint64)
     order = np.lexsort((stretches["start"], section, anchor))
     stretches, section, shares = stretches.take(order), section[order], runs(anchor, salt[order])
@@ -178,7 +186,8 @@ def _gather_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered = _join_neighbours(np.concatenate([gathered, arrived]))
     offsets = runs(gathered["row"])
     rows = gathered["row"][offsets[:-1]].view(np.int64)
-    yield pa.record_batch({"row": rows, "stretches": Texts.of_numbers(gathered, offsets).to_arrow()})
+    blobs = Texts.of_numbers(gathered, offsets).to_arrow()
+    yield pa.record_batch({"row": rows, "stretches": blobs})
 
 
 def _join_neighbours(stretches: np.ndarray) -> np.ndarray:
@@ -186,7 +195,7 @@ def _join_neighbours(stretches: np.ndarray) -> np.ndarray:
     stretches = stretches.take(np.lexsort([stretches[name] for name in ("start", "key", "row")]))
     stretches = stretches.compress(changes(stretches))
     starts = stretches["start"]
-    opens = changes(stretches["row"], stretches["key"], starts >> 15)
+    opens = changes(stretches["row"], stretches["key"], starts >> _SECTION_BITS)
     opens[1:] |= starts[1:] != (starts + stretches["windows"])[:-1]
     joined = stretches.compress(opens)
     joined["windows"] = sums(stretches["windows"], np.append(np.flatnonzero(opens), len(opens)))

@@ -1,8 +1,8 @@
 """Find and mask credentials, by known shapes and by entropy, with built-in expressions only.
 
-Besides the ``SHAPES``, every long stretch of token characters is a candidate. It is a secret if, for
-a character class that holds all of it, some window reaches that class's Shannon entropy, unless the
-allow-list matches it. The allow-list never suppresses a known shape.
+Besides the ``SHAPES``, every long stretch of token characters is a candidate. It is a secret if,
+for a character class that holds all of it, some window reaches that class's Shannon entropy, unless
+the allow-list matches it. The allow-list never suppresses a known shape.
 """
 
 from __future__ import annotations
@@ -62,9 +62,12 @@ CLASSES = (
     CharacterClass(ascii_letters + digits + "+/_-", 20, 3.8),
 )
 
+_WORD = "[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])"
+_SEPARATOR_AND_VERSION = "[+/_-](?:[A-Za-z]?[0-9]*+(?![A-Za-z]))?"
+
 # Words, names and paths; numbers; UUIDs; placeholders and spelled-out alphabets.
 ALLOW_LIST = (
-    "^(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+(?![a-z0-9])|[+/_-][A-Za-z]?[0-9]*+(?![A-Za-z])|[+/_-])++[0-9]*$",
+    f"^(?:{_WORD}|{_SEPARATOR_AND_VERSION})++[0-9]*$",
     "^[0-9+/_-]+$",
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",
     "(?i)example|placeholder|changeme|abcdefgh|01234567",
@@ -132,9 +135,11 @@ def peak_entropy(string: Column, alphabet: str, window: int) -> Column:
             - F.when(leaving >= 0, gains[counts[leaving] - 1]).otherwise(0.0)
             + gains[counts[entering] - (leaving == entering).cast("int")]
         )
-        counts = F.transform(
-            counts, lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int")
-        )
+
+        def recount(count: Column, code: Column) -> Column:
+            return count + (code == entering).cast("int") - (code == leaving).cast("int")
+
+        counts = F.transform(counts, recount)
         return state(counts, total, F.least(before["lowest"], F.when(at >= window - 1, total)))
 
     empty = state(F.array_repeat(F.lit(0), len(alphabet)), F.lit(0.0), F.lit(terms[window]))
@@ -176,7 +181,8 @@ def _spans(text: Column, rank: int, pattern: str, accepts: Callable[[Column], Co
 
     def span(match: Column, end: Column) -> Column:
         start = (end - match["length"]).alias("start")
-        return F.when(match["accepted"], F.struct(start, F.lit(rank).alias("rank"), end.alias("end")))
+        found = F.struct(start, F.lit(rank).alias("rank"), end.alias("end"))
+        return F.when(match["accepted"], found)
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))

@@ -100,7 +100,7 @@ def _even_parts(totals: np.ndarray, parts: int) -> np.ndarray:
 def _deal(
     batches: Iterator[pa.Array], supplies: np.ndarray, demands: np.ndarray, seed: int
 ) -> Iterator[pa.Array]:
-    """Find the cell of each row id. ``demands`` has a row for each shard, a column for each cell."""
+    """Find the cell of each row id. ``demands`` has a row of cell sizes for each shard."""
     first_slots = (np.cumsum(demands, axis=1) - demands).ravel()
     current, targets = None, None
     for batch in batches:

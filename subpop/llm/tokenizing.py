@@ -1,4 +1,4 @@
-"""Token ids by the ``tokenizers`` library, which is asked once for each word rather than each use."""
+"""Token ids by the ``tokenizers`` library, asked once for each word rather than each use."""
 
 from __future__ import annotations
 

@@ -62,9 +62,10 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100) ->
 def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     """A row for each page that :func:`archive_pages` stored.
 
-    It has ``page_id``, ``payload_bytes``, ``payload_digest`` (hexadecimal SHA-256), ``record_type``,
-    ``refers_to`` (a page id), ``url`` and ``payload``. A response's size and digest are taken from
-    the bytes that were read; a revisit has no payload and states those of its response.
+    It has ``page_id``, ``payload_bytes``, ``payload_digest`` (hexadecimal SHA-256),
+    ``record_type``, ``refers_to`` (a page id), ``url`` and ``payload``. A response's size and
+    digest are taken from the bytes that were read; a revisit has no payload and states those of its
+    response.
     """
     records = read_warc(spark, path, headers=[_PAGE_ID, _REFERS_TO_PAGE, _PAYLOAD_LENGTH])
     payload = F.when(F.col("record_type") == RESPONSE, F.col("payload"))
@@ -82,4 +83,5 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
 
 def _response_id(page_id: str) -> Column:
     """An id that a revisit can work out by itself; null, and so a random one, without a page id."""
-    return F.concat(F.lit("<urn:sha256:"), F.lower(F.hex("digest")), F.lit(":"), page_id, F.lit(">"))
+    digest = F.lower(F.hex("digest"))
+    return F.concat(F.lit("<urn:sha256:"), digest, F.lit(":"), page_id, F.lit(">"))

@@ -62,7 +62,8 @@ def base_measures(text: str | None) -> tuple[int, ...]:
 
 
 def shaped_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "(?ai)(password|passwd|secret|token|api_?key)"
+    assignment = names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     shapes = [
         ("assign", assignment, 2, 6),
         ("access", "AKIA[A-Z0-9]+", 0, 20),

@@ -41,20 +41,21 @@ def merged_one_by_one(word):
 @settings(deadline=None)
 @given(st.lists(st.lists(st.integers(0, 1), min_size=1, max_size=20), max_size=8))
 def test_the_index_merges_as_one_pair_at_a_time_would(words):
-    index = PairIndex(np.array(sum(words, []), np.int32), offsets_of([*map(len, words)]), Merges.of(RULES))
-    tokens, counts = index.merge_all()
+    symbols, offsets = np.array(sum(words, []), np.int32), offsets_of([*map(len, words)])
+    tokens, counts = PairIndex(symbols, offsets, Merges.of(RULES)).merge_all()
     expected = [merged_one_by_one(word) for word in words]
     assert (tokens.tolist(), counts.tolist()) == (sum(expected, []), [*map(len, expected)])
 
 
 @pytest.mark.parametrize("index_bytes", [2000, 8 << 20])
-def test_odd_texts_encode_as_in_the_library_and_come_back(crowded, vocabulary, library, index_bytes):
+def test_odd_texts_match_the_library_and_come_back(crowded, vocabulary, library, index_bytes):
     chance = random.Random(0)
     parts = [*"''' \n\t\xa0\x1f\x85stdmaé1²!😀", "re", "ll", "ve", "  ", "<|endoftext|>", "<|"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(1500)]
     texts += ["".join(map(chr, chance.sample([*range(0xD800), *range(0xE000, 0x20000)], 3000)))]
     texts += [*AWKWARD, "<|endof", "text|>", "=" * 100_001, " " * 5000, prose(0, 150_000)]
-    coded = bpe.encode(crowded(texts, "ids", "decoded").coalesce(2), vocabulary, index_bytes=index_bytes)
+    docs = crowded(texts, "ids", "decoded").coalesce(2)
+    coded = bpe.encode(docs, vocabulary, index_bytes=index_bytes)
     rows = bpe.decode(coded, vocabulary).collect()
     assert len(rows) == len(texts) and rows[0]["a.b"] == "a.b"
     for row in rows:
@@ -65,7 +66,8 @@ def test_any_ids_decode_as_in_the_library(table, vocabulary, library):
     chance = random.Random(1)
     lists = [chance.choices([*range(94, 256), 300, 50256, 99_999], k=n % 9) for n in range(400)]
     rows = [(number, np.array(ids, ID).tobytes()) for number, ids in enumerate(lists)]
-    decoded = sorted(bpe.decode(table([*rows, (400, None)], "n int, ids binary"), vocabulary).collect())
+    coded = table([*rows, (400, None)], "n int, ids binary")
+    decoded = sorted(bpe.decode(coded, vocabulary).collect())
     expected = library.decode_batch([*lists, []], skip_special_tokens=False)
     assert [row.decoded for row in decoded] == expected
 

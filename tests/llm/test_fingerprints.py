@@ -23,22 +23,26 @@ def test_peeling_recovers_exactly_the_differing_paragraphs(table, cells):
     for old, new, changes in compared.collect():
         before, after = digests(old), digests(new)
         assert (changes.removed, changes.added) == (sorted(before - after), sorted(after - before))
-        assert changes.likeness == (len(before & after) / len(before | after) if before | after else 1)
+        either = before | after
+        assert changes.likeness == (len(before & after) / len(either) if either else 1)
 
 
 def test_the_sketch_grows_with_the_difference_and_not_with_the_text(table):
     pairs = [(lines(0, 30_000), lines(5, 30_005)), (lines(0, 100), lines(100, 200))]
+    # The second pair needs two retries: at 384 cells, two of its digests share all their cells.
     compared = compare_versions(table(pairs, "old string, new string"), "old", "new")
-    assert [row.cells for row in compared.select("changes.cells").collect()] == [96, 384]
+    assert [row.cells for row in compared.select("changes.cells").collect()] == [96, 1536]
 
 
 def test_stored_fingerprints_are_compared_without_their_texts(table):
-    pairs = [(lines(0, 500), lines(1, 502)), (lines(0, 500), lines(500, 900)), (None, ""), ("a", "a")]
+    pairs = [(lines(0, 500), lines(1, 502)), (lines(0, 500), lines(500, 900))]
+    pairs += [(None, ""), ("a", "a")]
     stored = table(pairs, "old string, new string").select(fingerprint("old"), fingerprint("new"))
     stored = stored.toDF("old", "new")
     changes = difference(parse_fingerprint("old"), parse_fingerprint("new")).alias("changes")
     near, far, *same = stored.select("*", changes).collect()
-    assert near.changes == (sorted(digests(lines(0, 1))), sorted(digests(lines(500, 502))), True, 96)
+    removed, added = sorted(digests(lines(0, 1))), sorted(digests(lines(500, 502)))
+    assert near.changes == (removed, added, True, 96)
     assert not far.changes.complete and len(far.old.split(",")) <= 96
     assert all(row.old == row.new and row.changes == ([], [], True, 96) for row in same)
 

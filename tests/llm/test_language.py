@@ -16,7 +16,8 @@ SYLLABLES = {"ab": "ta ne ri so", "ba": "at en ir os", "cy": "да не ко р
 
 @pytest.fixture
 def learn(table):
-    return lambda rows, **options: learn_profiles(table(rows, "lang string, text string"), **options)
+    columns = "lang string, text string"
+    return lambda rows, **options: learn_profiles(table(rows, columns), **options)
 
 
 def plain_vector(text, space):
@@ -41,7 +42,7 @@ def test_prototypes_and_scores_equal_plain_binding_and_bundling(learn, docs_of):
 
 def test_unseen_texts_are_recognized_by_all_of_their_letters(learn, docs_of):
     profiles = learn([(lang, prose(0, 400, parts)) for lang, parts in SYLLABLES.items()])
-    texts = {prose(seed, 15, parts): lang for lang, parts in SYLLABLES.items() for seed in range(1, 20)}
+    texts = {prose(n, 15, parts): lang for lang, parts in SYLLABLES.items() for n in range(1, 20)}
     texts[prose(1, 2000, SYLLABLES["ab"]) + " " + prose(2, 200_000, SYLLABLES["cy"])] = "cy"
     found = identify_language(docs_of(texts), profiles).collect()
     assert {row.text: row.lang_pred for row in found} == texts

@@ -34,13 +34,18 @@ def gapless_total(pieces, position):
 
 @pytest.mark.parametrize(
     ("name", "word_by_word", "memo_bytes"),
-    [(jobs.PACKING_TOKENIZER, True, 10**6), (jobs.PACKING_TOKENIZER, True, 20_000), (jobs.BYTE_TOKENIZER, False, 0)],
+    [
+        (jobs.PACKING_TOKENIZER, True, 10**6),
+        (jobs.PACKING_TOKENIZER, True, 20_000),
+        (jobs.BYTE_TOKENIZER, False, 0),
+    ],
 )
 def test_ids_are_those_of_the_library(docs_of, monkeypatch, name, word_by_word, memo_bytes):
     monkeypatch.setattr(tokenizing, "_CHUNK_BYTES", 3000)
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", memo_bytes)
     texts = [*corpus(), "x" * 4000, " " * 4000, None]
-    tokenized = tokenizing.tokenize(docs_of(texts).coalesce(1), tokenizer_file(name), "text", word_by_word)
+    docs = docs_of(texts).coalesce(1)
+    tokenized = tokenizing.tokenize(docs, tokenizer_file(name), "text", word_by_word)
     found = sorted(tokenized.select("doc_id", id_list("ids")).collect())
     assert [ids for _, ids in found] == library_ids(name, texts)
 
@@ -72,7 +77,8 @@ def test_the_sequences_of_a_step_share_a_tier_and_cost_about_the_same():
 
 def test_odd_rows_are_packed_whole_in_several_pools(crowded):
     texts = [*AWKWARD, prose(0, 30_000)]
-    tokenized = tokenizing.tokenize(crowded(texts, "ids", "offset"), tokenizer_file(jobs.BYTE_TOKENIZER))
+    docs = crowded(texts, "ids", "offset")
+    tokenized = tokenizing.tokenize(docs, tokenizer_file(jobs.BYTE_TOKENIZER))
     pieces = pack(tokenized, 7, tiers=(16, 64), pool_tokens=100).collect()
     by_doc = grouped(pieces, "doc_id", "start")
     for doc, ids in enumerate(library_ids(jobs.BYTE_TOKENIZER, texts)):

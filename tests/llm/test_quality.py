@@ -11,12 +11,13 @@ from tests.llm.made_up_texts import corpus, prose
 BASE_MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 GOOD = prose(1, 200)
 WORDS = GOOD.split()
+VERSES = [prose(seed, 30).replace("\n", " ") for seed in range(9)]
 
 # Texts that are spoiled on purpose, each in one way.
 SPOILED = {
     Rule.TOO_SHORT: " ".join(WORDS[:19]),
     Rule.REPEATED_PASSAGES: " ".join(WORDS + WORDS[:40]),
-    Rule.REPEATED_LINES: "\nsing this again\n".join(prose(n, 30).replace("\n", " ") for n in range(9)),
+    Rule.REPEATED_LINES: "\nsing this again\n".join(VERSES),
     Rule.STUTTERING: " ".join(f"{word} {word}" for word in WORDS),
     Rule.MANY_SYMBOLS: " #".join(WORDS),
     Rule.SHOUTING: GOOD.upper(),
@@ -31,7 +32,8 @@ def test_measurements_equal_plain_counting(docs_of):
     eight = "a b c d e f g h"
     texts = [*corpus(), *SPOILED.values(), eight, eight, f"{eight} x\n{eight}", "a " * 8, "a " * 9]
     texts.append(prose(2, 100_000) + GOOD + "\n" + GOOD)
-    found = sorted(quality.evaluate_rules(docs_of(texts)).select("doc_id", *BASE_MEASURES).collect())
+    ledger = quality.evaluate_rules(docs_of(texts))
+    found = sorted(ledger.select("doc_id", *BASE_MEASURES).collect())
     assert [row[1:] for row in found] == [brute_force.base_measures(text) for text in texts]
 
 
@@ -47,8 +49,9 @@ def test_policies_are_applied_to_the_stored_ledger(docs_of, tmp_path):
     ledger = quality.write_ledger(docs_of(texts), str(tmp_path / "ledger"))
     assert "text" not in ledger.columns
     for policy, kept in [(BASE_POLICY, 4), (CURRENT_POLICY, 2)]:
-        judged = quality.apply_policy(ledger, policy).where("kept").select("doc_id", "policy_version")
-        assert sorted(judged.collect()) == [(doc, policy.version) for doc in range(kept)]
+        judged = quality.apply_policy(ledger, policy).where("kept")
+        found = judged.select("doc_id", "policy_version").collect()
+        assert sorted(found) == [(doc, policy.version) for doc in range(kept)]
 
 
 def test_ablations_equal_judging_again_without_each_rule(spark):
@@ -70,7 +73,8 @@ def test_other_columns_stay_and_no_rows_give_none(crowded, docs_of):
     assert sorted(kept.collect()) == sorted(docs.collect())[:2]
     assert crowded.untouched(quality.evaluate_rules(docs))
     nothing = quality.evaluate_rules(docs_of([]))
-    assert nothing.collect() == [] and {row[1:] for row in quality.ablate(nothing).collect()} == {(0,) * 5}
+    assert nothing.collect() == []
+    assert {row[1:] for row in quality.ablate(nothing).collect()} == {(0,) * 5}
 
 
 @pytest.fixture(scope="module")

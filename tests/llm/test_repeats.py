@@ -84,8 +84,8 @@ def test_the_threshold_document_borders_and_odd_keys(table):
 
 def test_very_long_and_periodic_texts(table):
     long = prose(3, 40_000)
-    rows = [(0, long), (1, long[5:] + "=" * 200_000), (2, "=" * 150_000), (3, "ab" * 50_000 + "=" * 50)]
-    assert_exact(table, rows)
+    texts = [long, long[5:] + "=" * 200_000, "=" * 150_000, "ab" * 50_000 + "=" * 50]
+    assert_exact(table, list(enumerate(texts)))
 
 
 def test_a_passage_in_every_document_fills_no_group(table):

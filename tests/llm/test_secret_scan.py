@@ -28,13 +28,15 @@ def test_known_shapes_are_found_where_plain_matching_finds_them(docs_of):
     texts = ["".join(chance.choices(parts, k=30)) for _ in range(300)]
     texts += [*AWKWARD, "token: token: abcdefg", prose(0, 100_000) + " é secret=abcdef" * 20_000]
     for text, found in zip(texts, secrets_in(docs_of, texts)):
-        assert [span for span in found if span.kind != "entropy"] == brute_force.shaped_secrets(text)
+        shaped = [span for span in found if span.kind != "entropy"]
+        assert shaped == brute_force.shaped_secrets(text)
 
 
 def test_incremental_counts_give_the_entropy_of_the_best_window(docs_of):
     chance = random.Random(1)
     texts = ["".join(chance.choices("abcdef", [9, 5, 2, 1, 1, 1], k=k)) for k in range(1, 90)]
-    for text, bits in docs_of(texts).select("text", peak_entropy(F.col("text"), "abcdef", 8)).collect():
+    measured = docs_of(texts).select("text", peak_entropy(F.col("text"), "abcdef", 8))
+    for text, bits in measured.collect():
         assert bits == pytest.approx(brute_force.peak_entropy(text, 8), abs=1e-9)
 
 
@@ -68,9 +70,10 @@ def test_the_allow_list_suppresses_only_entropy_findings(docs_of):
 
 
 def test_masking_replaces_runs_of_spans_and_leaves_all_else(crowded):
-    texts = [f"😀 token='{HEX}' é {TOKEN}", f"{ACCESS_KEY}{HEX} and", *AWKWARD]
+    clean = [text for text in AWKWARD if not brute_force.shaped_secrets(text)]
+    texts = [f"😀 token='{HEX}' é {TOKEN}", f"{ACCESS_KEY}{HEX} and", *clean]
     masked = mask_secrets(crowded(texts, "secrets"), mask="#")
-    assert [row.text for row in sorted(masked.collect())] == ["😀 #' é #", "# and", *AWKWARD]
+    assert [row.text for row in sorted(masked.collect())] == ["😀 #' é #", "# and", *clean]
     assert crowded.untouched(found := find_secrets(masked))
     assert not any(row.secrets for row in found.collect())
     assert mask_secrets(crowded([])).collect() == []

@@ -16,7 +16,8 @@ from subpop.llm.warc.records import DamagedArchive, RecordReader, gzip_record
 from subpop.llm.warc.source import WarcWriter
 from tests.compare import assert_same_rows
 
-BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\n", random.Random(0).randbytes(70_000), b"a" * 3_000_000, b"end"]
+NOISE = random.Random(0).randbytes(70_000)
+BLOCKS = [b"", b"\r\n\r\nWARC/1.1\r\n", NOISE, b"a" * 3_000_000, b"end"]
 MEMBERS = [gzip_record([("WARC-Type", f"kind{n}")], block, 1) for n, block in enumerate(BLOCKS)]
 PLAIN = gzip.decompress(b"".join(MEMBERS))
 LAYOUTS = {
@@ -31,21 +32,22 @@ LAYOUTS = {
 @pytest.mark.parametrize("wanted", [(), (0, 2, 4), (1, 3), range(5)])
 def test_any_blocks_can_be_read_or_passed_over(layout, wanted):
     reader = RecordReader(io.BytesIO(LAYOUTS[layout]))
-    found = [(headers["warc-type"], n in wanted and reader.block()) for n, headers in enumerate(reader)]
+    found = [(head["warc-type"], n in wanted and reader.block()) for n, head in enumerate(reader)]
     assert found == [(f"kind{n}", n in wanted and block) for n, block in enumerate(BLOCKS)]
 
 
-@pytest.mark.parametrize("content", [*(data[:50_000] for data in LAYOUTS.values()), b"no\r\n\r\narchive"])
+@pytest.mark.parametrize("content", [*LAYOUTS.values(), b"no\r\n\r\narchive"], ids=len)
 def test_a_damaged_file_is_an_error(content):
     with pytest.raises(DamagedArchive):
-        list(RecordReader(io.BytesIO(content)))
+        list(RecordReader(io.BytesIO(content[:50_000])))
 
 
 def test_a_payload_that_is_filtered_out_is_never_inflated(spark, tmp_path):
     spoiled = MEMBERS[2][:20_000] + bytes(len(MEMBERS[2]) - 20_000)
     (tmp_path / "a.warc.gz").write_bytes(MEMBERS[1] + spoiled + MEMBERS[4])
     records = read_warc(spark, str(tmp_path))
-    assert [row.payload for row in records.where("record_type != 'kind2'").collect()] == BLOCKS[1::3]
+    others = records.where("record_type != 'kind2'").collect()
+    assert [row.payload for row in others] == BLOCKS[1::3]
     assert read_warc(spark, str(tmp_path), payloads=False).count() == 3
     with pytest.raises(Exception, match="a.warc.gz"):
         records.collect()
@@ -70,7 +72,8 @@ def test_pushed_filters_keep_the_rows_that_spark_would_keep(spark, table, tmp_pa
 
 
 def test_files_of_a_lost_task_never_appear(spark, tmp_path):
-    writer, batch = WarcWriter(str(tmp_path), 1000, 1), pa.record_batch({"record_type": ["metadata"]})
+    writer = WarcWriter(str(tmp_path), 1000, 1)
+    batch = pa.record_batch({"record_type": ["metadata"]})
     _, second_attempt = writer.write([batch]), writer.write([batch])
     writer.commit([second_attempt])
     assert read_warc(spark, str(tmp_path)).count() == 1
@@ -81,7 +84,8 @@ def test_equal_payloads_are_stored_once(spark, table, tmp_path, as_if_huge):
     pages = [(5, big), (3, big), (3, big), (None, big), (7, small), (8, small), (9, None), (10, "")]
     pages += [(11, long), *((number, big) for number in range(100, 700))]
     rows = [(page, None if page == 9 else "http://a\r\nb: c", html, "x") for page, html in pages]
-    archive_pages(table(rows, "page_id bigint, url string, html string, digest string"), str(tmp_path))
+    given = table(rows, "page_id bigint, url string, html string, digest string")
+    archive_pages(given, str(tmp_path))
 
     expected = []
     for page, html in pages:
@@ -89,7 +93,7 @@ def test_equal_payloads_are_stored_once(spark, table, tmp_path, as_if_huge):
         stored = ("revisit", 3, None) if html == big and page != 3 else ("response", None, payload)
         expected.append((page, len(payload), hashlib.sha256(payload).hexdigest(), *stored))
     assert_same_rows(archived_pages(spark, str(tmp_path)).drop("url"), expected)
-    ids = read_warc(spark, str(tmp_path)).agg(F.collect_set("refers_to"), F.collect_set("record_id"))
+    ids = read_warc(spark, str(tmp_path)).agg(*map(F.collect_set, ["refers_to", "record_id"]))
     referred, present = map(set, ids.first())
     assert len(referred) == 1 and referred < present
 
