@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Every stage takes ``(spark, docs, data_dir)`` and works on all rows of ``docs``. All but the last
-return the columns of the documents table and drop any others. An empty table passes through them all.
+return the columns of the documents table and drop any others. An empty table passes through them
+all.
 """
 
 from __future__ import annotations
