@@ -110,7 +110,7 @@ def likelihood_ratio_test(
 
 
 def _by_chance(fits: DataFrame, statistic: float) -> Row:
-    """How many replicates were fitted and converged, their greatest gain, and how many reach ours."""
+    """The fitted and the converged replicates, their greatest gain, and how many reach ours."""
     gain = 2 * (F.max("log_likelihood") - F.min_by("log_likelihood", F.array_size("means")))
     replicates = fits.groupBy("replicate").agg(
         F.bool_and(F.col("status") == status.FITTED).alias("fitted"),

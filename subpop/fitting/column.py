@@ -74,7 +74,7 @@ class ValueColumn(Fittable):
     def of_subsets(
         cls, df: DataFrame, column: str, part: Column, subsets: Sequence[list[int]]
     ) -> list[ValueColumn]:
-        """A column for each subset of a few numbered parts, such as folds, from two scans in all."""
+        """A column for each subset of a few numbered parts, such as folds, from two scans."""
         values, x = finite_values(df, column, [part.alias("part")]), F.col("x")
         chosen = [F.col("part").isin(subset) for subset in subsets]
         whole, *profiles = values.agg(

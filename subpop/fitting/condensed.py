@@ -1,8 +1,8 @@
 """Fits that see values only through a summary of fixed size, which is never refined.
 
-Cells are cut at quantiles, so they are fine wherever values are dense, at any scale and whatever the
-outliers. Each quantile value has a cell to itself, which isolates values that repeat often, and the
-tails are cut at distances that grow geometrically.
+Cells are cut at quantiles, so they are fine wherever values are dense, at any scale and whatever
+the outliers. Each quantile value has a cell to itself, which isolates values that repeat often, and
+the tails are cut at distances that grow geometrically.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ def condense(values: DataFrame, max_cells: int = MAX_CELLS) -> Cells | None:
 
 
 class CondensedColumn(Fittable):
-    """The finite values of a column as one summary, with up to six weighted points for each cell."""
+    """The finite values of a column as one summary, with up to six weighted points a cell."""
 
     def __init__(self, df: DataFrame, column: str, max_cells: int = MAX_CELLS) -> None:
         self._values = finite_values(df, column)
@@ -72,7 +72,8 @@ class Blocks(Fittable):
         counts, half = cells.sums[:, 0], cells.width / 2
         offsets, squares = cells.sums[:, 1:3].T / counts
         means = np.clip(cells.centre + offsets * half, cells.low, cells.high)
-        stds = np.minimum(np.sqrt(np.abs(squares - offsets**2)) * half, cells.high / 2 - cells.low / 2)
+        stds = np.sqrt(np.abs(squares - offsets**2)) * half
+        stds = np.minimum(stds, cells.high / 2 - cells.low / 2)
         with np.errstate(over="ignore"):
             return cls(np.column_stack([counts, means, stds**2]))
 
@@ -84,7 +85,8 @@ class Blocks(Fittable):
         rows = rows[np.argsort(rows[:, 1])]
         counts, places, _ = rows.T
         if len(rows) > max_blocks:
-            quantiles = np.quantile(places, _shares(max_blocks), weights=counts, method="inverted_cdf")
+            shares = _shares(max_blocks)
+            quantiles = np.quantile(places, shares, weights=counts, method="inverted_cdf")
             places = np.searchsorted(_cuts(quantiles), places, side="right")
         return Blocks(_pool(rows, np.unique(places, return_counts=True)[1]))
 
@@ -105,7 +107,8 @@ def _shares(max_cells: int) -> np.ndarray:
 
 def _cuts(quantiles: np.ndarray) -> np.ndarray:
     """Up to four cuts for each quantile; the first and last quantile are the extreme values."""
-    cuts, median = [quantiles, np.nextafter(quantiles, quantiles[-1])], quantiles[len(quantiles) // 2]
+    cuts = [quantiles, np.nextafter(quantiles, quantiles[-1])]
+    median = quantiles[len(quantiles) // 2]
     for inner, outer in (quantiles[[1, 0]], quantiles[[-2, -1]]):
         if far := outer / 2 - median / 2:
             near = (inner / 2 - median / 2) or far * 2.0**-52 or far

@@ -77,7 +77,7 @@ class _Sizes(NamedTuple):
 
 
 class Groups:
-    """Rows of ``keys``, a finite ``x`` and its ``_count``, with a ``profile`` row for each group."""
+    """Rows of ``keys``, a finite ``x`` and its ``_count``, and a ``profile`` of each group."""
 
     def __init__(
         self, values: DataFrame, keys: Sequence[str], profile: DataFrame, sizes: _Sizes
@@ -115,7 +115,9 @@ class Groups:
             "min_distinct": F.greatest(F.array_size("means"), F.lit(2)),
         }
         missing = {name: value for name, value in defaults.items() if name not in requests.columns}
-        rule = Rule(options.max_iterations, options.min_std_ratio, weights_only, options.accelerated)
+        rule = Rule(
+            options.max_iterations, options.min_std_ratio, weights_only, options.accelerated
+        )
         return self._run(requests.withColumns(missing), rule)
 
     def _run(self, requests: DataFrame, rule: Rule) -> DataFrame:

@@ -18,7 +18,8 @@ def interval_expectation(points: Points, steps: np.ndarray, parameters: Paramete
     expand = points.fits.expand
     with np.errstate(all="ignore"):
         stds, deviations = expand(parameters.stds), points.values - expand(parameters.means)
-        logs, pulls, variances = truncated_normal(np.abs(deviations) / stds, expand(steps) / 2 / stds)
+        halves = expand(steps) / 2 / stds
+        logs, pulls, variances = truncated_normal(np.abs(deviations) / stds, halves)
         logs += expand(np.log(parameters.weights))
         deviations -= np.sign(deviations) * pulls * stds
         return share_out(points, parameters, logs, deviations, variances * stds**2)
@@ -51,4 +52,5 @@ def _scaled_tail(z: np.ndarray) -> np.ndarray:
     """The probability of more than ``z``, which is not negative, times ``exp(z * z / 2)``."""
     squares = np.square(z)
     series = sum(weight / (squares + node) for weight, node in TAIL_TERMS)
-    return z * series + np.where(z < TAIL_POLE, np.exp(squares / 2) / (np.exp(z * TAIL_POLE) + 1), 0)
+    correction = np.exp(squares / 2) / (np.exp(z * TAIL_POLE) + 1)
+    return z * series + np.where(z < TAIL_POLE, correction, 0)

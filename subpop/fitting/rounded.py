@@ -109,7 +109,7 @@ def _fit_divided(parts: DataFrame, fits: DataFrame, threshold: float) -> DataFra
 
 
 class _State:
-    """Some fits as arrays. While one runs, ``total`` belongs to the model before its current one."""
+    """Some fits as arrays. While one runs, ``total`` belongs to its previous model."""
 
     COLUMNS = ("key", "step", "n", *Parameters._fields, "iterations", "total", "running")
 
@@ -138,7 +138,8 @@ class _State:
         lists = [pa.ListArray.from_arrays(offsets, numbers.T.ravel()) for numbers in self._models]
         running = np.isin(np.arange(len(self._fits)), self.running)
         fixed = self._fits.select(self.COLUMNS[:3]).columns
-        return pa.record_batch([*fixed, *lists, self._iterations, self._totals, running], self.COLUMNS)
+        columns = [*fixed, *lists, self._iterations, self._totals, running]
+        return pa.record_batch(columns, self.COLUMNS)
 
 
 def _unpack(fits: pa.RecordBatch) -> tuple[np.ndarray, Segments]:
@@ -174,6 +175,6 @@ def _advance_on_parts(
 ) -> Iterator[pa.RecordBatch]:
     for fits in batches:
         sums, segments = _unpack(fits)
-        state = _State(fits)
-        state.advance(Statistics(segments.sum(sums[0]), *pool(*np.split(sums[1:], 3), segments)), threshold)
+        state, moments = _State(fits), pool(*np.split(sums[1:], 3), segments)
+        state.advance(Statistics(segments.sum(sums[0]), *moments), threshold)
         yield state.rows()

@@ -42,9 +42,9 @@ def fit_from_random_starts(
 def split_and_merge(data: Fittable, fit: Fit, options: FitOptions = FitOptions()) -> list[Fit]:
     """Improve ``fit`` by the moves of Ueda, Nakano, Ghahramani and Hinton (2000).
 
-    A move merges two neighbouring components, splits another and refits. Every possible move gets
-    a short trial, the most promising ones run to the end, and the best is kept if it is clearly
-    more likely. The result is ``fit`` followed by the fit after each kept move. The search ends only
+    A move merges two neighbouring components, splits another and refits. Every possible move gets a
+    short trial, the most promising ones run to the end, and the best is kept if it is clearly more
+    likely. The result is ``fit`` followed by the fit after each kept move. The search ends only
     when no move gains; it must, since the floor on standard deviations bounds the likelihood.
     """
     trial_options = replace(options, max_iterations=_TRIAL_ITERATIONS)

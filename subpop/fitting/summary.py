@@ -100,14 +100,14 @@ def summarize_between(values: DataFrame, cuts: np.ndarray) -> DataFrame:
     """Like :func:`summarize`, with a cell from each of the ascending ``cuts`` up to the next."""
     strides = [1 << bit for bit in reversed(range(len(cuts).bit_length()))]
     bounds = small_table(values.sparkSession, [(cuts,)], "cuts array<double>").scalar()
-    index, start = F.col("_index"), F.col("_start")
+    index = F.col("_index")
+    start, end = F.get(bounds, index), F.get(bounds, index + 1)
     placed = values.select("x", F.lit(1.0).alias("_count"), F.lit(0).alias("_index"))
     for stride in strides:
         further = F.when(F.get(bounds, index + stride) <= F.col("x"), index + stride)
         placed = placed.withColumn("_index", further.otherwise(index))
     return (
-        placed.withColumn("_start", F.get(bounds, index))
-        .withColumn("_half", F.greatest(F.get(bounds, index + 1) / 2 - start / 2, F.lit(math.ulp(0))))
+        placed.withColumn("_half", F.greatest(end / 2 - start / 2, F.lit(math.ulp(0))))
         .withColumn("_centre", start + F.col("_half"))
         .withColumn("_offset", F.expr("(x - _centre) / _half"))
         .groupBy(index)

@@ -79,11 +79,15 @@ class FitOptions:
     A fit ends after the first iteration that changes the total log-likelihood by at most
     ``threshold``, or after ``max_iterations``. No standard deviation falls below ``min_std_ratio``
     times that of the data, which keeps a component that settles on one value finite.
+
+    Plain EM creeps along flat ridges and may stop well short of the top. If ``accelerated``, each
+    iteration on a summary or a group ends with a Newton step, which can replace thousands of them.
     """
 
     threshold: float = 0.1
     max_iterations: int = 1000
     min_std_ratio: float = 1e-6
+    accelerated: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.threshold < math.inf:

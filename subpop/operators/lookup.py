@@ -83,7 +83,7 @@ def shuffled_lookup(
     condition: Column | None = None,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """:func:`lookup` for facts that grow in step with the rows, and so are never worth measuring."""
+    """:func:`lookup` for facts that grow in step with the rows and are never broadcast."""
     hashed_key = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     if (busy := _busy_keys(rows, hashed_key)) is None:
         return _join(rows, facts.hint("merge"), keys, how, nulls_match, condition)

@@ -36,7 +36,7 @@ MAX_UNROLLED_COMPONENTS = 12
 UNROLLED_OWN_COMPONENTS = 5
 MAX_UNROLLED_TAILS = 5
 
-# Stands in for a log density in a row where all of them overflow. It orders the components that have
+# Stands in for a log density in a row where all of them overflow. It orders the components with
 # weight by their distance in standard deviations, so steeply that only the nearest get a share.
 _FAR_MERIT = "{log_peak} - 1e30 * coalesce(ln(abs(_x / 2 - {mean} / 2)) - ln({std}), 0)"
 
@@ -50,7 +50,8 @@ def score(df: DataFrame, column: str, model: Mixture) -> DataFrame:
     that is not selected.
 
     Beyond about 1e154 standard deviations from every mean, the log-likelihood is too low for a
-    double and is minus infinity. The value then goes to the component that is nearest by that measure.
+    double and is minus infinity. The value then goes to the component that is nearest by that
+    measure.
     """
     curves = [_Curve(*map(sql_double, c)) for c in zip(model.means, model.stds, model.log_peaks)]
     unrolled, further = curves[:MAX_UNROLLED_COMPONENTS], curves[MAX_UNROLLED_COMPONENTS:]
@@ -151,8 +152,8 @@ def _stages(unrolled: list[_Curve], further: str | None) -> list[dict[str, str]]
     """The SQL of the columns that lead from ``_x`` to the scores, stage by stage.
 
     Component j has the log density ``_log{j}``; the array ``_logs`` has those of the further ones.
-    ``_merit{j}`` equals it unless even the ``_best`` has overflowed. ``_odds{j}`` is the component's
-    density relative to the ``_greatest`` one, and ``_total`` the sum of all odds.
+    ``_merit{j}`` equals it unless even the ``_best`` has overflowed. ``_odds{j}`` is the
+    component's density relative to the ``_greatest`` one, and ``_total`` the sum of all odds.
     """
 
     def each(template: str, separator: str = ", ") -> str:

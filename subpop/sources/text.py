@@ -69,8 +69,8 @@ def load_value_files(
 ) -> LoadedValues:
     """Write the finite numbers to ``output/values``, and all other lines to ``output/quarantine``.
 
-    A ``strict`` load fails, before it writes any value, if a line is blank or malformed. The text is
-    read and parsed once; of a good line only the number is held until it is written.
+    A ``strict`` load fails, before it writes any value, if a line is blank or malformed. The text
+    is read and parsed once; of a good line only the number is held until it is written.
     """
     only_if_bad = {name: F.when(F.col("kind") != NUMBER, F.col(name)) for name in ("file", "line")}
     with cached(parse_lines(read_lines(spark, path)).withColumns(only_if_bad)) as parsed:

@@ -33,7 +33,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark release each query's shuffle files as it ends, for steps that store their result."""
+    """Have Spark release a query's shuffle files as it ends; for steps that store their result."""
     return overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 

@@ -61,6 +61,6 @@ def test_draws_follow_the_model_and_are_independent_and_repeatable(table):
     assert sorted(again.collect()) == ordered
 
 
-@pytest.mark.parametrize("job", [stored_models.component_overlap, stored_models.simulate_from_models])
-def test_no_models(spark, empty_dir, job):
-    assert job(spark, empty_dir).collect() == []
+def test_no_models(spark, empty_dir):
+    assert stored_models.component_overlap(spark, empty_dir).collect() == []
+    assert stored_models.simulate_from_models(spark, empty_dir).collect() == []

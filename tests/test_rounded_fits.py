@@ -37,7 +37,8 @@ def plain_fit(key, values, k, threshold):
     x, counts = (column[:, None] for column in np.unique(values, return_counts=True))
     previous = math.nan
     for iteration in itertools.count():
-        logs, inner_means, variances = integrate(*((x + d - means) / stds for d in (-step / 2, step / 2)))
+        low, high = (x - step / 2 - means) / stds, (x + step / 2 - means) / stds
+        logs, inner_means, variances = integrate(low, high)
         with np.errstate(divide="ignore"):
             logs += np.log(weights)
         totals = np.logaddexp.reduce(logs, axis=1, keepdims=True)
@@ -61,8 +62,8 @@ def test_intervals_of_any_width_and_distance():
     centre, half = np.meshgrid([0, 0.25, 1, 4, 9, 50], 2.0 ** np.arange(-30, 8, 2))
     with np.errstate(all="ignore"):
         logs, pulls, variances = truncated_normal(centre, half)
-    expected = integrate(centre - half, centre + half)
-    assert np.array([logs, centre - pulls, variances]) == pytest.approx(np.array(expected), abs=1e-9)
+    expected = np.array(integrate(centre - half, centre + half))
+    assert np.array([logs, centre - pulls, variances]) == pytest.approx(expected, abs=1e-9)
 
 
 def test_every_rounding_gauge_is_fitted(spark, data_dir):

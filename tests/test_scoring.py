@@ -66,7 +66,8 @@ def test_the_farthest_readings_are_the_least_likely(table):
     rows = [(7, number, x) for number, x in enumerate([1e141, 1e145, 1e150, 1e153])] * 2
     readings = table(rows, "series int, id int, x double")
     worst = anomalies.least_likely(readings, "x", MODEL, ["series"], "id", 3)
-    assert sorted(worst.select("anomaly_rank", "x").collect()) == [(1, 1e153), (2, 1e150), (3, 1e145)]
+    ranked = sorted(worst.select("anomaly_rank", "x").collect())
+    assert ranked == [(1, 1e153), (2, 1e150), (3, 1e145)]
 
 
 def test_unusable_values_get_null_scores(scores_of):
