@@ -64,11 +64,12 @@ def test_pushed_filters_keep_the_rows_that_spark_would_keep(spark, table, tmp_pa
         "record_type IN ('type0', 'type2') AND Label != 'a' AND target_uri LIKE 'http://1%'",
         "Label > 'b' AND target_uri NOT LIKE '%5.%' AND length(payload) > 9",
         "Label IS NULL",
+        "Label <=> 'a'",
         "true",
     ]:
         assert_same_rows(records.where(condition).select(*given.columns), given.where(condition))
     plan = records.where("Label <=> 'a'")._jdf.queryExecution().executedPlan().toString()
-    assert "EqualNullSafe(Label,a)" in plan and ") Filter" not in plan
+    assert "BatchScan warc" in plan and ") Filter" not in plan
 
 
 def test_files_of_a_lost_task_never_appear(spark, tmp_path):
