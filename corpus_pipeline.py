@@ -7,6 +7,8 @@ all.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,5 +75,18 @@ def run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFr
     return docs
 
 
+def main() -> None:
+    parser = ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    arguments = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus").config("spark.ui.enabled", "false").getOrCreate()
+    run(spark, arguments.data_dir, arguments.output)
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    main()
