@@ -26,7 +26,7 @@ from subpop.sources.workspace import checkpoint
 BLOCK_SHINGLES = Limit("spark.subpop.llm.blockShingles", 250_000)
 
 # What a document weighs besides its shingles, which bounds the documents of a tile as well.
-_DOC_WEIGHT = 256
+_DOC_WEIGHT = 512
 _SHINGLES_AT_ONCE = 2048
 
 

@@ -15,7 +15,7 @@ from subpop.settings import Limit
 from subpop.sources.workspace import freeing_shuffles
 
 # The bytes of text whose anchors, or whose segments, one task works on.
-TEXT_BYTES_PER_TASK = Limit("spark.subpop.llm.textBytesPerTask", 16 << 20)
+TEXT_BYTES_PER_TASK = Limit("spark.subpop.llm.textBytesPerTask", 8 << 20)
 
 
 def find_repeats(

@@ -32,7 +32,7 @@ _FEW_OCCURRENCES = 64
 # Long texts are salted, and their stretches joined, in sections of two to this power bytes.
 _SECTION_BITS = 15
 
-_BATCH_BYTES, _PILE_BYTES = 16 << 20, 48 << 20
+_BATCH_BYTES, _PILE_BYTES = 8 << 20, 16 << 20
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,7 @@ class Search:
     length: int = 50
     anchor_length: int = 24
     group_bytes: int = 256 << 10
-    batch_occurrences: int = 128
+    batch_occurrences: int = 64
 
     def __post_init__(self) -> None:
         if min(self.length, self.anchor_length, self.group_bytes, self.batch_occurrences) < 1:

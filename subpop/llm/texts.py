@@ -131,6 +131,12 @@ def valid_text(column: str | Column) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
+def release_memory() -> None:
+    """Hand freed memory back; a worker outlives its task, and would keep each allocator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     column: Column,
     function: Callable[[Texts], pa.Array],
@@ -143,6 +149,7 @@ def map_texts(
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in map(Texts.of, columns):
             yield from map(function, texts.chunks(chunk_bytes, row_bytes))
+            release_memory()
 
     # The optimizer would copy a deterministic call into each filter and function that uses it.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column)
@@ -151,12 +158,14 @@ def map_texts(
 def rebatch(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
     """Regroup rows so that each batch but the last has just reached ``size`` bytes of a column."""
     held, room = [], size
+    release_memory()
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
         offsets, first = offsets_of(lengths + ROW_BYTES), 0
         while (last := np.searchsorted(offsets, offsets[first] + room)) <= len(batch):
             yield pa.concat_batches([*held, batch[first:last]])
             held, room, first = [], size, last
+            release_memory()
         if first < len(batch):
             held.append(batch[first:])
             room -= offsets[-1] - offsets[first]

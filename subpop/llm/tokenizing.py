@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from subpop.llm.arrays import offsets_of
-from subpop.llm.texts import Texts, map_texts, valid_text
+from subpop.llm.texts import Texts, map_texts, release_memory, valid_text
 from subpop.llm.token_ids import ID, concatenate
 
-_CHUNK_BYTES = 8 << 20
+_CHUNK_BYTES = 3 << 20
 _MEMO_BYTES = 48 << 20
 _WORDS_PER_CALL = 256
 
@@ -41,6 +41,14 @@ def tokenize(
     return docs.withColumn("ids", map_texts(valid_text(text), encode, "binary", _CHUNK_BYTES))
 
 
+def _distinct_words(texts: Texts) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words as references to the distinct ones, and the offsets of the texts among them."""
+    spaces = texts.spaces()
+    spans = texts.split(spaces)
+    words = Texts(texts.data[~spaces], offsets_of(spans.ends - spans.starts))
+    return words.to_arrow().dictionary_encode(), spans.offsets
+
+
 class _Encoder:
     """A tokenizer, and a memo of words and their ids that stops growing at a fixed size."""
 
@@ -56,27 +64,28 @@ class _Encoder:
         return pa.array([np.array(one.ids, ID).tobytes() for one in encodings], pa.binary())
 
     def by_word(self, texts: Texts) -> pa.Array:
-        spaces = texts.spaces()
-        spans = texts.split(spaces)
-        words = Texts(texts.data[~spaces], offsets_of(spans.ends - spans.starts))
-        distinct = words.to_arrow().dictionary_encode()
-        return concatenate(self._recall(distinct.dictionary), distinct.indices, spans.offsets)
+        distinct, offsets = _distinct_words(texts)
+        release_memory()
+        ids = self._recall(distinct.dictionary)
+        release_memory()
+        return concatenate(ids, distinct.indices, offsets)
 
     def _recall(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words, from the memo where it has them."""
         # Hashing the few words and probing with the many is cheaper than the reverse.
         uses = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
-        places[uses[uses >= 0]] = np.flatnonzero(uses >= 0)
-        unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
+        known = uses >= 0
+        is_new = np.ones(len(words), bool)
+        is_new[uses[known]] = False
+        unseen = words.filter(is_new)
 
         calls = range(0, len(unseen), _WORDS_PER_CALL)
         answers = [self._ask(unseen[first : first + _WORDS_PER_CALL]) for first in calls]
-        ids = pa.concat_arrays([self._ids, *answers])
-        if self._words.nbytes + ids.nbytes < _MEMO_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, unseen]), ids
-        return ids.take(places)
+        ids = pa.concat_arrays([self._ids.filter(known), *answers])
+        if self._words.nbytes + self._ids.nbytes < _MEMO_BYTES:
+            self._words = pa.concat_arrays([self._words, unseen])
+            self._ids = pa.concat_arrays([self._ids, *answers])
+        return ids.take(np.argsort(np.append(uses[known], np.flatnonzero(is_new))))
 
     def _ask(self, words: pa.Array) -> pa.Array:
         strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
