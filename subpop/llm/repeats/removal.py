@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from subpop.llm.expressions import around, let, merge_spans, span
 from subpop.llm.repeats.matching import repeated_spans
 from subpop.llm.repeats.routing import Search, route
-from subpop.operators.lookup import lookup, measure
+from subpop.operators.lookup import lookup, measure, shuffled_lookup
 from subpop.settings import Limit
-from subpop.sources.workspace import freeing_shuffles
+from subpop.sources.workspace import checkpoint, freeing_shuffles
 
 # The bytes of text whose anchors, or whose segments, one task works on.
 TEXT_BYTES_PER_TASK = Limit("spark.subpop.llm.textBytesPerTask", 8 << 20)
@@ -39,7 +39,8 @@ def find_repeats(
     tasks = max(cores, math.ceil(size / TEXT_BYTES_PER_TASK.get(spark)))
 
     with freeing_shuffles(spark):
-        routed = lookup(searched, route(searched, search, tasks), ["row"], "inner")
+        routes = checkpoint(route(searched, search, tasks))
+        routed = shuffled_lookup(searched, routes, ["row"], "inner")
         found = measure(
             repeated_spans(routed, search.length, tasks)
             .groupBy("doc", "row")
