@@ -3,7 +3,7 @@
 How many rows each input partition sends to each target is drawn first, with the law that those
 counts have under a uniform permutation. Partitions then permute their rows and deal them out by the
 counts, and targets permute what they receive (Gustedt, 2003). A target is a *cell*: a stretch of
-one shard's slots, about as large as an input partition, so no shard has to fit in a task.
+one shard's slots, smaller than an input partition, so no shard has to fit in a task.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from subpop.sources.workspace import stored
 # Spark's increasing ids keep the partition above this many bits, and the row's position in them.
 _POSITION_BITS = 33
 
+# A cell is sorted uncompressed, so it gets only part of what a scanning task streams through.
+_CELLS_PER_PARTITION = 4
+
 
 def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """Add ``shard`` and ``slot``, a row's place in a uniformly random order.
@@ -37,17 +40,18 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFram
     numbered = rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("id"))
     numbered = stored(numbered, "sharding")
     supplies = _partition_sizes(numbered)
-    cells_per_shard = max(1, math.ceil(np.count_nonzero(supplies) / shards))
+    cells_per_shard = max(1, math.ceil(_CELLS_PER_PARTITION * np.count_nonzero(supplies) / shards))
     demands = _even_parts(_even_parts(supplies.sum(), shards), cells_per_shard)
 
-    @F.arrow_udf("shard int, first_slot bigint")
+    @F.arrow_udf("cell int, shard int, first_slot bigint")
     def deal(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         return _deal(batches, supplies, demands, seed)
 
-    arrival = Window.partitionBy("shard", "first_slot").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
+    arrival = Window.partitionBy("cell").orderBy(F.xxhash64(F.lit(seed), "id"), "id")
     placed = (
-        numbered.withColumn("cell", deal("id"))
-        .select("row", "id", "cell.*")
+        numbered.withColumn("target", deal("id"))
+        .select("row", "id", "target.*")
+        .repartitionById(demands.size, "cell")
         .withColumn("slot", F.col("first_slot") + F.row_number().over(arrival) - 1)
     )
     row = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot"))
@@ -105,7 +109,7 @@ def _deal(
     current, targets = None, None
     for batch in batches:
         partitions, places = np.divmod(batch.to_numpy(), 1 << _POSITION_BITS)
-        cells = np.empty(len(batch), np.int64)
+        cells = np.empty(len(batch), np.int32)
         for first, last in pairwise(runs(partitions)):
             if partitions[first] != current:
                 current = int(partitions[first])
@@ -113,5 +117,5 @@ def _deal(
                 targets = np.repeat(np.arange(demands.size), counts)
                 np.random.default_rng([seed, current, current + 1]).shuffle(targets)
             cells[first:last] = targets[places[first:last]]
-        shards = (cells // demands.shape[1]).astype(np.int32)
-        yield pa.StructArray.from_arrays([shards, first_slots[cells]], ["shard", "first_slot"])
+        fields = [cells, cells // demands.shape[1], first_slots[cells]]
+        yield pa.StructArray.from_arrays(fields, ["cell", "shard", "first_slot"])
