@@ -7,6 +7,8 @@ so a few scans with small shuffles close in on the one value that decides the di
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -29,9 +31,7 @@ def ks_distance(df: DataFrame, column: str, model: Mixture) -> DataFrame:
     ``d_above`` is how far the data's runs above, ``d_below`` how far below, and ``ks_distance`` the
     greater of the two. All three are null without values.
     """
-    values = finite_values(df, column)
-    n = values.count()
-    above, below = _greatest_gaps(values, n, model) if n else (None, None)
+    n, above, below = _greatest_gaps(finite_values(df, column), model)
     return small_table(
         df.sparkSession,
         [(n, above, below, max(above, below) if n else None)],
@@ -39,7 +39,8 @@ def ks_distance(df: DataFrame, column: str, model: Mixture) -> DataFrame:
     )
 
 
-def _greatest_gaps(values: DataFrame, n: int, model: Mixture) -> tuple[float, float]:
+def _greatest_gaps(values: DataFrame, model: Mixture) -> tuple[int, float | None, float | None]:
+    """The number of values, which the first split counts on its way, and the two gaps."""
     low = F.lit(min(mean - _SUPPORT * std for mean, std, _ in model.components))
     high = F.lit(max(mean + _SUPPORT * std for mean, std, _ in model.components))
     rows = values.withColumns(
@@ -47,29 +48,36 @@ def _greatest_gaps(values: DataFrame, n: int, model: Mixture) -> tuple[float, fl
             "x": F.greatest(F.least("x", high), low),
             "low": low,
             "high": high,
-            "size": F.lit(n),
+            "size": F.lit(math.inf),
             "before": F.lit(0),
         }
     )
+    ranges, counted = checkpoint_and_measure(
+        _split(rows := _with_part(rows), model), n=F.sum("size")
+    )
+    if not (n := counted["n"]):
+        return 0, None, None
+
     share_before, share_through = F.col("before") / n, (F.col("before") + F.col("size")) / n
     divisible = F.col("low") < F.col("high")
     above_limit = F.when(divisible, share_through - F.col("at_low")).otherwise(0.0)
     below_limit = F.when(divisible, F.col("at_high") - share_before).otherwise(0.0)
+    gaps = {
+        "above": F.max(share_through - F.col("at_high")),
+        "below": F.max(F.col("at_low") - share_before),
+        "above_limit": F.max(above_limit),
+        "below_limit": F.max(below_limit),
+    }
 
     above = below = 0.0
+    found = ranges.agg(*(gap.alias(name) for name, gap in gaps.items())).first()
     while True:
-        ranges, found = checkpoint_and_measure(
-            _split(rows := _with_part(rows), model),
-            above=F.max(share_through - F.col("at_high")),
-            below=F.max(F.col("at_low") - share_before),
-            above_limit=F.max(above_limit),
-            below_limit=F.max(below_limit),
-        )
         above, below = max(above, found["above"]), max(below, found["below"])
         if found["above_limit"] <= above and found["below_limit"] <= below:
-            return above, below
+            return n, above, below
         promising = ranges.where((above_limit > above) | (below_limit > below))
-        rows = lookup(rows, promising, ["parent", "part"], "inner")
+        rows = _with_part(lookup(rows, promising, ["parent", "part"], "inner"))
+        ranges, found = checkpoint_and_measure(_split(rows, model), **gaps)
 
 
 def _with_part(rows: DataFrame) -> DataFrame:

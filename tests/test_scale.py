@@ -14,6 +14,7 @@ from subpop import FitOptions, Mixture, ValueColumn, fit_groups, fit_table, scor
 from subpop.fitting import bootstrap, selection
 from subpop.fitting.condensed import CondensedColumn
 from subpop.fitting.groups import GroupedValues, fitted_components
+from subpop.operators.distance import ks_distance
 from subpop.operators.lookup import lookup, measure
 from subpop.operators.scoring import MAX_UNROLLED_COMPONENTS
 from subpop.plans import diagnostics, group_fits, scores, steps, stored_models
@@ -68,6 +69,12 @@ def test_cross_validation_takes_two_scans(table, counted):
     assert (judged.count(), counted.rows.value) == (12, 2 * 3000)
 
 
+def test_the_ks_distance_spends_no_scan_on_counting(column_of, counted):
+    whole_numbers = counted.wrap(column_of(draw(3000).round()))
+    assert ks_distance(whole_numbers, "x", Mixture(*STANDARD)).first().n == 3000
+    assert counted.rows.value == 3000
+
+
 def test_replicates_are_generated_once_and_resampled_rows_are_weighted(table, counted, monkeypatch):
     replicates, options = bootstrap.Replicates, FitOptions(max_iterations=10)
     monkeypatch.setattr(
