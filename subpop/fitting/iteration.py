@@ -11,6 +11,7 @@ import numpy as np
 
 from subpop.fitting.kernel import Parameters, Points, Statistics, maximization
 from subpop.fitting.newton import leap
+from subpop.fitting.summary import outline_of
 from subpop.model import Fit, FitError, FitOptions, Mixture
 
 
@@ -73,7 +74,8 @@ class Fittable(ABC):
         improved = self.improve(model, statistics, min_std)
         if (points := self.points()) is None:
             return improved
-        return _mixture(leap(points, Parameters.of(improved), np.array([min_std])))
+        top = leap(points, outline_of(points), Parameters.of(improved), np.array([min_std]))
+        return _mixture(top)
 
 
 def check_values(n: int, std: float, has_distinct: Callable[[int], bool], k: int) -> None:

@@ -8,29 +8,56 @@ from subpop.fitting.kernel import Parameters, Points, expectation, maximization
 
 # Relative to the curvature that EM assumes: 1 would be about an EM step, and 0 a full Newton step.
 _DAMPINGS = (1e-3, 1e-4, 1e-5, 1e-6, 1e-7, 1e-8)
+_RETREATS = (1e-2, 1e-1)
 
+# How much of a gain that was found on the outline the points themselves must show.
+_CONFIRMED_SHARE = 0.9
 
-def leap(points: Points, improved: Parameters, min_stds: np.ndarray) -> Parameters:
-    """Take each fit on from its ``improved`` model, as far as its likelihood rises."""
+
+def leap(points: Points, outline: Points, improved: Parameters, min_stds: np.ndarray) -> Parameters:
+    """Take each fit on from its ``improved`` model, as far as its likelihood rises.
+
+    The way is sought on the far smaller ``outline``, and on ``points`` only if they disagree.
+    """
     fits, models = np.arange(len(min_stds)), np.array(improved)
     with np.errstate(all="ignore"):
         for fit in fits[np.isfinite(models).all(axis=(0, 1))]:
             live = np.s_[:, models[2, :, fit] > 0, fit : fit + 1]
             start = Parameters(*models[live])
-            models[live] = _climb(points.of_fits(fits == fit), start, min_stds[fit])
+            fine, coarse = points.of_fits(fits == fit), outline.of_fits(fits == fit)
+            top = _climb(coarse, start, min_stds[fit])
+            if not 0 < _CONFIRMED_SHARE * _gain(coarse, start, top) < _gain(fine, start, top):
+                top = _climb(fine, start, min_stds[fit])
+            models[live] = top
     return Parameters(*models)
 
 
+def _gain(points: Points, before: Parameters, after: Parameters) -> float:
+    totals = [expectation(points, model).log_likelihood.item() for model in (before, after)]
+    return totals[1] - totals[0]
+
+
 def _climb(points: Points, start: Parameters, min_std: float) -> Parameters:
-    """Try ever longer steps. A ridge bends, so each is followed by a short one back up to it."""
+    """Try ever longer steps while they gain, or ever shorter ones if the first overshoots."""
     here = _Quadratic(points, start)
     best, most = start, expectation(points, start).log_likelihood
-    for damping in _DAMPINGS:
-        far = _Quadratic(points, here.step(damping, min_std)).step(_DAMPINGS[0], min_std)
+
+    def gains(damping: float) -> bool:
+        nonlocal best, most
+        # A ridge bends, so each step is followed by a short one back up to it.
+        beside = _Quadratic(points, here.step(damping, min_std))
+        far = beside.step(max(damping, _DAMPINGS[0]), min_std)
         judged = expectation(points, far)
-        if not judged.log_likelihood > most:
+        if better := bool(judged.log_likelihood > most):
+            best, most = maximization(judged, far, min_std), judged.log_likelihood
+        return better
+
+    for damping in _DAMPINGS:
+        if not gains(damping):
+            break
+    for damping in _RETREATS:
+        if best is not start or gains(damping):
             break
-        best, most = maximization(judged, far, min_std), judged.log_likelihood
     return best
 
 

@@ -55,6 +55,9 @@ _MOST_NARROWING = 1e-6
 # Quadrature error on a logistic curve of slope 1 over [-1, 1]. It grows with slope ** POWERS.
 _UNIT_ERROR = 2 / math.pi ** (POWERS + 1) / 4 ** (POINTS_PER_CELL - 1)
 
+# The neighbouring points that one cell of an outline takes in.
+_POINTS_PER_RUN = 16 * POINTS_PER_CELL
+
 
 class Focus(NamedTuple):
     """A stretch of the number line with equally fine cells; outside it they widen steadily."""
@@ -243,6 +246,23 @@ class Summary:
         return statistics, self.cells.blurs(errors, 0, model.k) if errors.sum() > TOLERANCE else []
 
 
+def outline_of(points: Points) -> Points:
+    """Far fewer points with the same power sums over each run of neighbours; close, not exact."""
+    fits = points.fits
+    first_of_fit = fits.expand(fits.starts)
+    order = np.lexsort((points.values, first_of_fit))
+    values, counts = points.values[order], points.counts[order]
+    firsts = np.flatnonzero((np.arange(len(values)) - first_of_fit) % _POINTS_PER_RUN == 0)
+    runs = Segments(np.diff(firsts, append=len(values)))
+
+    low, high = values[firsts], values[firsts + runs.sizes - 1]
+    centre, width = low / 2 + high / 2, np.maximum(high - low, math.ulp(0))
+    offsets = (values - runs.expand(centre)) / runs.expand(width) * 2
+    sums = runs.sum(counts * np.vander(offsets, POWERS, increasing=True).T).T
+    runs_per_fit = -(-fits.sizes // _POINTS_PER_RUN)
+    return Cells(centre, width, low, high, sums, Segments(runs_per_fit)).points()
+
+
 def _quadrature(moments: np.ndarray, varied: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Nodes and shares that reproduce each row of ``moments``.
 

@@ -23,7 +23,7 @@ from subpop.fitting.kernel import (
     reweighting,
 )
 from subpop.fitting.newton import leap
-from subpop.fitting.summary import POINTS_PER_CELL, TOLERANCE, Cells, Focus
+from subpop.fitting.summary import POINTS_PER_CELL, TOLERANCE, Cells, Focus, outline_of
 
 # Points times components that are worked on together.
 _TERMS_PER_CHUNK = 65_536
@@ -95,6 +95,8 @@ class _Chunk:
             self._points = self._cells.points()
         else:
             self._cells, self._points = None, Points.of_values(data.to_numpy(), sizes)
+        leaps = rule.accelerated and not rule.weights_only
+        self._outline = outline_of(self._points) if leaps else None
 
         lists = np.array([fits[name].flatten().to_numpy() for name in Parameters._fields])
         self._models = lists.reshape(len(lists), len(fits), -1).transpose(0, 2, 1)
@@ -128,8 +130,9 @@ class _Chunk:
         if not go_on.all():
             self._points = self._points.of_fits(go_on)
             self._cells = self._cells and self._cells.of_fits(go_on)
-        if self._rule.accelerated and not self._rule.weights_only:
-            improved = leap(self._points, improved, self._min_stds[self.running])
+            self._outline = self._outline and self._outline.of_fits(go_on)
+        if self._outline:
+            improved = leap(self._points, self._outline, improved, self._min_stds[self.running])
         self._models[:, :, self.running] = improved
 
     def rows(self) -> pa.RecordBatch:
