@@ -5,7 +5,7 @@ linear time. A bucket whose members then lie in one component has nothing more t
 are settled exactly: documents with too many shingles of their own drop out, and what is left is
 compared in tiles of bounded size, each of which returns only a spanning forest.
 
-``members`` has rows of ``(bucket, doc)`` and ``sets`` rows of ``(doc, shingles)``.
+``members`` has rows of ``(bucket, size, doc)`` and ``sets`` rows of ``(doc, shingles)``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from subpop.llm.arrays import offsets_of, owners, runs
 from subpop.llm.near_duplicates.components import LINKS, components, union_find, with_component
 from subpop.llm.near_duplicates.signatures import Similarity
-from subpop.operators.lookup import Measured, lookup
+from subpop.operators.lookup import Measured, lookup, measure
 from subpop.settings import Limit
 from subpop.sources.workspace import checkpoint
 
@@ -29,24 +29,37 @@ BLOCK_SHINGLES = Limit("spark.subpop.llm.blockShingles", 250_000)
 _DOC_WEIGHT = 512
 _SHINGLES_AT_ONCE = 2048
 
+# The largest bucket whose members all meet the same copy of its pivot.
+_DOCS_FOR_ONE_COPY = 16
 
-def pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Check each document against the pivot that it meets in the most buckets.
+
+def choose_pivots(members: DataFrame) -> DataFrame:
+    """For each ``doc``, the pivot ``other`` that it meets in the most buckets, and which ``copy``.
 
     A bucket's pivot is the member whose buckets have the greatest total ``size``, as the text that
-    others were copied from has.
+    others were copied from has. Its copies grow with the square root of the bucket, so that neither
+    making them nor checking the documents of one puts a large family in a single task.
     """
     ranked = members.withColumn("reach", F.sum("size").over(Window.partitionBy("doc")))
     pivots = ranked.groupBy("bucket").agg(F.max(F.struct("reach", "doc"))["doc"].alias("other"))
-    pairs = (
+    copies = F.ceil(F.sqrt(F.col("best.size") / _DOCS_FOR_ONE_COPY))
+    return (
         lookup(members, pivots, ["bucket"], "inner")
         .where("doc != other")
         .groupBy("doc", "other")
-        .count()
+        .agg(F.count("*").alias("buckets"), F.max("size").alias("size"))
         .groupBy("doc")
-        .agg(F.max(F.struct("count", "other"))["other"].alias("other"))
+        .agg(F.max(F.struct("buckets", "other", "size")).alias("best"))
+        .select("doc", "best.other", F.pmod(F.xxhash64("doc"), copies).alias("copy"))
     )
-    both = lookup(sets, pairs, ["doc"], "inner").join(sets.toDF("other", "theirs"), "other")
+
+
+def pivot_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The documents that are linked with their pivot; only pivots' sets are moved a second time."""
+    pairs = measure(choose_pivots(members))
+    copies = pairs.table.select("other", "copy").distinct()
+    theirs = lookup(sets.toDF("other", "theirs"), copies, ["other"], "inner")
+    both = lookup(sets, pairs, ["doc"], "inner").join(theirs.hint("merge"), ["other", "copy"])
     shared = F.size(F.array_intersect("shingles", "theirs")).cast("bigint")
     return both.where(similarity.links(shared, F.size("shingles"), F.size("theirs"))).select(
         "doc", "other"

@@ -9,7 +9,7 @@ from subpop.llm.arrays import GOLDEN, mix, offsets_of
 from subpop.llm.near_duplicates import Similarity, drop_near_duplicates, group_near_duplicates
 from subpop.llm.near_duplicates.components import LINKS, components
 from subpop.llm.near_duplicates.signatures import superminhash
-from subpop.llm.near_duplicates.verification import BLOCK_SHINGLES
+from subpop.llm.near_duplicates.verification import BLOCK_SHINGLES, choose_pivots
 from tests.llm import brute_force
 from tests.llm.made_up_texts import corpus, edited, prose
 
@@ -56,6 +56,20 @@ def test_without_broadcasts_and_with_small_tiles(docs_of, configure):
     assert_exact(docs_of, corpus(2))
 
 
+def test_a_large_family_is_spread_over_copies_of_its_pivot(spark):
+    members = spark.range(40_000).selectExpr("7L AS bucket", "40000L AS size", "id AS doc")
+    loads = choose_pivots(members).groupBy("other", "copy").count().collect()
+    assert {row.other for row in loads} == {39_999} and len(loads) == 50
+    assert sum(row["count"] for row in loads) == 39_999
+    assert max(row["count"] for row in loads) < 1000
+
+
+def test_a_family_that_meets_several_copies_of_its_pivot_stays_whole(docs_of):
+    original = prose(3, 150)
+    family = [edited(original, seed, 1 + seed % 5) for seed in range(200)]
+    assert_exact(docs_of, [*family, original])
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(docs_of):
     def words(prefix, count):
         return " ".join(f"{prefix}{n}" for n in range(count + 4))
